@@ -1,9 +1,10 @@
 """Joins of labelled samples to dimension and fact tables.
 
-Joins are equi-joins.  Small dimensions are broadcast only after a row-count
-check (``bounded``); anything larger goes through a shuffle join, which
-adaptive execution may still turn into a broadcast from run-time sizes and
-whose skewed partitions (a hot user or article) it splits.
+Joins are equi-joins.  Stored dimensions are broadcast only after a
+row-count check (``bounded``); derived lookups and anything larger go through
+a shuffle join, which adaptive execution turns into a broadcast when the
+measured size of the shuffled side is small, and whose skewed partitions (a
+hot user or article) it splits.
 """
 
 from __future__ import annotations
@@ -50,8 +51,10 @@ def join_dimensions(samples: DataFrame, activity: DataFrame, item_tags: DataFram
 def join_segment_rates(samples: DataFrame, rates: DataFrame) -> DataFrame:
     """Attach click, like and comment rates of each sample's (age band, gender, channel) cell.
 
-    The rate table is bounded by the number of cells, so it is broadcast once
-    as a single wide lookup with all three rates; a row lacking any rate drops.
+    The three kinds are pivoted into one wide row per cell first, so the
+    samples meet a single lookup; it is small (one row per cell), and
+    adaptive execution broadcasts it from its measured size.  A row lacking
+    any rate drops.
     """
     keys = ["age_band", "gender", "channel_id"]
     wide = (rates.groupBy(*keys)
@@ -59,7 +62,7 @@ def join_segment_rates(samples: DataFrame, rates: DataFrame) -> DataFrame:
                    for k in ("click", "like", "comment")])
             .where(F.col("channel_click_rate").isNotNull() & F.col("channel_like_rate").isNotNull()
                    & F.col("channel_comment_rate").isNotNull()))
-    return samples.join(bounded(wide), keys, "inner")
+    return samples.join(wide, keys, "inner")
 
 
 def item_content_ids(item_features: DataFrame, day: int) -> DataFrame:

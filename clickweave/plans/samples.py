@@ -199,10 +199,10 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
                    for k in ("click", "like", "comment")]))
     scores = joins.latest_ranker_scores(tables.load(spark, root, "ranker_scores"), day)
 
-    joined = (ctx.join(joins.bounded(algo), ["gender", "age_band", "algorithm_id"], "inner")
+    joined = (ctx.join(algo, ["gender", "age_band", "algorithm_id"], "inner")
               .join(item_dim, "item_id", "inner")
               .join(levels, "city_id", "inner")
-              .join(joins.bounded(wide), keys, "inner")
+              .join(wide, keys, "inner")
               .join(act, "user_id", "inner")
               .join(scores, ["user_id", "content_id"], "inner"))
     filled = joined
