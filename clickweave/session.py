@@ -69,3 +69,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared folder."""
     return f"{shared_dir(spark)}/clickweave/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the shared folder; returns the folder."""
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
+    if found:
+        return found
+    folder = shared_dir(spark)
+    sc.setCheckpointDir(folder)
+    return folder
