@@ -55,3 +55,11 @@ def stage_counts(raw: DataFrame, users: DataFrame, day: int,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def cohort_filter(valid: DataFrame, activity: DataFrame, gender: int = 2, ages: tuple[int, int] = (16, 18),
+                  min_activity: float = 0.2) -> DataFrame:
+    """Distinct (user, gender, age, activity) of valid users in a cohort whose activity exceeds a bound."""
+    people = valid.where((F.col("gender") == gender) & F.col("age").between(*ages)).select("user_id", "gender", "age")
+    act = activity.where(F.col("active_level") > min_activity).select("user_id", "active_level")
+    return people.join(act, "user_id", "inner").select("user_id", "gender", "age", "active_level").distinct()

@@ -64,3 +64,10 @@ def stage_counts(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
     """Rows surviving each enrichment step: scanned, codes, valid_users, joined."""
     return actions.stage_counts(tables.load(spark, root, "raw_actions"),
                                 tables.load(spark, root, "users"), day)
+
+
+def cohort_filter(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, gender: int = 2,
+                  ages: tuple[int, int] = (16, 18), min_activity: float = 0.2) -> DataFrame:
+    """A demographic cohort of the day's valid users with activity above ``min_activity``."""
+    activity = tables.load(spark, root, "user_activity").where(F.col("day") == int(day))
+    return actions.cohort_filter(valid_users(spark, root, day), activity, gender, ages, min_activity)
