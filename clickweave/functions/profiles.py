@@ -8,7 +8,7 @@ list holding any entry without a numeric id or weight is treated as empty.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,22 +42,38 @@ def profile_entries(profile: Column | str, model: str) -> Column:
     return entries_of(parse_profile(profile), model)
 
 
+def with_entries(df: DataFrame, models: dict[str, str], profile: str = "profile") -> DataFrame:
+    """Add cleaned entry lists (alias → model) parsing each profile once.
+
+    The parsed struct is its own projection and each list another, so the
+    JSON parse is never copied into the per-element lambdas that consume
+    the lists.
+    """
+    parsed = df.select("*", parse_profile(profile).alias("_parsed"))
+    return parsed.select(*df.columns, *[entries_of(F.col("_parsed"), m).alias(a) for a, m in models.items()])
+
+
 def last_weight(entries: Column, channel_id: int | Column) -> Column:
-    """Weight of the last entry with ``channel_id``, null if there is none."""
+    """Weight of the last entry with ``channel_id``, null if there is none (one pass over the list)."""
     cid = channel_id if isinstance(channel_id, Column) else F.lit(int(channel_id))
-    matches = F.filter(entries, lambda e: e["id"] == cid)
-    return F.try_element_at(matches, F.lit(-1))["weight"]
+    return F.aggregate(entries, F.lit(None).cast("double"),
+                       lambda acc, e: F.when(e["id"] == cid, e["weight"]).otherwise(acc))
 
 
 def dense_weights(entries: Column, width: int) -> Column:
-    """Dense weights by raw id: position i holds the last weight of id i, else 0.0."""
-    return F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                       lambda i: F.coalesce(F.try_element_at(F.filter(entries, lambda e: e["id"] == i), F.lit(-1))["weight"],
-                                            F.lit(0.0)))
+    """Dense weights by raw id: position i holds the last weight of id i, else 0.0.
+
+    One fold over the entries; ids outside 0..width-1 are skipped.
+    """
+    zeros = F.array_repeat(F.lit(0.0), width)
+    return F.aggregate(entries, zeros, lambda acc, e: F.when(
+        e["id"].between(0, width - 1),
+        F.transform(acc, lambda x, i: F.when(i == e["id"], e["weight"]).otherwise(x))).otherwise(acc))
 
 
 def subset_weights(entries: Column, ids: list[int]) -> Column:
     """Weights at a fixed list of ids: position j holds the last weight of ids[j], else 0.0."""
-    return F.transform(F.array(*[F.lit(int(i)) for i in ids]),
-                       lambda i: F.coalesce(F.try_element_at(F.filter(entries, lambda e: e["id"] == i), F.lit(-1))["weight"],
-                                            F.lit(0.0)))
+    id_list = F.array(*[F.lit(int(i)) for i in ids])
+    zeros = F.array_repeat(F.lit(0.0), len(ids))
+    return F.aggregate(entries, zeros, lambda acc, e: F.transform(
+        acc, lambda x, j: F.when(F.element_at(id_list, j + 1) == e["id"], e["weight"]).otherwise(x)))

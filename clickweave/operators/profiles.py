@@ -32,22 +32,22 @@ def profile_entries(profiles: DataFrame) -> DataFrame:
 
 def interest_table(latest: DataFrame, width: int = 71, model: str = "channel_model") -> DataFrame:
     """Dense weights by raw id (0..width-1) per user, last duplicate winning."""
-    entries = pf.profile_entries("profile", model)
-    return latest.select("user_id", pf.dense_weights(entries, width).alias("weights"))
+    rows = pf.with_entries(latest.select("user_id", "profile"), {"e": model})
+    return rows.select("user_id", pf.dense_weights(F.col("e"), width).alias("weights"))
 
 
 def subinterest_table(latest: DataFrame, ids: Sequence[int], model: str = "channel_model_beta") -> DataFrame:
     """Weights over a fixed id subset per user, keeping users with any positive weight."""
-    entries = pf.profile_entries("profile", model)
-    out = latest.select("user_id", pf.subset_weights(entries, list(ids)).alias("weights"))
+    rows = pf.with_entries(latest.select("user_id", "profile"), {"e": model})
+    out = rows.select("user_id", pf.subset_weights(F.col("e"), list(ids)).alias("weights"))
     return out.where(F.exists("weights", lambda w: w > 0))
 
 
 def users_with_any_interest(latest: DataFrame, subset: Sequence[int], model: str = "channel_model") -> DataFrame:
     """Users whose latest profile gives a positive weight to a channel of ``subset``."""
     ids = F.array(*[F.lit(int(i)) for i in subset])
-    entries = pf.profile_entries("profile", model)
-    return (latest.where(F.exists(entries, lambda e: F.array_contains(ids, e["id"]) & (e["weight"] > 0)))
+    rows = pf.with_entries(latest.select("user_id", "profile"), {"e": model})
+    return (rows.where(F.exists("e", lambda e: F.array_contains(ids, e["id"]) & (e["weight"] > 0)))
             .select("user_id").distinct())
 
 
@@ -57,7 +57,7 @@ def tag_affinity_count(latest: DataFrame, tag_ids: DataFrame, model: str = "tag_
     Tags are exploded and matched by a join on tag id; the matched count is
     summed back per user and users without matches are kept by a left join.
     """
-    users = latest.select("user_id", pf.profile_entries("profile", model).alias("e"))
+    users = pf.with_entries(latest.select("user_id", "profile"), {"e": model}).select("user_id", "e")
     tags = users.select("user_id", F.explode("e.id").alias("tag_id"))
     known = tag_ids.select("tag_id").distinct()
     matched = (tags.join(known, "tag_id", "left_semi").groupBy("user_id")
@@ -71,8 +71,8 @@ def interest_audiences(profiles: DataFrame, segments: Sequence[tuple[int, int]],
     """Distinct (segment, channel, user) where a profile's last entry for the channel is positive."""
     pairs = F.array(*[F.struct(F.lit(int(s)).alias("segment"), F.lit(int(c)).cast("long").alias("channel_id"))
                       for s, c in segments])
-    entries = pf.profile_entries("profile", model)
-    rows = profiles.select("user_id", entries.alias("e"), F.explode(pairs).alias("s"))
+    rows = pf.with_entries(profiles.select("user_id", "profile"), {"e": model}).select(
+        "user_id", "e", F.explode(pairs).alias("s"))
     hit = pf.last_weight(F.col("e"), F.col("s.channel_id").cast("int")) > 0
     return (rows.where(hit).select(F.col("s.segment").alias("segment"), F.col("s.channel_id").alias("channel_id"),
                                    "user_id").distinct())
@@ -81,29 +81,31 @@ def interest_audiences(profiles: DataFrame, segments: Sequence[tuple[int, int]],
 def multi_hot(entries: F.Column, vocab: dict[int, int], on_unknown: str = "skip") -> F.Column:
     """Sparse block ``array<struct<index, value>>`` of profile weights at vocabulary positions.
 
-    The last entry wins for a repeated id, weight 0 is omitted and the result
-    is sorted by index.  Unknown ids are skipped (``skip``), end the list
-    (``stop``) or empty it (``empty``).
+    One fold over the entries: the last entry wins for a repeated id, weight
+    0 is omitted and the result is sorted by index.  Unknown ids are skipped
+    (``skip``), end the list (``stop``) or empty it (``empty``).
     """
-    lookup = F.create_map(*[x for k, v in sorted(vocab.items()) for x in (F.lit(int(k)), F.lit(int(v)))])
-    def pos(e):
-        return F.try_element_at(lookup, e["id"])
-
-    known = F.transform(entries, lambda e: pos(e).isNotNull())
-    if on_unknown == "stop":
-        first_unknown = F.array_position(known, F.lit(False))
-        entries = F.when(first_unknown == 0, entries).otherwise(
-            F.slice(entries, F.lit(1), (first_unknown - 1).cast("int")))
-    elif on_unknown == "empty":
-        entries = F.when(F.array_contains(known, F.lit(False)), F.slice(entries, 1, 0)).otherwise(entries)
-    elif on_unknown != "skip":
+    if on_unknown not in ("skip", "stop", "empty"):
         raise ValueError(f"unknown on_unknown {on_unknown!r}")
-    idx = F.when(F.size(entries) > 0, F.sequence(F.lit(1), F.size(entries))).otherwise(
-        F.array().cast("array<int>"))
-    last = F.filter(idx, lambda i: ~F.exists(F.slice(entries, i + 1, F.size(entries)),
-                                              lambda x: x["id"] == F.element_at(entries, i)["id"]))
-    picked = F.transform(last, lambda i: F.element_at(entries, i))
-    block = F.transform(F.filter(picked, lambda e: pos(e).isNotNull() & (e["weight"] != 0)),
-                        lambda e: F.struct(pos(e).cast("int").alias("index"),
-                                           e["weight"].cast("double").alias("value")))
-    return F.array_sort(block)
+    lookup = F.create_map(*[x for k, v in sorted(vocab.items()) for x in (F.lit(int(k)), F.lit(int(v)))])
+    block_type = "array<struct<index:int,value:double>>"
+    init = F.struct(F.lit(False).alias("stopped"), F.lit(False).alias("unknown"),
+                    F.array().cast(block_type).alias("acc"))
+
+    def merge(st, e):
+        pos = F.try_element_at(lookup, e["id"]).cast("int")
+        known = pos.isNotNull()
+        take = known & ~st["stopped"] if on_unknown == "stop" else known
+        stopped = st["stopped"] | ~known if on_unknown == "stop" else st["stopped"]
+        kept = F.filter(st["acc"], lambda x: x["index"] != pos)
+        added = F.concat(kept, F.array(F.struct(pos.alias("index"), e["weight"].cast("double").alias("value"))))
+        return F.struct(stopped.alias("stopped"), (st["unknown"] | ~known).alias("unknown"),
+                        F.when(take, added).otherwise(st["acc"]).alias("acc"))
+
+    def finish(st):
+        block = F.array_sort(F.filter(st["acc"], lambda x: x["value"] != 0))
+        if on_unknown == "empty":
+            return F.when(st["unknown"], F.array().cast(block_type)).otherwise(block)
+        return block
+
+    return F.aggregate(entries, init, merge, finish)

@@ -54,8 +54,8 @@ def profile_multi_hot(spark: SparkSession, root: str, day: int = codes.DEFAULT_D
     """Each user's channel weights at their vocabulary positions, as a sparse (index, value) block."""
     chan, _ = vocab_maps(spark, root, vocab_day)
     latest = profiles.latest_profile(tables.load(spark, root, "profiles"), day)
-    entries = pf.profile_entries("profile", "channel_model")
-    return latest.select("user_id", profiles.multi_hot(entries, chan, on_unknown).alias("entries"))
+    rows = pf.with_entries(latest.select("user_id", "profile"), {"e": "channel_model"})
+    return rows.select("user_id", profiles.multi_hot(F.col("e"), chan, on_unknown).alias("entries"))
 
 
 def fit_one_hot(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
@@ -237,10 +237,9 @@ def feature_rows(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
     habits = (rows.where(F.col("label") == 1).groupBy("user_id")
               .agg(F.avg("read_time").alias("user_read_time"), F.avg("read_complete").alias("user_read_complete")))
     latest = profiles.latest_profile(tables.load(spark, root, "profiles"), day)
-    prof = latest.select("user_id",
-                         profiles.multi_hot(pf.profile_entries("profile", "channel_model"), chan).alias("user_channels"),
-                         profiles.multi_hot(pf.profile_entries("profile", "channel_model_beta"), sub)
-                         .alias("user_subchannels"))
+    prof = pf.with_entries(latest.select("user_id", "profile"), {"ce": "channel_model", "se": "channel_model_beta"})
+    prof = prof.select("user_id", profiles.multi_hot(F.col("ce"), chan).alias("user_channels"),
+                       profiles.multi_hot(F.col("se"), sub).alias("user_subchannels"))
     levels = joins.bounded(tables.load(spark, root, "cities").select("city_id", "city_level").dropDuplicates(["city_id"]))
     rows = (rows.join(act, "user_id", "left").join(habits, "user_id", "left").join(prof, "user_id", "left")
             .join(levels, "city_id", "left"))
