@@ -77,9 +77,9 @@ def subinterest_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_D
     return storage.read_table(spark, table).where(F.col("day") == int(day)).select("user_id", "weights")
 
 
-def tag_affinity_count(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
-    """Per user, how many profile tags belong to the day's level-1 keyword tags."""
-    tags = (tables.load(spark, root, "item_tags").where((F.col("tag_level") == 1) & (F.col("day") == int(day)))
+def tag_affinity_count(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, level: int = 1) -> DataFrame:
+    """Per user, how many profile tags belong to the day's keyword tags of one level."""
+    tags = (tables.load(spark, root, "item_tags").where((F.col("tag_level") == level) & (F.col("day") == int(day)))
             .select("tag_id"))
     return profiles.tag_affinity_count(latest(spark, root, day), tags)
 
