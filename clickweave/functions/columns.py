@@ -119,3 +119,17 @@ def unit_hash(keys: Iterable[Column | str], salt: str | Column, seed: int = 0) -
 def in_values(col: Column | str, values: Iterable) -> Column:
     """Membership in a literal list."""
     return _c(col).isin(list(values))
+
+
+def literal_map(mapping: dict[int, int]) -> Column:
+    """An integer → integer literal map, built as one expression (cheap to plan however large)."""
+    if not mapping:
+        return F.expr("map()").cast("map<int,int>")
+    body = ", ".join(f"{int(k)}, {int(v)}" for k, v in sorted(mapping.items()))
+    return F.expr(f"map({body})")
+
+
+def literal_array(values: Iterable[int]) -> Column:
+    """An integer literal array, built as one expression."""
+    vals = [int(v) for v in values]
+    return F.expr(f"array({', '.join(str(v) for v in vals)})") if vals else F.array().cast("array<int>")

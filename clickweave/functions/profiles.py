@@ -21,9 +21,13 @@ ENTRIES_TYPE = T.ArrayType(T.StructType([T.StructField("id", T.IntegerType()),
 
 
 def parse_profile(profile: Column | str) -> Column:
-    """The profile JSON as a struct of three raw entry lists (null if malformed)."""
+    """The profile JSON as a struct of three raw entry lists; null unless the text is valid JSON.
+
+    The syntax check matters: on truncated text ``from_json`` alone would keep
+    the lists that were complete before the break.
+    """
     c = F.col(profile) if isinstance(profile, str) else profile
-    return F.from_json(c, PROFILE_SCHEMA)
+    return F.when(F.get_json_object(c, "$").isNotNull(), F.from_json(c, PROFILE_SCHEMA))
 
 
 def entries_of(parsed: Column, model: str) -> Column:
@@ -73,7 +77,8 @@ def dense_weights(entries: Column, width: int) -> Column:
 
 def subset_weights(entries: Column, ids: list[int]) -> Column:
     """Weights at a fixed list of ids: position j holds the last weight of ids[j], else 0.0."""
-    id_list = F.array(*[F.lit(int(i)) for i in ids])
+    from clickweave.functions.columns import literal_array
+    id_list = literal_array(ids)
     zeros = F.array_repeat(F.lit(0.0), len(ids))
     return F.aggregate(entries, zeros, lambda acc, e: F.transform(
         acc, lambda x, j: F.when(F.element_at(id_list, j + 1) == e["id"], e["weight"]).otherwise(x)))

@@ -126,7 +126,7 @@ def fill_item_defaults(samples: DataFrame, item_features: DataFrame, day: int) -
 
 def restrict_to_audience(df: DataFrame, audience: DataFrame, key: str = "user_id") -> DataFrame:
     """Rows whose user is in an audience, each row once however the audience repeats."""
-    return df.join(audience.select(key), key, "left_semi")
+    return df.join(audience.select(key), key, "left_semi").select(*df.columns)
 
 
 def self_join(df: DataFrame, key: str, left_cols: list[str], right_cols: list[str],

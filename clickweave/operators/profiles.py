@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions import profiles as pf
+from clickweave.functions.columns import literal_array, literal_map
 
 
 def latest_profile(profiles: DataFrame, day: int) -> DataFrame:
@@ -16,10 +17,9 @@ def latest_profile(profiles: DataFrame, day: int) -> DataFrame:
     A single aggregate keyed by user; partial aggregation keeps one candidate
     per user and task before the shuffle.
     """
-    best = F.max(F.struct("day", "profile"))
-    return (profiles.where((F.col("day") <= int(day)) & F.col("profile").isNotNull())
-            .groupBy("user_id").agg(best.alias("b"))
-            .select(F.col("b.day").alias("day"), "user_id", F.col("b.profile").alias("profile")))
+    from clickweave.operators.filters import dedupe_by_key
+    rows = profiles.where(F.col("day") <= int(day)).select("day", "user_id", "profile")
+    return dedupe_by_key(rows, ["user_id"], ["day", "profile"], drop_null="profile").select("day", "user_id", "profile")
 
 
 def profile_entries(profiles: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def subinterest_table(latest: DataFrame, ids: Sequence[int], model: str = "chann
 
 def users_with_any_interest(latest: DataFrame, subset: Sequence[int], model: str = "channel_model") -> DataFrame:
     """Users whose latest profile gives a positive weight to a channel of ``subset``."""
-    ids = F.array(*[F.lit(int(i)) for i in subset])
+    ids = literal_array(subset)
     rows = pf.with_entries(latest.select("user_id", "profile"), {"e": model})
     return (rows.where(F.exists("e", lambda e: F.array_contains(ids, e["id"]) & (e["weight"] > 0)))
             .select("user_id").distinct())
@@ -69,8 +69,8 @@ def tag_affinity_count(latest: DataFrame, tag_ids: DataFrame, model: str = "tag_
 def interest_audiences(profiles: DataFrame, segments: Sequence[tuple[int, int]],
                        model: str = "channel_model") -> DataFrame:
     """Distinct (segment, channel, user) where a profile's last entry for the channel is positive."""
-    pairs = F.array(*[F.struct(F.lit(int(s)).alias("segment"), F.lit(int(c)).cast("long").alias("channel_id"))
-                      for s, c in segments])
+    pairs = F.arrays_zip(literal_array([s for s, _ in segments]).alias("segment"),
+                         literal_array([c for _, c in segments]).cast("array<bigint>").alias("channel_id"))
     rows = pf.with_entries(profiles.select("user_id", "profile"), {"e": model}).select(
         "user_id", "e", F.explode(pairs).alias("s"))
     hit = pf.last_weight(F.col("e"), F.col("s.channel_id").cast("int")) > 0
@@ -87,7 +87,7 @@ def multi_hot(entries: F.Column, vocab: dict[int, int], on_unknown: str = "skip"
     """
     if on_unknown not in ("skip", "stop", "empty"):
         raise ValueError(f"unknown on_unknown {on_unknown!r}")
-    lookup = F.create_map(*[x for k, v in sorted(vocab.items()) for x in (F.lit(int(k)), F.lit(int(v)))])
+    lookup = literal_map(vocab)
     block_type = "array<struct<index:int,value:double>>"
     init = F.struct(F.lit(False).alias("stopped"), F.lit(False).alias("unknown"),
                     F.array().cast(block_type).alias("acc"))

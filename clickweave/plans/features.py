@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from clickweave import codes
 from clickweave.functions import profiles as pf
-from clickweave.functions.columns import hour_of_key, is_weekend, weekday
+from clickweave.functions.columns import hour_of_key, is_weekend, literal_map, weekday
 from clickweave.operators import encoding, joins, profiles, rates, vocabulary
 from clickweave.operators.encoding import Layout, dense, lookup_one_hot, one_hot, scalar, sparse
 from clickweave.plans.ingest import enriched
-from clickweave.plans.rates import segment_rates
 from clickweave.plans.samples import latest_item_rows
+from clickweave.session import materialize
 from clickweave.sources import tables
 
 VOCAB_DAY = 20240317
@@ -153,7 +153,7 @@ def feature_names(spark: SparkSession, root: str, day: int = VOCAB_DAY) -> DataF
 
 
 def _hot(ids_col: str, vocab: dict[int, int]) -> F.Column:
-    lookup = F.create_map(*[x for k, v in sorted(vocab.items()) for x in (F.lit(int(k)), F.lit(int(v)))])
+    lookup = literal_map(vocab)
     pos = F.transform(F.coalesce(F.col(ids_col), F.array().cast("array<bigint>")),
                       lambda i: F.try_element_at(lookup, i.cast("int")))
     return F.array_sort(F.transform(F.array_distinct(F.filter(pos, lambda p: p.isNotNull())),
@@ -161,11 +161,15 @@ def _hot(ids_col: str, vocab: dict[int, int]) -> F.Column:
 
 
 def feature_rows(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
-                 vocab_day: int = VOCAB_DAY) -> DataFrame:
-    """Every column the feature layouts read, one row per labelled sample of the day."""
+                 vocab_day: int = VOCAB_DAY, maps: tuple[dict, dict] | None = None) -> DataFrame:
+    """Every column the feature layouts read, one row per labelled sample of the day.
+
+    The day's enriched log feeds six branches (labels, cell rates, algorithm
+    rates, item rates, shares, reading habits), so it is materialised once.
+    """
     from clickweave.operators.samples import label_samples
-    chan, sub = vocab_maps(spark, root, vocab_day)
-    e = enriched(spark, root, day)
+    chan, sub = maps or vocab_maps(spark, root, vocab_day)
+    e = materialize(enriched(spark, root, day))
     base = label_samples(e).select(
         "user_id", "item_id", "hour_key", "label", "action", "gender", "age", "age_band", "city_id",
         hour_of_key("hour_key").alias("hour"), weekday(int(day)).alias("weekday"),
@@ -222,7 +226,9 @@ def feature_rows(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
         .withColumn("read_time", F.coalesce("item_read_time", F.lit(0.0)))
 
     # Cell rates: segment rates by the item's first channel, algorithm rate by (gender, band, algorithm).
-    seg = segment_rates(spark, root, day)
+    seg = rates.segment_rates(e, tables.scan_day_hours(tables.load(spark, root, "interactions"), day),
+                              tables.scan_month_snapshot(tables.load(spark, root, "users"), day),
+                              rates.item_channels(tables.load(spark, root, "item_tags"), day), day)
     wide = (seg.groupBy("age_band", "gender", "channel_id")
             .agg(*[F.max(F.when(F.col("kind") == k, F.col("rate"))).alias(f"channel_{k}_rate")
                    for k in ("click", "like", "comment")]))
@@ -262,4 +268,39 @@ def assemble_features(spark: SparkSession, root: str, day: int = codes.DEFAULT_D
     """One sparse vector per sample in the channel-vocabulary layout, keeping item, user and label."""
     chan, sub = vocab_maps(spark, root, vocab_day)
     layout = dynamic_layout(chan, sub)
-    return encoding.assemble_features(feature_rows(spark, root, day, vocab_day), layout)
+    return encoding.assemble_features(feature_rows(spark, root, day, vocab_day, (chan, sub)), layout)
+
+
+# Learned layout: seven indexed blocks, the weekday block before the last, then 19 scalars.
+LEARNED_CATEGORICAL = ("hour", "age", "title_length", "cover_pics", "channel_id", "algorithm_id")
+LEARNED_LAST = "title_ellipsis"
+LEARNED_SCALARS = ("active_level", "quality_score", "account_score", "read_time", "read_complete",
+                   "channel_click_rate", "channel_like_rate", "channel_comment_rate", "algorithm_rate",
+                   "doc_score", "user_model_score", "tag_score", "hq_tag_score", *tables.ACCOUNT_SCORES)
+
+
+def learned_features(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
+    """Samples encoded with learned most-frequent-first one-hot blocks, keeping item, user and label.
+
+    The indexes are fitted on the day's labelled sample table (categories as
+    text); the weekday is a fixed 7-slot block placed before the ellipsis block.
+    """
+    from clickweave.plans.samples import sample_table
+    rows = sample_table(spark, root, day).select(
+        "user_id", "item_id", "label", *[F.col(c).cast("string").alias(c) for c in LEARNED_CATEGORICAL],
+        F.col(LEARNED_LAST).cast("string").alias(LEARNED_LAST), *LEARNED_SCALARS,
+        weekday(int(day)).alias("weekday"))
+    rows = materialize(rows)
+    weekday_vec = encoding.to_vector(encoding.assembled_entries(Layout([one_hot("weekday", "weekday", 7)])), 7)
+    rows = rows.withColumn("weekday_vec", weekday_vec)
+    pipeline = encoding.learned_one_hot_pipeline(
+        [*LEARNED_CATEGORICAL, LEARNED_LAST], [], output="blocks")
+    stages = pipeline.getStages()
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler, VectorSizeHint
+    hot = stages[1].getOutputCols()
+    hint = VectorSizeHint(inputCol="weekday_vec", size=7, handleInvalid="error")
+    assembler = VectorAssembler(inputCols=[*hot[:-1], "weekday_vec", hot[-1], *LEARNED_SCALARS],
+                                outputCol="features", handleInvalid="keep")
+    model = Pipeline(stages=[stages[0], stages[1], hint, assembler]).fit(rows)
+    return model.transform(rows).select("item_id", "user_id", "label", "features")

@@ -10,7 +10,7 @@ from clickweave.functions.columns import hour_of_key, is_weekend
 from clickweave.operators import joins, metrics, rates, reports, samples, sampling
 from clickweave.plans.ingest import enriched
 from clickweave.plans.rates import segment_rates
-from clickweave.session import run_dir
+from clickweave.session import materialize, run_dir
 from clickweave.sources import storage, tables
 
 
@@ -171,7 +171,7 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
     Demographic, rate and algorithm tables are bounded by their cells and
     broadcast after a size check.
     """
-    e = enriched(spark, root, day)
+    e = materialize(enriched(spark, root, day))
     base = samples.label_samples(e)
     ctx = base.select("user_id", "item_id", "hour_key", "label", "gender", "age", "age_band", "city_id",
                       F.col("hour_key").alias("hk"),
@@ -192,7 +192,9 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
     act = (tables.load(spark, root, "user_activity").where(F.col("day") == int(day))
            .select("user_id", "active_level").distinct())
     levels = joins.bounded(tables.load(spark, root, "cities").select("city_id", "city_level").distinct())
-    rate_rows = segment_rates(spark, root, day)
+    rate_rows = rates.segment_rates(e, tables.scan_day_hours(tables.load(spark, root, "interactions"), day),
+                                    tables.scan_month_snapshot(tables.load(spark, root, "users"), day),
+                                    rates.item_channels(tables.load(spark, root, "item_tags"), day), day)
     keys = ["age_band", "gender", "channel_id"]
     wide = (rate_rows.groupBy(*keys)
             .agg(*[F.max(F.when(F.col("kind") == k, F.col("rate"))).alias(f"channel_{k}_rate")

@@ -340,3 +340,146 @@ STREAM_COUNTS_RESTART_SQL = WINDOW_COUNTS
 COHORT_FILTER_SQL = f"""SELECT DISTINCT u.user_id, u.gender, u.age, a.active_level
 FROM ({VALID_SNAPSHOT}) u JOIN user_activity a ON u.user_id = a.user_id
 WHERE a.day = 20240315 AND u.gender = 2 AND u.age BETWEEN 16 AND 18 AND a.active_level > 0.2"""
+
+# Profile JSON: the cleaned (id, weight) list of one model of column {p}, empty when the list is
+# missing, not a list, or holds an element without a numeric id and weight (ids truncate toward zero).
+NUMERIC = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+ENTRIES = ("CASE WHEN json_valid({p}) AND json_type({p}::JSON) = 'OBJECT' "
+           "AND json_type({p}::JSON, '$.{m}') = 'ARRAY' "
+           "AND list_bool_and(list_transform(json_extract({p}, '$.{m}[*]'), lambda e: "
+           f"COALESCE(json_type(e, '$.id') IN {NUMERIC} AND json_type(e, '$.weight') IN {NUMERIC} "
+           "AND TRY_CAST(trunc(CAST(json_extract(e, '$.id') AS DOUBLE)) AS INTEGER) IS NOT NULL, FALSE))) "
+           "IS NOT FALSE "
+           "THEN list_transform(json_extract({p}, '$.{m}[*]'), lambda e: {{'id': CAST(trunc(CAST(json_extract(e, "
+           "'$.id') AS DOUBLE)) AS INTEGER), 'weight': CAST(json_extract(e, '$.weight') AS DOUBLE)}}) "
+           "ELSE []::STRUCT(id INTEGER, weight DOUBLE)[] END")
+
+PROFILE_ENTRIES_SQL = " UNION ALL ".join(
+    f"SELECT day, user_id, '{m}' AS model, {ENTRIES.format(p='profile', m=m)} AS entries FROM profiles"
+    for m in ("channel_model", "channel_model_beta", "tag_model"))
+
+LATEST = f"({LATEST_PROFILE_SQL})"
+
+
+def _last_weight(entries: str, cid: str) -> str:
+    return f"list_filter({entries}, lambda e: e.id = {cid})[-1].weight"
+
+
+INTEREST_ROWS = (f"SELECT user_id, list_transform(range(71), lambda i: COALESCE("
+                 f"list_filter({ENTRIES.format(p='profile', m='channel_model')}, lambda e: e.id = i)[-1].weight, 0.0))"
+                 f" AS weights FROM {LATEST}")
+
+INTEREST_TABLE_SQL = INTEREST_ROWS
+
+SUB_IDS = ("(SELECT list(channel_id ORDER BY channel_id) FROM (SELECT DISTINCT channel_id FROM channel_catalog "
+           "WHERE level = 2 AND day = 20240314 ORDER BY channel_id LIMIT 25))")
+
+SUBINTEREST_ROWS = (f"SELECT * FROM (SELECT user_id, list_transform({SUB_IDS}, lambda x: COALESCE("
+                    f"list_filter({ENTRIES.format(p='profile', m='channel_model_beta')}, lambda e: e.id = x)[-1].weight,"
+                    f" 0.0)) AS weights FROM {LATEST}) WHERE list_bool_or(list_transform(weights, lambda v: v > 0))")
+
+SUBINTEREST_TABLE_SQL = SUBINTEREST_ROWS
+
+USERS_WITH_ANY_INTEREST_SQL = (
+    "WITH s AS (SELECT list(channel_id) AS ids FROM (SELECT DISTINCT channel_id FROM channel_catalog "
+    "WHERE level = 1 AND day = 20240314 ORDER BY channel_id LIMIT 25)) "
+    f"SELECT DISTINCT user_id FROM {LATEST} l, s WHERE len(list_filter("
+    f"{ENTRIES.format(p='l.profile', m='channel_model')}, lambda e: e.weight > 0 AND list_contains(s.ids, e.id))) > 0")
+
+TAG_AFFINITY_COUNT_SQL = (
+    "WITH t AS (SELECT COALESCE(list(DISTINCT tag_id), []) AS ids FROM item_tags WHERE tag_level = 1 "
+    "AND day = 20240315) "
+    f"SELECT user_id, CAST(len(list_filter({ENTRIES.format(p='l.profile', m='tag_model')}, "
+    f"lambda e: list_contains(t.ids, e.id))) AS BIGINT) AS matches FROM {LATEST} l, t")
+
+SMALLEST_CHANNEL = "(SELECT min(channel_id) FROM channel_catalog WHERE level = 1)"
+
+AUDIENCE = ("SELECT DISTINCT user_id FROM (SELECT l.user_id, list_filter("
+            f"{ENTRIES.format(p='l.profile', m='channel_model')}, lambda e: e.weight > 0) AS pos FROM {LATEST} l) "
+            f"WHERE list_contains(list_transform(pos, lambda e: e.id), {SMALLEST_CHANNEL})")
+
+RESTRICT_TO_AUDIENCE_SQL = f"SELECT * FROM ({ENRICHED}) WHERE user_id IN ({AUDIENCE})"
+
+INTEREST_AUDIENCES_SQL = (
+    "WITH seg AS (SELECT CAST(row_number() OVER (ORDER BY channel_id) AS INTEGER) AS segment, channel_id FROM ("
+    "SELECT DISTINCT channel_id FROM channel_catalog WHERE level = 1 AND day = 20240314 ORDER BY channel_id LIMIT 6)), "
+    f"p AS (SELECT user_id, {ENTRIES.format(p='profile', m='channel_model')} AS e FROM profiles "
+    "WHERE day BETWEEN 20240309 AND 20240315) "
+    "SELECT DISTINCT seg.segment, seg.channel_id, p.user_id FROM p, seg "
+    f"WHERE {_last_weight('p.e', 'seg.channel_id')} > 0")
+
+BREAKDOWN_GRID = ("SELECT * FROM (VALUES ('all', 'all'), ('gender', '1'), ('gender', '2'), ('age_band', '1-11'), "
+                  "('age_band', '12-15'), ('age_band', '16-18'), ('age_band', '19-23'), ('age_band', '24-30'), "
+                  "('age_band', '31-40'), ('age_band', '41-50'), ('city_level', '1'), ('city_level', '2'), "
+                  "('city_level', '3'), ('city_level', '4'), ('city_level', '5')) g(dimension, value)")
+
+
+def _breakdown(rows: str, distinct: bool, name: str) -> str:
+    count = "count(DISTINCT v.user_id)" if distinct else "count(v.user_id)"
+    return (f"WITH r AS ({rows}), v AS ("
+            "SELECT 'all' AS dimension, 'all' AS value, user_id FROM r UNION ALL "
+            "SELECT 'gender', CAST(gender AS VARCHAR), user_id FROM r UNION ALL "
+            "SELECT 'age_band', age_band, user_id FROM r UNION ALL "
+            "SELECT 'city_level', CAST(city_level AS VARCHAR), user_id FROM r) "
+            f"SELECT g.dimension, g.value, CAST({count} AS BIGINT) AS {name} FROM ({BREAKDOWN_GRID}) g "
+            "LEFT JOIN v ON g.dimension = v.dimension AND g.value = v.value GROUP BY g.dimension, g.value")
+
+
+AUDIENCE_DEMOGRAPHICS_SQL = _breakdown(
+    f"SELECT a.user_id, a.gender, a.age_band, c.city_level FROM ({RESTRICT_TO_AUDIENCE_SQL}) a "
+    "LEFT JOIN cities c ON a.city_id = c.city_id", True, "users")
+
+AUDIENCE_ACTIVITY_SQL = _breakdown(
+    f"SELECT s.user_id, s.gender, s.age_band, c.city_level FROM ({LABELLED}) s LEFT JOIN cities c "
+    f"ON s.city_id = c.city_id WHERE s.label = 1 AND s.user_id IN ({AUDIENCE})", False, "rows")
+
+
+def _segment_means(rows: str, width: str, with_all: bool) -> str:
+    codes = "(10), (20), (0), (1), (2), (3), (4), (5), (6)" if with_all else "(20), (0), (1), (2), (3), (4), (5), (6)"
+    member = ("(s.segment = 10) OR (s.segment = 20 AND w > 0) OR (s.segment = 0 AND w = 0) "
+              "OR (s.segment BETWEEN 1 AND 5 AND w > (s.segment - 1) / 10.0 AND w < s.segment / 10.0) "
+              "OR (s.segment = 6 AND w > 0.5)")
+    return (f"WITH r AS ({rows}), s AS (SELECT * FROM (VALUES {codes}) t(segment)), "
+            f"m AS (SELECT s.segment, r.* FROM s JOIN r ON {member}), "
+            f"pos AS (SELECT segment, i, avg(weights[i + 1]) AS a FROM m, range({width}) t(i) GROUP BY segment, i), "
+            "agg AS (SELECT segment, list(a ORDER BY i) AS means FROM pos GROUP BY segment), "
+            "n AS (SELECT segment, count(*) AS users FROM m GROUP BY segment) "
+            "SELECT CAST(s.segment AS INTEGER) AS segment, CAST(COALESCE(n.users, 0) AS BIGINT) AS users, agg.means "
+            "FROM s LEFT JOIN n ON s.segment = n.segment LEFT JOIN agg ON s.segment = agg.segment")
+
+
+INTEREST_SEGMENT_MEANS_SQL = _segment_means(
+    f"SELECT user_id, weights, weights[{SMALLEST_CHANNEL} + 1] AS w FROM ({INTEREST_ROWS})", "71", True)
+
+SUBINTEREST_SEGMENT_MEANS_SQL = _segment_means(
+    f"SELECT i.user_id, s.weights, i.weights[{SMALLEST_CHANNEL} + 1] AS w FROM ({INTEREST_ROWS}) i "
+    f"JOIN ({SUBINTEREST_ROWS}) s ON i.user_id = s.user_id", "25", False)
+
+CLUSTER_PROFILE_SQL = (
+    f"WITH r AS (SELECT user_id, weights, CASE WHEN list_bool_and(list_transform(weights, lambda x: x = 0)) THEN -1 "
+    f"ELSE list_position(weights, list_max(weights)) - 1 END AS cluster FROM ({INTEREST_ROWS})), "
+    "pos AS (SELECT cluster, i, sum(weights[i + 1]) AS s, avg(weights[i + 1]) AS a, max(weights[i + 1]) AS mx, "
+    "min(weights[i + 1]) AS mn FROM r, range(71) t(i) GROUP BY cluster, i) "
+    "SELECT CAST(cluster AS INTEGER) AS cluster, 'sum' AS stat, list(s ORDER BY i) AS \"values\" FROM pos GROUP BY cluster "
+    "UNION ALL SELECT CAST(cluster AS INTEGER), 'mean', list(a ORDER BY i) FROM pos GROUP BY cluster "
+    "UNION ALL SELECT CAST(cluster AS INTEGER), 'max', list(mx ORDER BY i) FROM pos GROUP BY cluster "
+    "UNION ALL SELECT CAST(cluster AS INTEGER), 'min', list(mn ORDER BY i) FROM pos GROUP BY cluster")
+
+FIT_ONE_HOT_SQL = (
+    f"WITH c AS ({ACTION_CONTEXT_SQL}), v AS (SELECT 'hour' AS \"column\", CAST(hour AS VARCHAR) AS value FROM c "
+    "UNION ALL SELECT 'age_band', age_band FROM c UNION ALL SELECT 'algorithm_id', algorithm_id FROM c), "
+    "n AS (SELECT \"column\", value, CAST(count(*) AS BIGINT) AS rows FROM v WHERE value IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, CAST(row_number() OVER (PARTITION BY \"column\" ORDER BY rows DESC, value) - 1 AS INTEGER) AS idx"
+    " FROM n) SELECT \"column\", value, rows, idx AS \"index\", CASE WHEN idx = max(idx) OVER (PARTITION BY \"column\")"
+    " THEN NULL ELSE idx END AS slot FROM r")
+
+PROFILE_MULTI_HOT_SQL = (
+    "WITH vocab AS (SELECT channel_id, CAST(row_number() OVER (ORDER BY channel_id) - 1 AS INTEGER) AS position "
+    "FROM (SELECT DISTINCT channel_id FROM channel_catalog WHERE day = 20240317 AND level = 1)), "
+    f"l AS (SELECT user_id, {ENTRIES.format(p='profile', m='channel_model')} AS e FROM {LATEST}), "
+    "x AS (SELECT user_id, u.k, u.e.id AS id, u.e.weight AS weight FROM l, "
+    "unnest(list_transform(l.e, lambda v, k: {'k': k, 'e': v})) t(u)), "
+    "last AS (SELECT * FROM x QUALIFY row_number() OVER (PARTITION BY user_id, id ORDER BY k DESC) = 1), "
+    "kept AS (SELECT user_id, list({'index': v.position, 'value': weight} ORDER BY v.position) AS entries "
+    "FROM last JOIN vocab v ON last.id = v.channel_id WHERE weight <> 0 GROUP BY user_id) "
+    "SELECT l.user_id, COALESCE(kept.entries, []) AS entries FROM l LEFT JOIN kept ON l.user_id = kept.user_id")

@@ -80,3 +80,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = shared_dir(spark)
     sc.setCheckpointDir(folder)
     return folder
+
+
+def materialize(df):
+    """Write a frame that several branches of a job read to the shared checkpoint folder.
+
+    The stored copy cuts the lineage: later branches read it instead of
+    re-scanning and re-joining the inputs, and a lost executor recomputes
+    from the stored files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -15,6 +15,8 @@ def test_profile_entries_parsing(spark):
     assert _entries(spark, '{"channel_model":[{"id":3}]}') == []
     assert _entries(spark, '{"tag_model":[{"id":3,"weight":0.5}]}') == []
     assert _entries(spark, '{"channel_model":[{"id":3,"weight":0.5}]') == []
+    # Made-up truncated profile: the first list is complete, but the text is not valid JSON.
+    assert _entries(spark, '{"channel_model":[{"id":3,"weight":0.5}],"tag_model":[{"id"') == []
     assert _entries(spark, None) == []
     assert _entries(spark, '{"channel_model":[{"id":3,"weight":0.5},{"id":3,"weight":0.7}]}') == [(3, 0.5), (3, 0.7)]
 
