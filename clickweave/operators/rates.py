@@ -156,3 +156,56 @@ def with_previous_day_change(rates: DataFrame, first_day: int) -> DataFrame:
     return out.select("day", "channel_id", "clicks", "exposures", "rate",
                       F.when(F.col("day") == int(first_day), F.lit(None).cast("double"))
                       .otherwise(F.col("rate") - F.col("prev_rate")).alias("change"))
+
+
+def segment_rates_days(enriched_days: DataFrame, interactions: DataFrame, users: DataFrame,
+                       item_tags: DataFrame, run_days, click: str = codes.CLICK,
+                       exposure: str = codes.RATE_EXPOSURE) -> DataFrame:
+    """Click, like and comment rates per (day, age band, gender, channel) for several days in one plan.
+
+    An item counts in a channel on day d when the channel tag is dated on or
+    before d; interactions take demographics from the snapshot of d's month.
+    """
+    from clickweave import days as _days
+    from clickweave.functions.columns import age_band
+
+    run_days = sorted({int(d) for d in run_days})
+    tags = item_tags.where(F.col("tag_level") == codes.TAG_LEVEL_CHANNEL)
+
+    def pairs(key: F.Column, name: str) -> DataFrame:
+        return (tags.where(key.isNotNull()).groupBy(key.alias(name), F.col("tag_id").alias("channel_id"))
+                .agg(F.min("day").alias("first_day")))
+
+    item_pairs = pairs(F.trim("item_id").try_cast("long"), "item_id")
+    keys = ["day", "age_band", "gender", "channel_id"]
+    ev = _cells(enriched_days.where(F.col("action").isin(click, exposure))
+                .select("day", "item_id", "action", "gender", "age_band"))
+    cells = (ev.join(item_pairs, "item_id", "inner").where(F.col("first_day") <= F.col("day"))
+             .groupBy(*keys).agg(F.count_if(F.col("action") == click).alias("clicks"),
+                                 F.count_if(F.col("action") == exposure).alias("exposures")))
+    months = {d: _days.month_of_snapshot(d) for d in run_days}
+    month_of_day = F.expr("map(" + ", ".join(f"{d}, {m}" for d, m in months.items()) + ")")
+    inter = (interactions.where(_days.in_hours_of_days("hour_key", run_days))
+             .withColumn("day", F.floor(F.col("hour_key") / 100).cast("long"))
+             .withColumn("month_key", F.element_at(month_of_day, F.col("day"))))
+    people = (users.where(F.col("month_key").isin(sorted(set(months.values()))) & (F.col("recent_login_count") > 0))
+              .distinct().select("month_key", "user_id", "gender", "age"))
+    acts = _cells(inter.join(people, ["month_key", "user_id"], "inner").withColumn("age_band", age_band("age")))
+
+    def counted(kind: int, name: str) -> DataFrame:
+        p = pairs(F.col(name), "item_ref")
+        return (acts.where(F.col("type") == kind).join(p, "item_ref", "inner")
+                .where(F.col("first_day") <= F.col("day")).groupBy(*keys).agg(F.count(F.lit(1)).alias("numerator")))
+
+    click_rows = cells.where((F.col("clicks") > 0) & (F.col("exposures") > 0)).select(
+        "day", F.lit("click").alias("kind"), "age_band", "gender", "channel_id", F.col("clicks").alias("numerator"),
+        F.col("exposures").alias("denominator"), (F.col("clicks") / F.col("exposures")).alias("rate"))
+    den = cells.select(*keys, F.col("clicks").alias("denominator"))
+    out = click_rows
+    for kind, name, label in ((codes.LIKE, "content_id", "like"), (codes.COMMENT, "source_id", "comment")):
+        part = (counted(kind, name).join(den, keys, "inner")
+                .where((F.col("numerator") > 0) & (F.col("denominator") > 0))
+                .select("day", F.lit(label).alias("kind"), "age_band", "gender", "channel_id", "numerator",
+                        "denominator", (F.col("numerator") / F.col("denominator")).alias("rate")))
+        out = out.unionByName(part)
+    return out

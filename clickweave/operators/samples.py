@@ -16,24 +16,25 @@ def with_valid_exposure(df: DataFrame) -> DataFrame:
 
 
 def unclicked_exposures(enriched: DataFrame, click: str = codes.CLICK,
-                        exposure: str = codes.LABEL_EXPOSURE) -> DataFrame:
-    """Label exposures whose (user, item) has no click anywhere in the input.
+                        exposure: str = codes.LABEL_EXPOSURE, by: tuple[str, ...] = ()) -> DataFrame:
+    """Label exposures whose (user, item) has no click anywhere in the input (per ``by`` group, such as day).
 
     Clicked pairs are deduplicated before the anti-join, so the shuffle carries
     each pair once however often it was clicked.  Null keys match nothing.
     """
+    keys = [*by, "user_id", "item_id"]
     clicked = (enriched.where(F.col("action") == click)
-               .select("user_id", "item_id").where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+               .select(*keys).where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
                .distinct())
     exposures = enriched.where(F.col("action") == exposure)
-    return exposures.join(clicked, ["user_id", "item_id"], "left_anti").select(*enriched.columns)
+    return exposures.join(clicked, keys, "left_anti").select(*enriched.columns)
 
 
 def label_samples(enriched: DataFrame, click: str = codes.CLICK,
-                  exposure: str = codes.LABEL_EXPOSURE) -> DataFrame:
+                  exposure: str = codes.LABEL_EXPOSURE, by: tuple[str, ...] = ()) -> DataFrame:
     """Clicks with label 1, then valid unclicked exposures with label 0; repeats stay."""
     positives = enriched.where(F.col("action") == click).withColumn("label", F.lit(1))
-    negatives = (unclicked_exposures(enriched, click, exposure)
+    negatives = (unclicked_exposures(enriched, click, exposure, by)
                  .where(valid_exposure("platform", "ext_info"))
                  .withColumn("label", F.lit(0)))
     return positives.unionByName(negatives)

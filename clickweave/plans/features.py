@@ -162,92 +162,119 @@ def _hot(ids_col: str, vocab: dict[int, int]) -> F.Column:
 
 def feature_rows(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
                  vocab_day: int = VOCAB_DAY, maps: tuple[dict, dict] | None = None) -> DataFrame:
-    """Every column the feature layouts read, one row per labelled sample of the day.
+    """Every column the feature layouts read, one row per labelled sample of one day."""
+    return feature_rows_days(spark, root, [day], vocab_day, maps)
 
-    The day's enriched log feeds six branches (labels, cell rates, algorithm
-    rates, item rates, shares, reading habits), so it is materialised once.
+
+def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int = VOCAB_DAY,
+                      maps: tuple[dict, dict] | None = None) -> DataFrame:
+    """Every column the feature layouts read, one row per labelled sample, for several days in one plan.
+
+    Every lookup is keyed by (day, key): the log is scanned once for all
+    days and each join shuffles once.  The enriched log feeds six branches
+    (labels, cell rates, algorithm rates, item rates, shares, reading
+    habits), so it is materialised once.
     """
+    from clickweave.operators import daily
+    from clickweave.operators.actions import ENRICHED_COLUMNS
     from clickweave.operators.samples import label_samples
+
+    run_days = sorted({int(d) for d in run_days})
+    last = run_days[-1]
     chan, sub = maps or vocab_maps(spark, root, vocab_day)
-    e = materialize(enriched(spark, root, day))
-    base = label_samples(e).select(
-        "user_id", "item_id", "hour_key", "label", "action", "gender", "age", "age_band", "city_id",
-        hour_of_key("hour_key").alias("hour"), weekday(int(day)).alias("weekday"),
-        is_weekend(int(day)).alias("is_weekend"),
-        rates.algorithm_id("ext_info").alias("algorithm_id"))
+    e = materialize(daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"),
+                                      run_days, codes.INGEST_CODES, ENRICHED_COLUMNS))
+    base = label_samples(e, by=("day",)).select(
+        "day", "user_id", "item_id", "hour_key", "label", "action", "gender", "age", "age_band", "city_id",
+        hour_of_key("hour_key").alias("hour"), weekday(F.col("day")).alias("weekday"),
+        is_weekend(F.col("day")).alias("is_weekend"), rates.algorithm_id("ext_info").alias("algorithm_id"))
     base = base.withColumn("algorithm_num", F.col("algorithm_id").try_cast("int"))
 
-    # Item dimension: snapshot, channel sets, per-item activity of the day, topics.
+    # Item dimension keyed by (day, item): snapshot of the day or up to 3 days before, tags dated up to
+    # the day, the day's item activity and the latest topics of the 8-day look-back.
     item_features = tables.load(spark, root, "item_features")
-    snap = latest_item_rows(item_features, day, offsets=(0, 1, 2, 3))
-    tags = tables.load(spark, root, "item_tags").where(F.col("day") <= int(day))
-    item_id = F.trim("item_id").try_cast("long")
-    sets = (tags.where(F.col("tag_level").isin(codes.TAG_LEVEL_CHANNEL, codes.TAG_LEVEL_SUBCHANNEL))
-            .groupBy(item_id.alias("item_id"))
-            .agg(F.array_sort(F.collect_set(F.when(F.col("tag_level") == codes.TAG_LEVEL_CHANNEL, F.col("tag_id"))))
-                 .alias("item_channels"),
-                 F.array_sort(F.collect_set(F.when(F.col("tag_level") == codes.TAG_LEVEL_SUBCHANNEL, F.col("tag_id"))))
-                 .alias("item_subchannels")))
-    cell_demo = e.where(F.col("action").isin(codes.CLICK, codes.RATE_EXPOSURE))
+    feat_rows = item_features.where(F.col("day") <= last).withColumnRenamed("day", "fday")
+    fanned = daily.fan_out(feat_rows, "fday", run_days, 0, 3)
+    best = F.max_by(F.struct(*[c for c in feat_rows.columns if c != "item_id"]),
+                    F.struct("fday", F.coalesce("quality_score", F.lit(-1.0)), "content_id"))
+    snap = fanned.groupBy("day", "item_id").agg(best.alias("r")).select("day", "item_id", "r.*")
+    tag_lists = daily.tag_first_days(tables.load(spark, root, "item_tags").where(F.col("day") <= last),
+                                     (codes.TAG_LEVEL_CHANNEL, codes.TAG_LEVEL_SUBCHANNEL))
     is_click = F.col("action") == codes.CLICK
     is_exp = F.col("action") == codes.RATE_EXPOSURE
 
     def rate(cond):
         return F.try_divide(F.count_if(is_click & cond).cast("double"), F.count_if(is_exp & cond).cast("double"))
 
-    item_rates = cell_demo.groupBy("item_id").agg(
+    item_rates = e.where(F.col("action").isin(codes.CLICK, codes.RATE_EXPOSURE)).groupBy("day", "item_id").agg(
         rate(F.lit(True)).alias("click_rate"), rate(F.col("gender") == 1).alias("click_rate_g1"),
         rate(F.col("gender") == 2).alias("click_rate_g2"),
         *[rate(F.col("age_band") == b).alias(f"click_rate_{b}") for b in codes.AGE_BAND_LABELS])
-    shares = e.where(F.col("action") == codes.SHARE).groupBy("item_id").agg(F.count(F.lit(1)).alias("shares"))
-    inter = tables.scan_day_hours(tables.load(spark, root, "interactions"), day).where(F.col("type").isin(1, 2))
-    content = item_features.select("item_id", "content_id", F.col("source_id").cast("string").alias("source_key")).distinct()
-    likes = (inter.where(F.col("type") == codes.LIKE).select(F.col("item_ref").alias("content_id"))
+    shares = (e.where(F.col("action") == codes.SHARE).groupBy("day", "item_id")
+              .agg(F.count(F.lit(1)).alias("shares")))
+    inter = (tables.load(spark, root, "interactions").where(days_in_hours(run_days) & F.col("type").isin(1, 2))
+             .withColumn("day", F.floor(F.col("hour_key") / 100).cast("long")))
+    content = item_features.select("item_id", "content_id", F.col("source_id").cast("string").alias("source_key"))
+    likes = (inter.where(F.col("type") == codes.LIKE).select("day", F.col("item_ref").alias("content_id"))
              .join(content.select("item_id", "content_id").distinct(), "content_id")
-             .groupBy("item_id").agg(F.count(F.lit(1)).alias("likes")))
-    comments = (inter.where(F.col("type") == codes.COMMENT).select(F.col("item_ref").alias("source_key"))
+             .groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("likes")))
+    comments = (inter.where(F.col("type") == codes.COMMENT).select("day", F.col("item_ref").alias("source_key"))
                 .join(content.select("item_id", "source_key").distinct(), "source_key")
-                .groupBy("item_id").agg(F.count(F.lit(1)).alias("comments")))
-    topics = (joins.latest_item_topics(tables.load(spark, root, "item_topics"), day)
-              .groupBy("item_id").agg(F.max("topics").alias("topics")))
-    item_dim = (snap.join(sets, "item_id", "left").join(item_rates, "item_id", "left")
-                .join(shares, "item_id", "left").join(likes, "item_id", "left").join(comments, "item_id", "left")
-                .join(topics, "item_id", "left")
-                .select("item_id", "title_length", "cover_pics", "quality_score", "account_score", "title_ellipsis",
-                        F.col("completion").alias("item_read_complete"),
-                        F.col("stay_time").cast("double").alias("item_read_time"),
-                        *tables.ACCOUNT_SCORES, "item_channels", "item_subchannels", "click_rate", "click_rate_g1",
-                        "click_rate_g2", *[f"click_rate_{b}" for b in codes.AGE_BAND_LABELS],
+                .groupBy("day", "item_id").agg(F.count(F.lit(1)).alias("comments")))
+    topic_rows = (tables.load(spark, root, "item_topics").where(F.col("topics").isNotNull() & (F.col("day") <= last))
+                  .withColumnRenamed("day", "fday"))
+    topic_fan = daily.fan_out(topic_rows, "fday", run_days, 0, 7)
+    newest = topic_fan.groupBy("day", "item_id").agg(F.max("fday").alias("fday"))
+    topics = (topic_fan.join(newest, ["day", "item_id", "fday"], "left_semi")
+              .groupBy("day", "item_id").agg(F.max("topics").alias("topics")))
+    dk = ["day", "item_id"]
+    item_dim = (snap.join(tag_lists, "item_id", "left").join(item_rates, dk, "left").join(shares, dk, "left")
+                .join(likes, dk, "left").join(comments, dk, "left").join(topics, dk, "left")
+                .select("day", "item_id", "title_length", "cover_pics", "quality_score", "account_score",
+                        "title_ellipsis", F.col("completion").alias("item_read_complete"),
+                        F.col("stay_time").cast("double").alias("item_read_time"), *tables.ACCOUNT_SCORES,
+                        daily.tags_as_of(F.col("tag_list"), codes.TAG_LEVEL_CHANNEL, F.col("day")).alias("item_channels"),
+                        daily.tags_as_of(F.col("tag_list"), codes.TAG_LEVEL_SUBCHANNEL, F.col("day"))
+                        .alias("item_subchannels"),
+                        "click_rate", "click_rate_g1", "click_rate_g2",
+                        *[f"click_rate_{b}" for b in codes.AGE_BAND_LABELS],
                         F.coalesce("shares", F.lit(0)).alias("shares"), F.coalesce("likes", F.lit(0)).alias("likes"),
                         F.coalesce("comments", F.lit(0)).alias("comments"), "topics"))
-    rows = base.join(item_dim, "item_id", "inner")
-    rows = rows.withColumn("channel_id", F.element_at(F.col("item_channels"), 1)) \
+    rows = base.join(item_dim, dk, "inner")
+    rows = rows.withColumn("channel_id", F.try_element_at(F.col("item_channels"), F.lit(1))) \
         .withColumn("read_complete", F.coalesce("item_read_complete", F.lit(0.0))) \
         .withColumn("read_time", F.coalesce("item_read_time", F.lit(0.0)))
 
-    # Cell rates: segment rates by the item's first channel, algorithm rate by (gender, band, algorithm).
-    seg = rates.segment_rates(e, tables.scan_day_hours(tables.load(spark, root, "interactions"), day),
-                              tables.scan_month_snapshot(tables.load(spark, root, "users"), day),
-                              rates.item_channels(tables.load(spark, root, "item_tags"), day), day)
-    wide = (seg.groupBy("age_band", "gender", "channel_id")
+    # Cell rates of the day: segment rates by the item's first channel, algorithm rate by (gender, band, algorithm).
+    seg = rates.segment_rates_days(e, tables.load(spark, root, "interactions"), tables.load(spark, root, "users"),
+                                   tables.load(spark, root, "item_tags").where(F.col("day") <= last), run_days)
+    wide = (seg.groupBy("day", "age_band", "gender", "channel_id")
             .agg(*[F.max(F.when(F.col("kind") == k, F.col("rate"))).alias(f"channel_{k}_rate")
                    for k in ("click", "like", "comment")]))
-    algo = rates.click_rate_by_algorithm(e).select("gender", "age_band", "algorithm_id",
-                                                   F.col("rate").alias("algorithm_rate"))
-    rows = (rows.join(wide, ["age_band", "gender", "channel_id"], "left")
-            .join(algo, ["gender", "age_band", "algorithm_id"], "left"))
-
-    # User dimension: activity, city level, reading habits of the day, profile blocks.
-    act = (tables.load(spark, root, "user_activity").where(F.col("day") == int(day))
-           .groupBy("user_id").agg(F.max("active_level").alias("active_level")))
-    habits = (rows.where(F.col("label") == 1).groupBy("user_id")
+    algo = (e.where(F.col("gender").isin(*codes.RATE_GENDERS) & F.col("age_band").isin(*codes.RATE_AGE_BANDS)
+                    & F.col("action").isin(codes.CLICK, codes.RATE_EXPOSURE))
+            .groupBy("day", "gender", "age_band", rates.algorithm_id("ext_info").alias("algorithm_id"))
+            .agg(F.count_if(is_click).alias("c"), F.count_if(is_exp).alias("x"))
+            .where((F.col("c") > 0) & (F.col("x") > 0))
+            .select("day", "gender", "age_band", "algorithm_id", (F.col("c") / F.col("x")).alias("algorithm_rate")))
+    rows = (rows.join(wide, ["day", "age_band", "gender", "channel_id"], "left")
+            .join(algo, ["day", "gender", "age_band", "algorithm_id"], "left"))
+
+    # User dimension keyed by (day, user): activity, reading habits of the day, latest profile blocks; city level.
+    uk = ["day", "user_id"]
+    act = (tables.load(spark, root, "user_activity").where(F.col("day").isin(run_days))
+           .groupBy(*uk).agg(F.max("active_level").alias("active_level")))
+    habits = (rows.where(F.col("label") == 1).groupBy(*uk)
               .agg(F.avg("read_time").alias("user_read_time"), F.avg("read_complete").alias("user_read_complete")))
-    latest = profiles.latest_profile(tables.load(spark, root, "profiles"), day)
-    prof = pf.with_entries(latest.select("user_id", "profile"), {"ce": "channel_model", "se": "channel_model_beta"})
-    prof = prof.select("user_id", profiles.multi_hot(F.col("ce"), chan).alias("user_channels"),
+    prof_rows = (tables.load(spark, root, "profiles").where((F.col("day") <= last) & F.col("profile").isNotNull())
+                 .withColumnRenamed("day", "pday"))
+    latest = (daily.fan_out(prof_rows, "pday", run_days, 0, None).groupBy(*uk)
+              .agg(F.max(F.struct("pday", "profile")).alias("b")).select(*uk, F.col("b.profile").alias("profile")))
+    prof = pf.with_entries(latest, {"ce": "channel_model", "se": "channel_model_beta"})
+    prof = prof.select(*uk, profiles.multi_hot(F.col("ce"), chan).alias("user_channels"),
                        profiles.multi_hot(F.col("se"), sub).alias("user_subchannels"))
     levels = joins.bounded(tables.load(spark, root, "cities").select("city_id", "city_level").dropDuplicates(["city_id"]))
-    rows = (rows.join(act, "user_id", "left").join(habits, "user_id", "left").join(prof, "user_id", "left")
+    rows = (rows.join(act, uk, "left").join(habits, uk, "left").join(prof, uk, "left")
             .join(levels, "city_id", "left"))
     return rows.select(
         "*", _hot("item_channels", chan).alias("item_channel_hot"),
@@ -258,6 +285,12 @@ def feature_rows(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
                                          "title_attract")])
 
 
+def days_in_hours(run_days) -> F.Column:
+    """Hour keys that fall in the 24 hours of one of the run days."""
+    from clickweave import days as _days
+    return _days.in_hours_of_days("hour_key", run_days)
+
+
 # Columns a sample must have to be exported (nulls elsewhere store zeros).
 REQUIRED = ("hour", "gender", "age", "title_length", "cover_pics", "quality_score", "account_score",
             "title_ellipsis", "channel_id", *tables.ACCOUNT_SCORES)
