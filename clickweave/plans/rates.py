@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave import codes, days
-from clickweave.operators import actions, rates
+from clickweave.operators import actions, daily, rates
 from clickweave.plans.ingest import enriched
 from clickweave.session import run_dir
 from clickweave.sources import storage, tables
@@ -52,24 +52,16 @@ def weekly_channel_click_rates(spark: SparkSession, root: str, first_day: int =
                                last_day: int = 20240317) -> DataFrame:
     """Daily click rate per channel over a week, with the change from the day before.
 
-    All seven days come from one scan: each action row's day is its arrival
-    day and its snapshot month follows from that day, so the enrichment join
-    runs once over the week rather than once per day.
+    All days come from one day-keyed plan: each action row's day is its
+    arrival day and joins the snapshot of that day's month, so the log is
+    scanned and joined once for the week rather than once per day.
     """
     week = []
     d = first_day
     while d <= last_day:
         week.append(d)
         d = days.shift(d, 1)
-    raw = tables.load(spark, root, "raw_actions")
-    users = tables.load(spark, root, "users")
-    acts = (raw.where(days.in_hours_of_days("hour_key", week) & F.col("action").isin(codes.CLICK, codes.RATE_EXPOSURE))
-            .select(F.floor(F.col("hour_key") / 100).cast("long").alias("day"), "user_id", "item_id", "action"))
-    months = {d: days.month_of_snapshot(d) for d in week}
-    month_of_day = F.create_map(*[x for d, m in months.items() for x in (F.lit(d), F.lit(m))])
-    acts = acts.withColumn("month_key", month_of_day[F.col("day")])
-    snap = (actions.valid_users(users.where(F.col("month_key").isin(sorted(set(months.values())))))
-            .select("month_key", "user_id"))
-    e = acts.join(snap, ["month_key", "user_id"], "inner")
-    daily = rates.daily_channel_rates(e, tables.load(spark, root, "item_tags"))
-    return rates.with_previous_day_change(daily, first_day)
+    e = daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"), week,
+                          (codes.CLICK, codes.RATE_EXPOSURE), actions.ENRICHED_COLUMNS)
+    rows = rates.daily_channel_rates(e, tables.load(spark, root, "item_tags"))
+    return rates.with_previous_day_change(rows, first_day)

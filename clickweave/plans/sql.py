@@ -483,3 +483,29 @@ PROFILE_MULTI_HOT_SQL = (
     "kept AS (SELECT user_id, list({'index': v.position, 'value': weight} ORDER BY v.position) AS entries "
     "FROM last JOIN vocab v ON last.id = v.channel_id WHERE weight <> 0 GROUP BY user_id) "
     "SELECT l.user_id, COALESCE(kept.entries, []) AS entries FROM l LEFT JOIN kept ON l.user_id = kept.user_id")
+
+# Names of the weekday block and the 36 scalars of the channel-vocabulary layout, in position order.
+LAYOUT_FIXED_NAMES = (
+    "weekday_sun", "weekday_mon", "weekday_tue", "weekday_wed", "weekday_thu", "weekday_fri", "weekday_sat",
+    "hour", "is_weekend", "active_level", "gender", "age", "city_level", "user_read_time", "user_read_complete",
+    "title_length", "cover_pics", "quality_score", "account_score", "item_read_complete", "item_read_time",
+    "comments", "likes", "shares", "channel_click_rate", "channel_comment_rate", "channel_like_rate", "click_rate",
+    "click_rate_g1", "click_rate_g2", "click_rate_1-11", "click_rate_12-15", "click_rate_16-18", "click_rate_19-23",
+    "click_rate_24-30", "click_rate_31-40", "click_rate_41-50", "read_score", "click_score", "like_score",
+    "comment_score", "health_score", "res_score")
+
+FEATURE_NAMES_SQL = (
+    "WITH fixed AS (SELECT * FROM (VALUES "
+    + ", ".join(f"({i}, '{n}')" for i, n in enumerate(LAYOUT_FIXED_NAMES))
+    + ") t(position, name)), "
+    "ch AS (SELECT channel_id, row_number() OVER (ORDER BY channel_id) - 1 AS p FROM "
+    "(SELECT DISTINCT channel_id FROM channel_catalog WHERE day = 20240317 AND level = 1)), "
+    "sub AS (SELECT channel_id, row_number() OVER (ORDER BY channel_id) - 1 AS p FROM "
+    "(SELECT DISTINCT channel_id FROM channel_catalog WHERE day = 20240317 AND level = 2)), "
+    "n AS (SELECT (SELECT count(*) FROM ch) AS n1, (SELECT count(*) FROM sub) AS n2) "
+    "SELECT CAST(position AS INTEGER) AS position, name FROM ("
+    "SELECT position, name FROM fixed "
+    f"UNION ALL SELECT {len(LAYOUT_FIXED_NAMES)} + p, 'user_channel_' || channel_id FROM ch "
+    f"UNION ALL SELECT {len(LAYOUT_FIXED_NAMES)} + n1 + p, 'user_subchannel_' || channel_id FROM sub, n "
+    f"UNION ALL SELECT {len(LAYOUT_FIXED_NAMES)} + n1 + n2 + p, 'item_channel_' || channel_id FROM ch, n "
+    f"UNION ALL SELECT {len(LAYOUT_FIXED_NAMES)} + 2 * n1 + n2 + p, 'item_subchannel_' || channel_id FROM sub, n)")
