@@ -99,7 +99,10 @@ def segment_rates(enriched: DataFrame, interactions_of_day: DataFrame, snapshot:
                   channels: DataFrame, day: int) -> DataFrame:
     """Click, like and comment rate rows of one day, tagged by ``kind``."""
     clicks = click_counts(enriched, channels)
-    click_rows = click_rate(enriched, channels, day)
+    click_rows = (clicks.where((F.col("clicks") > 0) & (F.col("exposures") > 0))
+                  .select(F.lit(int(day)).alias("day"), F.lit("click").alias("kind"), "age_band", "gender",
+                          "channel_id", F.col("clicks").alias("numerator"), F.col("exposures").alias("denominator"),
+                          (F.col("clicks") / F.col("exposures")).alias("rate")))
     likes = interaction_counts(interactions_of_day, snapshot, channels, codes.LIKE, "content_id")
     comments = interaction_counts(interactions_of_day, snapshot, channels, codes.COMMENT, "source_id")
     return (click_rows

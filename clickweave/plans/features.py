@@ -17,8 +17,6 @@ from clickweave.functions import profiles as pf
 from clickweave.functions.columns import hour_of_key, is_weekend, literal_map, weekday
 from clickweave.operators import encoding, joins, profiles, rates, vocabulary
 from clickweave.operators.encoding import Layout, dense, lookup_one_hot, one_hot, scalar, sparse
-from clickweave.plans.ingest import enriched
-from clickweave.plans.samples import latest_item_rows
 from clickweave.session import materialize
 from clickweave.sources import tables
 

@@ -9,14 +9,17 @@ from clickweave import codes
 from clickweave.functions.columns import hour_of_key, is_weekend
 from clickweave.operators import joins, metrics, rates, reports, samples, sampling
 from clickweave.plans.ingest import enriched
-from clickweave.plans.rates import segment_rates
 from clickweave.session import materialize, run_dir
 from clickweave.sources import storage, tables
 
 
-def labelled(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
-    """The day's labelled samples as a lazy plan."""
-    return samples.label_samples(enriched(spark, root, day))
+def labelled(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, e: DataFrame | None = None) -> DataFrame:
+    """The day's labelled samples.
+
+    Labelling reads the enriched day three times (clicks, exposures, clicked
+    pairs), so the enriched day is materialised once unless given.
+    """
+    return samples.label_samples(e if e is not None else materialize(enriched(spark, root, day)))
 
 
 def label_samples(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
@@ -37,9 +40,9 @@ def unclicked_exposures(spark: SparkSession, root: str, day: int = codes.DEFAULT
     return samples.unclicked_exposures(enriched(spark, root, day))
 
 
-def dimensioned(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
+def dimensioned(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, e: DataFrame | None = None) -> DataFrame:
     """Labelled samples with activity level, item channel and city level attached."""
-    return joins.join_dimensions(labelled(spark, root, day), tables.load(spark, root, "user_activity"),
+    return joins.join_dimensions(labelled(spark, root, day, e), tables.load(spark, root, "user_activity"),
                                  tables.load(spark, root, "item_tags"), tables.load(spark, root, "cities"), day)
 
 
@@ -50,7 +53,11 @@ def join_dimensions(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY
 
 def join_segment_rates(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
     """Samples with the click, like and comment rates of their (age band, gender, channel) cell."""
-    out = joins.join_segment_rates(dimensioned(spark, root, day), segment_rates(spark, root, day))
+    e = materialize(enriched(spark, root, day))
+    cell_rates = rates.segment_rates(e, tables.scan_day_hours(tables.load(spark, root, "interactions"), day),
+                                     tables.scan_month_snapshot(tables.load(spark, root, "users"), day),
+                                     rates.item_channels(tables.load(spark, root, "item_tags"), day), day)
+    out = joins.join_segment_rates(dimensioned(spark, root, day, e), cell_rates)
     return out.select("user_id", "item_id", "hour_key", "label", "channel_id", "channel_click_rate",
                       "channel_like_rate", "channel_comment_rate")
 
