@@ -65,3 +65,49 @@ def weekly_channel_click_rates(spark: SparkSession, root: str, first_day: int =
                           (codes.CLICK, codes.RATE_EXPOSURE), actions.ENRICHED_COLUMNS)
     rows = rates.daily_channel_rates(e, tables.load(spark, root, "item_tags"))
     return rates.with_previous_day_change(rows, first_day)
+
+
+def _week(first_day: int, last_day: int) -> list[int]:
+    out, d = [], first_day
+    while d <= last_day:
+        out.append(d)
+        d = days.shift(d, 1)
+    return out
+
+
+def channel_ctr_by_hour(spark: SparkSession, root: str, first_day: int = 20240311,
+                        last_day: int = 20240317) -> DataFrame:
+    """Click rate per channel and hour of day (arrival hour) over a week of enriched actions.
+
+    Shows when each channel is read.  An item counts in a channel from the
+    day its channel tag first appears; cells need clicks and exposures.
+    """
+    e = daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"),
+                          _week(first_day, last_day), (codes.CLICK, codes.RATE_EXPOSURE), actions.ENRICHED_COLUMNS)
+    tags = (tables.load(spark, root, "item_tags").where(F.col("tag_level") == codes.TAG_LEVEL_CHANNEL)
+            .groupBy(F.trim("item_id").try_cast("long").alias("item_id"), F.col("tag_id").alias("channel_id"))
+            .agg(F.min("day").alias("first_day")))
+    return (e.join(tags, "item_id", "inner").where(F.col("first_day") <= F.col("day"))
+            .groupBy("channel_id", (F.col("hour_key") % 100).cast("int").alias("hour"))
+            .agg(F.count_if(F.col("action") == codes.CLICK).alias("clicks"),
+                 F.count_if(F.col("action") == codes.RATE_EXPOSURE).alias("exposures"))
+            .where((F.col("clicks") > 0) & (F.col("exposures") > 0))
+            .withColumn("rate", F.col("clicks") / F.col("exposures")))
+
+
+def item_freshness_ctr(spark: SparkSession, root: str, first_day: int = 20240311,
+                       last_day: int = 20240317) -> DataFrame:
+    """Click rate by item age: calendar days between the action day and the item's first snapshot day.
+
+    Shows how fast articles go stale.  Items without a snapshot are left out;
+    an age exists where it has both clicks and exposures.
+    """
+    e = daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"),
+                          _week(first_day, last_day), (codes.CLICK, codes.RATE_EXPOSURE), actions.ENRICHED_COLUMNS)
+    first = tables.load(spark, root, "item_features").groupBy("item_id").agg(F.min("day").alias("first_day"))
+    age = F.datediff(daily.key_to_date("day"), daily.key_to_date("first_day")).cast("int")
+    return (e.join(first, "item_id", "inner").groupBy(age.alias("age_days"))
+            .agg(F.count_if(F.col("action") == codes.CLICK).alias("clicks"),
+                 F.count_if(F.col("action") == codes.RATE_EXPOSURE).alias("exposures"))
+            .where((F.col("clicks") > 0) & (F.col("exposures") > 0))
+            .withColumn("rate", F.col("clicks") / F.col("exposures")))

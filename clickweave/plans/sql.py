@@ -509,3 +509,28 @@ FEATURE_NAMES_SQL = (
     f"UNION ALL SELECT {len(LAYOUT_FIXED_NAMES)} + n1 + p, 'user_subchannel_' || channel_id FROM sub, n "
     f"UNION ALL SELECT {len(LAYOUT_FIXED_NAMES)} + n1 + n2 + p, 'item_channel_' || channel_id FROM ch, n "
     f"UNION ALL SELECT {len(LAYOUT_FIXED_NAMES)} + 2 * n1 + n2 + p, 'item_subchannel_' || channel_id FROM sub, n)")
+
+WEEK_ENRICHED = """SELECT CAST(a.hour_key // 100 AS BIGINT) AS day, a.hour_key, a.item_id, a.action FROM raw_actions a
+JOIN (SELECT DISTINCT * FROM users WHERE month_key = 202402 AND gender > 0 AND age > 0 AND age < 51
+  AND login_count > 0) u ON a.user_id = u.user_id
+WHERE a.hour_key BETWEEN 2024031100 AND 2024031723 AND a.action IN ('0X8A01', '0X8A02')"""
+
+CHANNEL_CTR_BY_HOUR_SQL = f"""WITH e AS ({WEEK_ENRICHED}),
+t AS (SELECT TRY_CAST(trim(item_id) AS BIGINT) AS item_id, tag_id AS channel_id, min(day) AS first_day
+  FROM item_tags WHERE tag_level = 16 GROUP BY ALL)
+SELECT * , clicks / exposures AS rate FROM (
+  SELECT t.channel_id, CAST(e.hour_key % 100 AS INTEGER) AS hour,
+    CAST(count(*) FILTER (WHERE action = '0X8A02') AS BIGINT) AS clicks,
+    CAST(count(*) FILTER (WHERE action = '0X8A01') AS BIGINT) AS exposures
+  FROM e JOIN t ON e.item_id = t.item_id AND t.first_day <= e.day GROUP BY ALL)
+WHERE clicks > 0 AND exposures > 0"""
+
+ITEM_FRESHNESS_CTR_SQL = f"""WITH e AS ({WEEK_ENRICHED}),
+f AS (SELECT item_id, min(day) AS first_day FROM item_features GROUP BY item_id)
+SELECT *, clicks / exposures AS rate FROM (
+  SELECT CAST(date_diff('day', strptime(CAST(f.first_day AS VARCHAR), '%Y%m%d'),
+                        strptime(CAST(e.day AS VARCHAR), '%Y%m%d')) AS INTEGER) AS age_days,
+    CAST(count(*) FILTER (WHERE action = '0X8A02') AS BIGINT) AS clicks,
+    CAST(count(*) FILTER (WHERE action = '0X8A01') AS BIGINT) AS exposures
+  FROM e JOIN f ON e.item_id = f.item_id GROUP BY ALL)
+WHERE clicks > 0 AND exposures > 0"""
