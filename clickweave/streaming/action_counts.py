@@ -29,7 +29,11 @@ STREAM_CODES = (codes.RATE_EXPOSURE, codes.CLICK, codes.LABEL_EXPOSURE)
 def read_action_stream(spark: SparkSession, source: str, glob: str | None = None,
                        stream_codes: Iterable[str] = STREAM_CODES,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to the action log files under ``source``, keeping the listed sub-streams."""
+    """Subscribe to the action log files under ``source``, keeping the listed sub-streams.
+
+    Files may sit directly under ``source`` or in ``key=value`` partition
+    folders (such as one folder per landed day).
+    """
     reader = spark.readStream.schema(SCHEMAS["raw_actions"])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
