@@ -32,7 +32,9 @@ def enrich_actions(raw: DataFrame, users: DataFrame, day: int,
     """
     actions = tables.actions_of_day(raw, day, action_codes).select(
         "hour_key", "user_id", "action", "item_id", "strategy_id", "ext_info", "platform")
-    snapshot = valid_users(tables.scan_month_snapshot(users, day)).select(
+    # Hash-partitioning the snapshot by user first lets its de-duplication and
+    # the join share one shuffle.
+    snapshot = valid_users(tables.scan_month_snapshot(users, day).repartition("user_id")).select(
         "user_id", "gender", "age", "city_id")
     joined = actions.join(snapshot, "user_id", "inner")
     return joined.select(*[c for c in ENRICHED_COLUMNS if c != "age_band"],

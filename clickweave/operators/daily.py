@@ -58,7 +58,8 @@ def enrich_days(raw: DataFrame, users: DataFrame, run_days: Iterable[int], actio
     acts = (raw.where(_days.in_hours_of_days("hour_key", run_days) & F.col("action").isin(list(action_codes)))
             .withColumn("day", F.floor(F.col("hour_key") / 100).cast("long"))
             .withColumn("month_key", F.element_at(month_of_day, F.col("day"))))
-    snap = (valid_users(users.where(F.col("month_key").isin(sorted(set(months.values())))))
+    snap = (valid_users(users.where(F.col("month_key").isin(sorted(set(months.values()))))
+                        .repartition("month_key", "user_id"))
             .select("month_key", "user_id", "gender", "age", "city_id"))
     joined = acts.join(snap, ["month_key", "user_id"], "inner")
     cols = [c for c in columns if c != "age_band"]
