@@ -83,3 +83,18 @@ def run_to_end(spark: SparkSession, source: str, output: str, checkpoint: str, g
     counts = window_counts(read_action_stream(spark, source, glob, stream_codes, max_files_per_trigger))
     query = start_counts(counts, output, checkpoint, available_now=True)
     query.awaitTermination()
+
+
+def read_topic_stream(spark: SparkSession, servers: str, topic: str, stream_ids: Iterable[str],
+                      starting_offsets: str = "latest") -> DataFrame:
+    """Subscribe to a message-bus topic, keeping the listed sub-stream ids (message keys).
+
+    Yields ``(stream_id, payload, ts)`` with ``ts`` the broker timestamp, so
+    ``window_counts`` applies unchanged.  Needs Spark's Kafka connector on the
+    classpath; file streams (``read_action_stream``) need nothing extra.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    return (raw.select(F.col("key").cast("string").alias("stream_id"), F.col("value").alias("payload"),
+                       F.col("timestamp").alias("ts"))
+            .where(F.col("stream_id").isin(list(stream_ids))))
