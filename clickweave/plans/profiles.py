@@ -138,8 +138,8 @@ def interest_segment_means(spark: SparkSession, root: str, day: int = codes.DEFA
     """User count and mean channel weights per segment of the pivot channel's weight."""
     pivot = _pivot(spark, root, pivot)
     weights = interest_rows(spark, root, day, width)
-    return reports.segment_means(weights, F.col("weights")[pivot], "weights", width).withColumnRenamed(
-        "segment", "segment").select(F.col("segment").cast("int"), "users", "means")
+    return reports.segment_means(weights, F.col("weights")[pivot], "weights", width).select(
+        F.col("segment").cast("int"), "users", "means")
 
 
 def subinterest_segment_means(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
