@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave import codes
-from clickweave.functions.columns import json_field
+from clickweave import days as _days
+from clickweave.functions.columns import age_band, json_field
 
 RATE_COLUMNS = ("day", "kind", "age_band", "gender", "channel_id", "numerator", "denominator", "rate")
 
@@ -76,7 +77,6 @@ def interaction_counts(interactions: DataFrame, snapshot: DataFrame, channels: D
     items = channel_pairs(channels, match_on)
     people = (snapshot.where(F.col("recent_login_count") > 0).distinct()
               .select("user_id", "gender", "age"))
-    from clickweave.functions.columns import age_band
     acts = (interactions.where(F.col("type") == kind)
             .select("user_id", F.col("item_ref").alias(match_on))
             .join(people, "user_id", "inner")
@@ -169,8 +169,6 @@ def segment_rates_days(enriched_days: DataFrame, interactions: DataFrame, users:
     An item counts in a channel on day d when the channel tag is dated on or
     before d; interactions take demographics from the snapshot of d's month.
     """
-    from clickweave import days as _days
-    from clickweave.functions.columns import age_band
 
     run_days = sorted({int(d) for d in run_days})
     tags = item_tags.where(F.col("tag_level") == codes.TAG_LEVEL_CHANNEL)

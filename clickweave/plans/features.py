@@ -9,14 +9,20 @@ samples shuffle by item once; per-user lookups follow on the user key.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave import codes
+from clickweave import days as _days
 from clickweave.functions import profiles as pf
 from clickweave.functions.columns import hour_of_key, is_weekend, literal_map, weekday
-from clickweave.operators import encoding, joins, profiles, rates, vocabulary
+from clickweave.operators import daily, encoding, joins, profiles, rates, vocabulary
+from clickweave.operators.actions import ENRICHED_COLUMNS
 from clickweave.operators.encoding import Layout, dense, lookup_one_hot, one_hot, scalar, sparse
+from clickweave.operators.samples import label_samples
+from clickweave.plans.samples import action_context, sample_table
 from clickweave.session import materialize
 from clickweave.sources import tables
 
@@ -58,7 +64,6 @@ def profile_multi_hot(spark: SparkSession, root: str, day: int = codes.DEFAULT_D
 
 def fit_one_hot(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
     """Most-frequent-first category index of hour, age band and algorithm id."""
-    from clickweave.plans.samples import action_context
     return encoding.fit_one_hot(action_context(spark, root, day), ["hour", "age_band", "algorithm_id"])
 
 
@@ -173,9 +178,6 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
     (labels, cell rates, algorithm rates, item rates, shares, reading
     habits), so it is materialised once.
     """
-    from clickweave.operators import daily
-    from clickweave.operators.actions import ENRICHED_COLUMNS
-    from clickweave.operators.samples import label_samples
 
     run_days = sorted({int(d) for d in run_days})
     last = run_days[-1]
@@ -285,7 +287,6 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
 
 def days_in_hours(run_days) -> F.Column:
     """Hour keys that fall in the 24 hours of one of the run days."""
-    from clickweave import days as _days
     return _days.in_hours_of_days("hour_key", run_days)
 
 
@@ -316,7 +317,6 @@ def learned_features(spark: SparkSession, root: str, day: int = codes.DEFAULT_DA
     The indexes are fitted on the day's labelled sample table (categories as
     text); the weekday is a fixed 7-slot block placed before the ellipsis block.
     """
-    from clickweave.plans.samples import sample_table
     rows = sample_table(spark, root, day).select(
         "user_id", "item_id", "label", *[F.col(c).cast("string").alias(c) for c in LEARNED_CATEGORICAL],
         F.col(LEARNED_LAST).cast("string").alias(LEARNED_LAST), *LEARNED_SCALARS,
@@ -327,8 +327,6 @@ def learned_features(spark: SparkSession, root: str, day: int = codes.DEFAULT_DA
     pipeline = encoding.learned_one_hot_pipeline(
         [*LEARNED_CATEGORICAL, LEARNED_LAST], [], output="blocks")
     stages = pipeline.getStages()
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler, VectorSizeHint
     hot = stages[1].getOutputCols()
     hint = VectorSizeHint(inputCol="weekday_vec", size=7, handleInvalid="error")
     assembler = VectorAssembler(inputCols=[*hot[:-1], "weekday_vec", hot[-1], *LEARNED_SCALARS],
