@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
-
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,16 +78,20 @@ def run_experiment(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
                    grid: dict | None = None, folder: str | None = None) -> DataFrame:
     """For each parameter set: fit on 70%, score 30%, RMSE and within-user AUC, save, log a run row.
 
-    Returns the run log written by this experiment.
+    The parameter sets come from Spark ML's ``ParamGridBuilder`` over the
+    estimator's parameters.  Returns the run log written by this experiment.
     """
     grid = grid or DEFAULT_GRID
     folder = folder or run_dir(spark, f"{kind}_experiment")
     frame = model_frame(spark, root, day)
     train = frame.where(F.col("split") == "train")
     test = frame.where(F.col("split") == "test")
-    names = sorted(grid)
-    for run, values in enumerate(itertools.product(*[grid[n] for n in names])):
-        params = dict(zip(names, values))
+    est = models.estimator(kind)
+    builder = ParamGridBuilder()
+    for name in sorted(grid):
+        builder = builder.addGrid(est.getParam(name), list(grid[name]))
+    for run, param_map in enumerate(builder.build()):
+        params = {p.name: v for p, v in param_map.items()}
         model = models.fit(train, kind, **params)
         path = models.save_model(model, folder, kind, suffix=f"_{run}")
         scored = models.score(model, test, kind).checkpoint(eager=True)
