@@ -27,7 +27,7 @@ def parse_profile(profile: Column | str) -> Column:
     the lists that were complete before the break.
     """
     c = F.col(profile) if isinstance(profile, str) else profile
-    return F.when(F.get_json_object(c, "$").isNotNull(), F.from_json(c, PROFILE_SCHEMA))
+    return F.when(F.json_object_keys(c).isNotNull(), F.from_json(c, PROFILE_SCHEMA))
 
 
 def entries_of(parsed: Column, model: str) -> Column:
