@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.session import materialize
+
 # Number of score ranges the running sums are split into.
 SCORE_RANGES = 64
 
@@ -33,6 +35,9 @@ def ranked_pairs(df: DataFrame, by: list[str], score: str = "score", label: str
     cells = (df.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
              .groupBy(*by, score)
              .agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) == 0).alias("n")))
+    # The cells are read twice (range edges, then counts); storing them once
+    # keeps the upstream joins from running twice.
+    cells = materialize(cells)
     edges = _range_edges(cells, score, ranges)
     rng = F.lit(0)
     for e in edges:
