@@ -33,6 +33,11 @@ def _train_and_score(spark: SparkSession, root: str, kind: str, day: int, folder
     test = frame.where(F.col("split") == "test")
     model = models.fit(train, kind)
     path = models.save_model(model, folder, kind)
+    if kind in ("logistic", "linear"):
+        last = model.stages[-1]
+        terms = models.importances(model) + [("intercept", float(last.intercept))]
+        spark.createDataFrame(terms, "term string, value double").write.mode("overwrite").parquet(
+            f"{path}_coefficients")
     loaded = models.load_model(path)
     scored = models.score(loaded, test, kind)
     if log:
