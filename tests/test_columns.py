@@ -35,6 +35,7 @@ def test_valid_exposure_rules(spark):
 
 
 def test_json_field_default(spark):
+    # Made-up payloads, one deliberately broken.
     df = spark.createDataFrame([('{"algorithm_id": "12"}',), ('{"algorithm_id": 7}',), ("{bad",), (None,),
                                 ('{"algorithm_id": null}',)], "s string")
     assert [r[0] for r in df.select(json_field("s", "algorithm_id")).collect()] == ["12", "7", "-1", "-1", "-1"]

@@ -56,6 +56,7 @@ def test_latest_profile_ties(spark):
 
 
 def test_users_with_any_interest(spark):
+    # Made-up profiles; the last one is deliberately not JSON.
     df = spark.createDataFrame([(1, '{"channel_model":[{"id":5,"weight":0.2}]}'),
                                 (2, '{"channel_model":[{"id":5,"weight":0.0}]}'),
                                 (3, '{"channel_model":[{"id":6,"weight":0.9}]}'),

@@ -10,6 +10,7 @@ def _row(action, item, user=1, ext=OK_EXT, hour=2024031510, gender=1, band="24-3
 
 
 def test_label_samples_keeps_repeats_and_drops_clicked(spark):
+    # Made-up log rows; one exposure carries deliberately broken JSON.
     rows = [_row("0X8A02", 100), _row("0X8A05", 100), _row("0X8A05", 200), _row("0X8A05", 200),
             _row("0X8A05", 300, ext="{bad"), _row("0X8A05", None)]
     df = spark.createDataFrame(rows, COLS)

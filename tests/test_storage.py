@@ -25,6 +25,7 @@ def test_append_keeps_rows(spark):
 
 
 def test_nested_records_round_trip(spark):
+    # Made-up records; the address is a reserved example domain.
     df = spark.createDataFrame([(7, [("b", 3, None), ("a", None, "a@example.invalid")]), (8, [])],
                                records.RECORD)
     back = records.decode_records(records.encode_records(df)).orderBy("id").collect()
