@@ -129,11 +129,18 @@ def restrict_to_audience(df: DataFrame, audience: DataFrame, key: str = "user_id
     return df.join(audience.select(key), key, "left_semi").select(*df.columns)
 
 
-def self_join(df: DataFrame, key: str, left_cols: list[str], right_cols: list[str],
-              how: str = "inner") -> DataFrame:
-    """Join two projections of one table on a key."""
-    left = df.select(key, *left_cols).alias("l")
-    right = df.select(key, *right_cols).alias("r")
-    return left.join(right, key, how)
+def self_join(df: DataFrame, key: str, left_cols: dict[str, str], right_cols: dict[str, str],
+              how: str = "inner", left_where=None, right_where=None, distinct: bool = False) -> DataFrame:
+    """Join two projections of one table on a key, each optionally filtered and de-duplicated.
+
+    ``left_cols`` and ``right_cols`` map output names to source columns.
+    """
+    def side(cols: dict[str, str], where) -> DataFrame:
+        rows = df.where(where) if where is not None else df
+        if distinct:
+            rows = rows.distinct()
+        return rows.select(key, *[F.col(src).alias(out) for out, src in cols.items()])
+
+    return side(left_cols, left_where).join(side(right_cols, right_where), key, how)
 
 
