@@ -94,14 +94,38 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def split_gain_shares(model: PipelineModel, features: Sequence[str] = MODEL_FEATURES) -> list[tuple[str, float]]:
+    """Each feature's share of a tree ensemble's total split gain.
+
+    A split's gain is its impurity decrease times the training rows reaching
+    the node, scaled by its tree's weight in the ensemble: a boosted model
+    adds later trees with the step size, so their splits move predictions
+    by that much.  (Spark's ``featureImportances`` sums trees without their
+    weights.)  The model is small, so its nodes are walked on the driver.
+    """
+    last = model.stages[-1]
+    trees = list(last._java_obj.trees())
+    weights = list(last.treeWeights) if hasattr(last, "treeWeights") else [1.0] * len(trees)
+    acc = [0.0] * len(features)
+
+    def walk(node, w: float) -> None:
+        if node.getClass().getSimpleName() == "InternalNode":
+            acc[node.split().featureIndex()] += w * node.gain() * node.impurityStats().count()
+            walk(node.leftChild(), w)
+            walk(node.rightChild(), w)
+
+    for tree, w in zip(trees, weights):
+        walk(tree.rootNode(), float(w))
+    total = sum(acc)
+    return [(f, (v / total) if total else 0.0) for f, v in zip(features, acc)]
+
+
 def importances(model: PipelineModel, features: Sequence[str] = MODEL_FEATURES) -> list[tuple[str, float]]:
-    """Feature importances (trees) or coefficients (linear models) by feature name."""
+    """Split-gain shares (tree models) or coefficients (linear models) by feature name."""
     last = model.stages[-1]
     if hasattr(last, "featureImportances"):
-        vals = last.featureImportances.toArray().tolist()
-    else:
-        vals = list(last.coefficients.toArray())
-    return list(zip(features, [float(v) for v in vals]))
+        return split_gain_shares(model, features)
+    return list(zip(features, [float(v) for v in last.coefficients.toArray()]))
 
 
 def run_row(kind: str, day: int, name: str, rmse: float | None, auc: float | None, params: dict,

@@ -70,7 +70,7 @@ def train_gbt(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, fold
 
 
 def explain_model(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
-    """Share of total split gain per feature of the boosted-tree click model."""
+    """Each feature's share of the boosted-tree click model's split gain (tree-weighted)."""
     frame = model_frame(spark, root, day)
     model = models.fit(frame.where(F.col("split") == "train"), "gbt")
     return spark.createDataFrame(models.importances(model), "feature string, importance double")
