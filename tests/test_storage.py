@@ -31,3 +31,19 @@ def test_nested_records_round_trip(spark):
     back = records.decode_records(records.encode_records(df)).orderBy("id").collect()
     assert back[0]["id"] == 7 and [tuple(p) for p in back[0]["person"]] == [("b", 3, None), ("a", None, "a@example.invalid")]
     assert back[1]["person"] == []
+
+
+def test_partition_sizes_match_the_file_system(spark):
+    import os
+
+    table = tempfile.mkdtemp(prefix="table-test-") + "/t"
+    df = spark.range(100).select((F.col("id") % 3 + 20240311).alias("day"), F.col("id").alias("x"))
+    df.repartition(2).write.partitionBy("day").parquet(table)
+    got = {r.day: (r.rows, r.files, r.bytes) for r in storage.partition_sizes(spark, table).collect()}
+    want = {}
+    for d in (20240311, 20240312, 20240313):
+        folder = f"{table}/day={d}"
+        names = [n for n in os.listdir(folder) if n.endswith(".parquet")]
+        want[d] = (sum(1 for i in range(100) if i % 3 + 20240311 == d), len(names),
+                   sum(os.path.getsize(os.path.join(folder, n)) for n in names))
+    assert got == want
