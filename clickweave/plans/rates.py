@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave import codes, days
 from clickweave.operators import actions, daily, rates
+from clickweave.operators.reports import ACTIVITY_EDGES, bin_of
 from clickweave.plans.ingest import enriched
 from clickweave.session import run_dir
 from clickweave.sources import storage, tables
@@ -111,3 +112,26 @@ def item_freshness_ctr(spark: SparkSession, root: str, first_day: int = 20240311
                  F.count_if(F.col("action") == codes.RATE_EXPOSURE).alias("exposures"))
             .where((F.col("clicks") > 0) & (F.col("exposures") > 0))
             .withColumn("rate", F.col("clicks") / F.col("exposures")))
+
+
+def user_engagement_cohorts(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
+    """Users of the day grouped by activity-level bin: users, clicks, rate exposures, click rate and share of
+    label exposures.
+
+    Bins are the left-closed activity bins of the label histogram (<0.5, [0.5, 1), [1, 2) .. [8, 9), >= 9);
+    a user with two activity rows that day counts in each of their bins.
+    """
+    e = enriched(spark, root, day).where(F.col("action").isin(codes.CLICK, codes.RATE_EXPOSURE, codes.LABEL_EXPOSURE))
+    act = (tables.load(spark, root, "user_activity").where((F.col("day") == int(day)) & F.col("active_level").isNotNull())
+           .select("user_id", bin_of("active_level", ACTIVITY_EDGES).alias("bin")).distinct())
+    rows = e.join(act, "user_id", "inner")
+    per_bin = rows.groupBy("bin").agg(
+        F.countDistinct("user_id").alias("users"),
+        F.count_if(F.col("action") == codes.CLICK).alias("clicks"),
+        F.count_if(F.col("action") == codes.RATE_EXPOSURE).alias("exposures"),
+        F.count_if(F.col("action") == codes.LABEL_EXPOSURE).alias("label_exposures"))
+    total = F.sum("label_exposures").over(Window.partitionBy())
+    return per_bin.select(
+        F.col("bin").cast("int"), F.col("users").cast("long"), "clicks", "exposures",
+        F.try_divide(F.col("clicks").cast("double"), F.col("exposures").cast("double")).alias("click_rate"),
+        F.try_divide(F.col("label_exposures").cast("double"), total.cast("double")).alias("label_exposure_share"))

@@ -534,3 +534,17 @@ SELECT *, clicks / exposures AS rate FROM (
     CAST(count(*) FILTER (WHERE action = '0X8A01') AS BIGINT) AS exposures
   FROM e JOIN f ON e.item_id = f.item_id GROUP BY ALL)
 WHERE clicks > 0 AND exposures > 0"""
+
+USER_ENGAGEMENT_COHORTS_SQL = f"""WITH e AS ({ENRICHED}),
+a AS (SELECT DISTINCT user_id, CASE WHEN active_level < 0.5 THEN 0 WHEN active_level < 1 THEN 1
+  WHEN active_level >= 9 THEN 10 ELSE CAST(floor(active_level) AS INTEGER) + 1 END AS bin
+  FROM user_activity WHERE day = 20240315 AND active_level IS NOT NULL),
+b AS (SELECT a.bin, CAST(count(DISTINCT e.user_id) AS BIGINT) AS users,
+  CAST(count(*) FILTER (WHERE action = '0X8A02') AS BIGINT) AS clicks,
+  CAST(count(*) FILTER (WHERE action = '0X8A01') AS BIGINT) AS exposures,
+  count(*) FILTER (WHERE action = '0X8A05') AS label_exposures
+  FROM e JOIN a ON e.user_id = a.user_id WHERE e.action IN ('0X8A01', '0X8A02', '0X8A05') GROUP BY a.bin)
+SELECT CAST(bin AS INTEGER) AS bin, users, clicks, exposures,
+  CASE WHEN exposures = 0 THEN NULL ELSE clicks / exposures END AS click_rate,
+  CASE WHEN sum(label_exposures) OVER () = 0 THEN NULL
+       ELSE label_exposures / sum(label_exposures) OVER () END AS label_exposure_share FROM b"""
