@@ -135,3 +135,27 @@ def user_engagement_cohorts(spark: SparkSession, root: str, day: int = codes.DEF
         F.col("bin").cast("int"), F.col("users").cast("long"), "clicks", "exposures",
         F.try_divide(F.col("clicks").cast("double"), F.col("exposures").cast("double")).alias("click_rate"),
         F.try_divide(F.col("label_exposures").cast("double"), total.cast("double")).alias("label_exposure_share"))
+
+
+def source_account_ctr(spark: SparkSession, root: str, first_day: int = 20240311,
+                       last_day: int = 20240317) -> DataFrame:
+    """Per publishing account: items acted on, clicks, exposures and click rate over a week, with the mean
+    quality score of the account's item snapshots dated in that week.
+
+    Ranks accounts.  An item belongs to the accounts named by its snapshots;
+    an account is reported when it has both clicks and exposures.
+    """
+    week = _week(first_day, last_day)
+    e = daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"), week,
+                          (codes.CLICK, codes.RATE_EXPOSURE), actions.ENRICHED_COLUMNS)
+    snaps = tables.load(spark, root, "item_features").where(F.col("day").between(first_day, last_day))
+    owners = tables.load(spark, root, "item_features").select("item_id", "source_id").distinct()
+    quality = snaps.groupBy("source_id").agg(F.avg("quality_score").alias("mean_quality"))
+    counts = (e.join(owners, "item_id", "inner").groupBy("source_id")
+              .agg(F.countDistinct("item_id").alias("items"),
+                   F.count_if(F.col("action") == codes.CLICK).alias("clicks"),
+                   F.count_if(F.col("action") == codes.RATE_EXPOSURE).alias("exposures"))
+              .where((F.col("clicks") > 0) & (F.col("exposures") > 0)))
+    return counts.join(quality, "source_id", "left").select(
+        "source_id", "items", "clicks", "exposures", (F.col("clicks") / F.col("exposures")).alias("rate"),
+        "mean_quality")

@@ -548,3 +548,14 @@ SELECT CAST(bin AS INTEGER) AS bin, users, clicks, exposures,
   CASE WHEN exposures = 0 THEN NULL ELSE clicks / exposures END AS click_rate,
   CASE WHEN sum(label_exposures) OVER () = 0 THEN NULL
        ELSE label_exposures / sum(label_exposures) OVER () END AS label_exposure_share FROM b"""
+
+SOURCE_ACCOUNT_CTR_SQL = f"""WITH e AS ({WEEK_ENRICHED}),
+o AS (SELECT DISTINCT item_id, source_id FROM item_features),
+q AS (SELECT source_id, avg(quality_score) AS mean_quality FROM item_features
+  WHERE day BETWEEN 20240311 AND 20240317 GROUP BY source_id),
+c AS (SELECT o.source_id, CAST(count(DISTINCT e.item_id) AS BIGINT) AS items,
+  CAST(count(*) FILTER (WHERE action = '0X8A02') AS BIGINT) AS clicks,
+  CAST(count(*) FILTER (WHERE action = '0X8A01') AS BIGINT) AS exposures
+  FROM e JOIN o ON e.item_id = o.item_id GROUP BY o.source_id)
+SELECT c.source_id, items, clicks, exposures, clicks / exposures AS rate, q.mean_quality
+FROM c LEFT JOIN q ON c.source_id = q.source_id WHERE clicks > 0 AND exposures > 0"""
