@@ -159,3 +159,31 @@ def source_account_ctr(spark: SparkSession, root: str, first_day: int = 20240311
     return counts.join(quality, "source_id", "left").select(
         "source_id", "items", "clicks", "exposures", (F.col("clicks") / F.col("exposures")).alias("rate"),
         "mean_quality")
+
+
+def channel_rate_anomalies(spark: SparkSession, root: str, first_day: int = 20240311, last_day: int = 20240317,
+                           threshold: float = 3.0) -> DataFrame:
+    """Hours whose channel click rate departs from the channel's weekly mean by more than ``threshold``
+    sample standard deviations, for monitoring the feed.
+
+    Hourly cells need clicks and exposures; the mean and deviation are over
+    a channel's cells of the week (one channel's cells are at most 24 per
+    day, so the per-channel window is bounded).
+    """
+    e = daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"),
+                          _week(first_day, last_day), (codes.CLICK, codes.RATE_EXPOSURE), actions.ENRICHED_COLUMNS)
+    tags = (tables.load(spark, root, "item_tags").where(F.col("tag_level") == codes.TAG_LEVEL_CHANNEL)
+            .groupBy(F.trim("item_id").try_cast("long").alias("item_id"), F.col("tag_id").alias("channel_id"))
+            .agg(F.min("day").alias("first_day")))
+    cells = (e.join(tags, "item_id", "inner").where(F.col("first_day") <= F.col("day"))
+             .groupBy("channel_id", "hour_key")
+             .agg(F.count_if(F.col("action") == codes.CLICK).alias("clicks"),
+                  F.count_if(F.col("action") == codes.RATE_EXPOSURE).alias("exposures"))
+             .where((F.col("clicks") > 0) & (F.col("exposures") > 0))
+             .withColumn("rate", F.col("clicks") / F.col("exposures")))
+    per_channel = Window.partitionBy("channel_id")
+    scored = (cells.withColumn("mean_rate", F.avg("rate").over(per_channel))
+              .withColumn("sd_rate", F.stddev_samp("rate").over(per_channel))
+              .withColumn("z", F.try_divide(F.col("rate") - F.col("mean_rate"), F.col("sd_rate"))))
+    return scored.where(F.abs("z") > threshold).select(
+        "channel_id", "hour_key", "clicks", "exposures", "rate", "mean_rate", "sd_rate", "z")

@@ -559,3 +559,15 @@ c AS (SELECT o.source_id, CAST(count(DISTINCT e.item_id) AS BIGINT) AS items,
   FROM e JOIN o ON e.item_id = o.item_id GROUP BY o.source_id)
 SELECT c.source_id, items, clicks, exposures, clicks / exposures AS rate, q.mean_quality
 FROM c LEFT JOIN q ON c.source_id = q.source_id WHERE clicks > 0 AND exposures > 0"""
+
+CHANNEL_RATE_ANOMALIES_SQL = f"""WITH e AS ({WEEK_ENRICHED}),
+t AS (SELECT TRY_CAST(trim(item_id) AS BIGINT) AS item_id, tag_id AS channel_id, min(day) AS first_day
+  FROM item_tags WHERE tag_level = 16 GROUP BY ALL),
+c AS (SELECT t.channel_id, e.hour_key, CAST(count(*) FILTER (WHERE action = '0X8A02') AS BIGINT) AS clicks,
+  CAST(count(*) FILTER (WHERE action = '0X8A01') AS BIGINT) AS exposures
+  FROM e JOIN t ON e.item_id = t.item_id AND t.first_day <= e.day GROUP BY ALL),
+r AS (SELECT *, clicks / exposures AS rate FROM c WHERE clicks > 0 AND exposures > 0),
+s AS (SELECT *, avg(rate) OVER (PARTITION BY channel_id) AS mean_rate,
+  stddev_samp(rate) OVER (PARTITION BY channel_id) AS sd_rate FROM r)
+SELECT channel_id, hour_key, clicks, exposures, rate, mean_rate, sd_rate,
+  (rate - mean_rate) / sd_rate AS z FROM s WHERE sd_rate > 0 AND abs((rate - mean_rate) / sd_rate) > 3.0"""
