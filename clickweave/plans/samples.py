@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave import codes
 from clickweave.functions.columns import hour_of_key, is_weekend
-from clickweave.operators import joins, metrics, rates, reports, samples, sampling
+from clickweave.operators import filters, joins, metrics, rates, reports, samples, sampling
 from clickweave.plans.ingest import enriched
 from clickweave.session import materialize, run_dir
 from clickweave.sources import storage, tables
@@ -174,16 +174,17 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
     """The 41-column labelled sample table of one day, as a lazy plan.
 
     Item-keyed lookups (snapshot, channel, completion) are combined into one
-    item dimension first, so the sample side is shuffled by item once.
-    Demographic, rate and algorithm tables are bounded by their cells and
-    broadcast after a size check.
+    item dimension first, so the sample side is shuffled by item once.  The
+    rate and algorithm tables hold one row per cell and adaptive execution
+    broadcasts them from their measured size; cities are broadcast after a
+    row-count check.  Missing account and ranker scores become 0.0, and a
+    row with any negative or missing numeric column is dropped.
     """
     e = materialize(enriched(spark, root, day))
     base = samples.label_samples(e)
     ctx = base.select("user_id", "item_id", "hour_key", "label", "gender", "age", "age_band", "city_id",
-                      F.col("hour_key").alias("hk"),
-                      rates.algorithm_id("ext_info").alias("algorithm_id"))
-    ctx = ctx.withColumn("hour", hour_of_key("hk")).withColumn("is_weekend", is_weekend(int(day))).drop("hk")
+                      rates.algorithm_id("ext_info").alias("algorithm_id"), hour_of_key("hour_key").alias("hour"),
+                      is_weekend(int(day)).alias("is_weekend"))
 
     algo = rates.click_rate_by_algorithm(e).select("gender", "age_band", "algorithm_id",
                                                    F.col("rate").alias("algorithm_rate"))
@@ -214,9 +215,7 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
               .join(wide, keys, "inner")
               .join(act, "user_id", "inner")
               .join(scores, ["user_id", "content_id"], "inner"))
-    filled = joined
-    for c in ("account_score", *joins.SCORE_COLUMNS):
-        filled = filled.withColumn(c, F.coalesce(c, F.lit(0.0)))
+    filled = filters.fill_defaults(joined, {c: 0.0 for c in ("account_score", *joins.SCORE_COLUMNS)})
     out = filled.select(
         F.lit(int(day)).alias("day"), "hour", "gender", "age", "city_level",
         F.lit(0.0).alias("login_freq"), "active_level", F.lit(0.0).alias("click_prefer"),
@@ -228,12 +227,7 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
         "is_weekend", "title_ellipsis", *joins.SCORE_COLUMNS[:4], "network", "hq_tag_score",
         *tables.ACCOUNT_SCORES)
     out = out.select(*SAMPLE_COLUMNS)
-    numeric = [c for c in SAMPLE_COLUMNS if c not in ("network",)]
-    cond = None
-    for c in numeric:
-        p = F.col(c) >= 0
-        cond = p if cond is None else cond & p
-    return out.where(cond)
+    return filters.require_non_negative(out, [c for c in SAMPLE_COLUMNS if c != "network"])
 
 
 def build_samples(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
