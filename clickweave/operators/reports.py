@@ -125,6 +125,7 @@ def audience_breakdown(df: DataFrame, distinct_users: bool) -> DataFrame:
     """Users (distinct) or rows per breakdown value; ``df`` has gender, age_band, city_level, user_id."""
     spark = df.sparkSession
     grid = breakdown_grid(spark)
+    # The grid is the fixed list of fifteen breakdown values.
     vals = _breakdown_values(df).select("dimension", "value", "user_id").join(
         F.broadcast(grid), ["dimension", "value"], "left_semi")
     if distinct_users:
