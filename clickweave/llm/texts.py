@@ -8,6 +8,7 @@ longest single text), not the batch.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -68,21 +69,42 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_hashes(column: pa.Array, separators: bytes = SPACES) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every text: 64-bit values in text order, and where each text's words begin.
+@dataclass(frozen=True)
+class Words:
+    """The words of several texts: 64-bit hashes in text order, and where each lies.
 
-    Words are runs of bytes outside ``separators`` after lower-casing A-Z; as
-    separators are ASCII, bytes and characters split alike.  Text ``i`` owns
-    ``hashes[first[i]:first[i + 1]]``.
+    Text ``i`` owns the words ``first[i]`` to ``first[i + 1]``; ``start`` and
+    ``stop`` are byte positions in ``data``, in which text ``i`` begins at
+    ``begin[i]``.
     """
-    texts = [(x or "").encode() for x in column.to_pylist()]
-    sizes = np.array([len(x) + 1 for x in texts], dtype=np.int64)
-    ends = np.cumsum(sizes)
+
+    hashes: np.ndarray
+    first: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    data: np.ndarray
+    begin: np.ndarray
+
+
+def hash_words(texts: list[str], separators: bytes = SPACES) -> Words:
+    """Hash every word of every text after lower-casing A-Z.
+
+    Words are runs of bytes outside ``separators``; as separators are ASCII,
+    bytes and characters split alike.
+    """
+    encoded = [x.encode() for x in texts]
+    ends = np.cumsum([len(x) + 1 for x in encoded], dtype=np.int64)
     lower, word = _byte_classes(separators)
-    data = np.frombuffer(b"\n" + b"\n".join(texts) + b"\n", dtype=np.uint8)
+    data = np.frombuffer(b"\n" + b"\n".join(encoded) + b"\n", dtype=np.uint8)
     edges = np.diff(word[data].astype(np.int8))
     start, stop = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    up, down = _powers_to(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((lower[data[1:]].astype(np.uint64) + np.uint64(1)) * up[:len(data) - 1])])
-    hashes = mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
-    return hashes, np.concatenate([[0], np.searchsorted(start, ends)]).astype(np.int64)
+    hashes = run_hashes(lower[data[1:]].astype(np.uint64) + np.uint64(1), start, stop)
+    first = np.concatenate([[0], np.searchsorted(start, ends)]).astype(np.int64)
+    return Words(hashes, first, start, stop, data[1:], np.concatenate([[0], ends]))
+
+
+def run_hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Hash the runs ``values[start:stop]``: equal runs get equal 64-bit values wherever they lie."""
+    up, down = _powers_to(len(values) + 1)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:len(values)])])
+    return mix((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
