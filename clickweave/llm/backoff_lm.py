@@ -37,6 +37,7 @@ from clickweave.llm.texts import hash_words, mix, pieces, strings
 
 BLOCK_TOKENS = 4_000_000
 RELIABLE = 5  # counts above this are discounted by half a count only
+COUNT_UNIT, CHANCE_UNIT = 2.0 ** 20, 2.0 ** 50  # sums are kept as whole numbers: compact, and equal in any order
 START, END = np.uint64(2), np.uint64(4)
 
 
@@ -74,7 +75,7 @@ class Block:
         """How often the training texts of this block hold each key."""
         learnt = np.repeat(self.train, np.diff(self.first))
         return np.concatenate([np.bincount(self.tokens[learnt], minlength=len(self.words)),
-                               np.bincount(self.pair_of_token[learnt], minlength=len(self.pairs))]).astype(float)
+                               np.bincount(self.pair_of_token[learnt], minlength=len(self.pairs))])
 
 
 def _blocks(docs: DataFrame) -> DataFrame:
@@ -139,6 +140,7 @@ def _answers(keys: np.ndarray, parts: int, packed: dict[int, bytes], kind: type)
     return out
 
 
+MASSES = np.dtype([("seen", "i8"), ("lower", "i8")])
 _ASKED = "part int, block long, keys binary, amounts binary"
 _ANSWERED = "part int, block long, answers binary, stats array<double>"
 
@@ -146,9 +148,9 @@ _ANSWERED = "part int, block long, answers binary, stats array<double>"
 def _merge(table: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[int]]:
     """All questions of a part: distinct keys, their totals, each question's key, which question came first, and sizes."""
     keys = [_unpack(x, np.uint64) for x in table.column("keys").to_pylist()]
-    amounts = np.concatenate([_unpack(x, np.float64).reshape(columns, -1) for x in table.column("amounts").to_pylist()], axis=1)
+    amounts = np.concatenate([_unpack(x, np.int64).reshape(columns, -1) for x in table.column("amounts").to_pylist()], axis=1)
     known, where = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.stack([np.bincount(where, weights=x, minlength=len(known)) for x in amounts])
+    totals = np.stack([np.rint(np.bincount(where, weights=x, minlength=len(known))).astype(np.int64) for x in amounts])
     return known, totals, where, amounts, [len(x) for x in keys]
 
 
@@ -167,9 +169,9 @@ def _count(table: pa.Table) -> pa.Table:
     owner[asked[np.unique(where[asked], return_index=True)[1]]] = 1
     stats = []
     for order in (0, 1):
-        own = totals[0][(known & np.uint64(1)) == order].astype(np.int64)
+        own = totals[0][(known & np.uint64(1)) == order]
         stats += [*np.bincount(own[own <= RELIABLE + 1], minlength=RELIABLE + 2)[1:], own.sum(), np.count_nonzero(own)]
-    return _reply(table, totals[0].astype(np.int64)[where] * 2 + owner, sizes, [float(x) for x in stats])
+    return _reply(table, totals[0][where] * 2 + owner, sizes, [float(x) for x in stats])
 
 
 def discounts(counts_of_counts: list[float]) -> np.ndarray:
@@ -258,12 +260,13 @@ def log_probabilities(docs: DataFrame) -> DataFrame:
         seen = np.bincount(block.history[own], weights=model.discounted(pairs[own], model.pairs), minlength=len(block.histories))
         lower = np.bincount(block.history[own], weights=model.unigram(words[block.word[own]]), minlength=len(block.histories))
         used = np.unique(block.history)
-        return pa.Table.from_batches([_questions(row["block"], block.histories[used], [seen[used], lower[used]], parts)])
+        return pa.Table.from_batches([_questions(row["block"], block.histories[used], [
+            np.rint(seen[used] * COUNT_UNIT).astype(np.int64), np.rint(lower[used] * CHANCE_UNIT).astype(np.int64)], parts)])
 
     def weigh(table: pa.Table) -> pa.Table:
         """Answer with the discounted counts and lower-order mass of each history's continuations."""
         _, totals, where, _, sizes = _merge(table, 2)
-        pair = np.empty(len(where), dtype=[("seen", "f8"), ("lower", "f8")])
+        pair = np.empty(len(where), MASSES)
         pair["seen"], pair["lower"] = totals[0][where], totals[1][where]
         return _reply(table, pair, sizes, [])
 
@@ -278,11 +281,11 @@ def log_probabilities(docs: DataFrame) -> DataFrame:
         total = _answers(block.keys, parts, grouped(right.filter(pa.array(first))), np.int64) >> 1
         words, pairs = total[:len(block.words)], total[len(block.words):]
         used = np.unique(block.history)
-        mass = _answers(block.histories[used], parts, grouped(right.filter(pa.array(~first))), np.dtype([("seen", "f8"), ("lower", "f8")]))
+        mass = _answers(block.histories[used], parts, grouped(right.filter(pa.array(~first))), MASSES)
         ends = words[np.searchsorted(block.words, END)]  # as many texts begin as end
         uses = np.concatenate([words, [ends]])
         backoff = np.ones(len(block.histories))
-        backoff[used] = np.where(uses[used] > 0, (1 - mass["seen"] / np.maximum(uses[used], 1)) / np.maximum(1 - mass["lower"], 1e-12), 1)
+        backoff[used] = np.where(uses[used] > 0, (1 - mass["seen"] / COUNT_UNIT / np.maximum(uses[used], 1)) / np.maximum(1 - mass["lower"] / CHANCE_UNIT, 1e-12), 1)
         lower = model.unigram(words[block.word])
         chance = np.where(pairs > 0, model.discounted(pairs, model.pairs) / np.maximum(uses[block.history], 1), backoff[block.history] * lower)
         base = np.log10((words + 1) / (model.tokens + model.vocabulary + 1))
