@@ -9,8 +9,8 @@ two documents share a table with a probability of 0.999.
 Documents with equal sets are one class from the start.  Tables only propose
 candidates; links are confirmed on the full sets.  Inside a table, members are
 compared with its smallest one, never all with all.  Where this leaves members
-of a table in different components, those outside the table's largest component
-are compared with the others there, so that no proposed link is lost.
+of a table in different components, a second step finds the links that remain
+between them (see ``_links_between_components``).
 
 Texts without words are linked with nothing.  Rows without a ``doc_id`` stay
 outside the comparison and are kept.  Rows that repeat a ``doc_id`` are one
@@ -24,7 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.llm.components import components
@@ -124,6 +124,68 @@ def _similar_size(n: Column, m: Column) -> Column:
     return 100 * F.least(n, m) >= SIMILARITY * F.greatest(n, m)
 
 
+def _differences(spokes: DataFrame, sets: DataFrame) -> DataFrame:
+    """For pairs of a reference and a document, the shingles that only one of them has."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)]))
+                alone = np.concatenate([[True], both[1:] != both[:-1], [True]])
+                found.append(both[alone[1:] & alone[:-1]].astype(np.int64))
+            yield pa.record_batch([batch.column("reference"), batch.column("id"), pa.array(found, pa.list_(pa.int64()))], ["reference", "id", "difference"])
+
+    kind = spokes.schema["id"].dataType.simpleString()
+    joined = (spokes.join(sets.select(F.col("doc_id").alias("reference"), F.col("shingles").alias("set_a")), "reference")
+              .join(sets.select(F.col("doc_id").alias("id"), F.col("shingles").alias("set_b")), "id"))
+    return joined.select("reference", "id", "set_a", "set_b").mapInArrow(run, f"reference {kind}, id {kind}, difference array<long>")
+
+
+def _links_between_components(members: DataFrame, links: DataFrame, reached: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between documents that share a table but lie in different components so far.
+
+    Such tables mostly hold many edited copies of one text.  Comparing each with
+    all others would grow with the square of their number, so every document is
+    described by its difference from the best-linked document of the table's
+    largest component.  Two similar documents that are not both linked to that
+    reference must share part of their differences; they are found by joining
+    on the rarest shingles there, as many as a similar pair cannot avoid.
+    """
+    ends = links.select(F.col("a").alias("id")).union(links.select("b")).groupBy("id").agg(F.count("*").alias("links"))
+    heads = (reached.join(ends, reached["node"] == ends["id"]).groupBy("component")
+             .agg(F.max_by("node", F.struct("links", "node")).alias("head")))
+    placed = members.join(reached, members["id"] == reached["node"], "left").select(
+        "key", "id", "n", F.coalesce("component", "id").alias("component"))
+    tables = (placed.groupBy("key", "component").agg(F.count("*").alias("size"), F.min("id").alias("one")).groupBy("key")
+              .agg(F.max_by(F.struct("component", "one"), F.struct("size", "component")).alias("main"),
+                   F.count("*").alias("parts"), F.sum("size").alias("size"))
+              .where("parts > 1 and size > 2")  # of two members, both were compared
+              .select("key", F.col("main.component").alias("main"), F.col("main.one").alias("one")))
+    tables = tables.join(heads, tables["main"] == heads["component"], "left").select("key", "main", F.coalesce("head", "one").alias("reference"))
+    spokes = stored(placed.join(tables, "key").groupBy("reference", "id").agg(
+        F.any_value("n").alias("n"), F.any_value("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside")), "spokes")
+
+    apart = stored(_differences(spokes.select("reference", "id"), sets), "differences")
+    cells = apart.select("reference", "id", F.explode("difference").alias("shingle"))
+    uses = cells.groupBy("reference", "shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    shared = stored(cells.join(uses, ["reference", "shingle"]), "shared-differences")
+    most = (100 - SIMILARITY) / (100 + SIMILARITY) * (1 + 100 / SIMILARITY)  # how far two similar sets differ, against the size of one
+    rarest_first = Window.partitionBy("reference", "id").orderBy(F.col("uses").desc(), "shingle")
+    sizes = apart.select("reference", "id", F.size("difference").alias("d"))
+    prefix = (shared.withColumn("after", F.row_number().over(rarest_first)).join(sizes, ["reference", "id"]).join(spokes, ["reference", "id"])
+              .where(F.col("after") >= F.col("d") - F.floor(F.col("n") * most)).select("reference", "shingle", "id", "n", "d", "after", "component", "outside"))
+    prefix = stored(prefix, "difference-prefixes")
+    other = prefix.select("reference", "shingle", F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("d").alias("d_b"), F.col("after").alias("after_b"), F.col("component").alias("component_b"))
+    reach = (F.col("n") + F.col("n_b")) * (100 - SIMILARITY) / (100 + SIMILARITY)
+    # two differences can only share what comes after their first common shingle
+    enough = 2 * F.least("after", "after_b") >= F.col("d") + F.col("d_b") - reach
+    near = prefix.where("outside").join(other, ["reference", "shingle"]).where(
+        (F.col("component") != F.col("component_b")) & _similar_size(F.col("n"), F.col("n_b")) & enough)
+    direct = spokes.where("outside and id <> reference").select("id", F.col("reference").alias("id_b"))
+    pairs = near.select("id", "id_b").union(direct).select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
+    return stored(_confirmed(pairs, sets), "links")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Every document with its component: ``doc_id, n_shingles, component_id, kept``.
 
@@ -141,15 +203,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = stored(_confirmed(first.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), sets), "links")
     reached = components(links)
 
-    placed = members.join(reached, members["id"] == reached["node"], "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("component"))
-    largest = (placed.groupBy("key", "component").count().groupBy("key")
-               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1"))
-    split = stored(placed.join(largest, "key").select("key", "id", "n", "component", "largest"), "split-tables")
-    others = split.select("key", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
-    outside = split.where("component <> largest").join(others, "key").where(
-        (F.col("component") != F.col("component_a")) & _similar_size(F.col("n"), F.col("n_a")))
-    late = stored(_confirmed(outside.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct(), sets), "links")
+    late = _links_between_components(members, links, reached, sets)
     reached = components(links.union(late))
 
     named = classes.join(reached, classes["id"] == reached["node"], "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
