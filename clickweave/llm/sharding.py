@@ -32,7 +32,7 @@ def _rank(rows: DataFrame, groups: list[str], part: Column, order: list[Column],
             .withColumn(name, F.col("_start") + F.col("_place")).drop("_part", "_start", "_place"))
 
 
-def interleave(docs: DataFrame, shards: int, seed: int = 0, range_rows: int = 50_000) -> DataFrame:
+def interleave(docs: DataFrame, shards: int, seed: int = 0, range_rows: int = 10_000) -> DataFrame:
     """Give every document a ``shard`` (0 to shards - 1) and a gapless ``slot`` inside it.
 
     Returns ``doc_id, size, text_crc32, shard, slot``.  A null source is a
