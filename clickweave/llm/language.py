@@ -9,7 +9,8 @@ at that language's filter load, and the highest corrected share decides.
 An n-gram enters a language's filter if it makes up at least ``min_share`` of
 that language's n-grams.  The filter therefore holds at most 1 / min_share
 entries per language, whatever the size of the corpus, and rare noise stays
-out.  N-gram counts are summed inside each task before they are shuffled.
+out.  So does an n-gram that some other language uses ten times as often, as
+most of those come from quotations and wrong labels.  N-gram counts are summed inside each task before they are shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.llm.quality import in_fold
@@ -123,12 +124,14 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def fit(docs: DataFrame, min_share: float = 1e-4) -> LanguageFilter:
+def fit(docs: DataFrame, min_share: float = 1e-4, min_ratio: float = 0.1) -> LanguageFilter:
     """Learn the filter from documents with ``text`` and ``lang``; rows without a language teach nothing."""
     parts = docs.where("lang is not null").select("text", "lang").mapInArrow(_count, "lang string, ngram long, n long")
     counts = stored(parts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")), "language-counts")
     total = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    kept = counts.join(total, "lang").where(F.col("n") >= min_share * F.col("total")).select("lang", "ngram").collect()
+    shares = counts.join(total, "lang").select("lang", "ngram", (F.col("n") / F.col("total")).alias("share")).where(F.col("share") >= min_share)
+    most = F.max("share").over(Window.partitionBy("ngram"))  # one row per language
+    kept = shares.withColumn("most", most).where(F.col("share") >= min_ratio * F.col("most")).select("lang", "ngram").collect()
     languages = tuple(sorted({row.lang for row in kept}))
     masks = np.zeros((max(1, -(-len(languages) // 64)), POSITIONS), dtype=np.uint64)
     for i, lang in enumerate(languages):
