@@ -26,15 +26,12 @@ def enrich_actions(raw: DataFrame, users: DataFrame, day: int,
                    action_codes: Iterable[str] = codes.INGEST_CODES) -> DataFrame:
     """One day's actions with the kept codes, joined to valid users, plus an age band.
 
-    The join is keyed by user.  The snapshot side holds at most a few rows per
-    user, so a hot user on the action side is split by adaptive skew-join
-    handling rather than landing in one task.
+    The join is keyed by user.  Both sides are shuffled by the join itself, so
+    that adaptive execution may split the partition of a very active user.
     """
     actions = tables.actions_of_day(raw, day, action_codes).select(
         "hour_key", "user_id", "action", "item_id", "strategy_id", "ext_info", "platform")
-    # Hash-partitioning the snapshot by user first lets its de-duplication and
-    # the join share one shuffle.
-    snapshot = valid_users(tables.scan_month_snapshot(users, day).repartition("user_id")).select(
+    snapshot = valid_users(tables.scan_month_snapshot(users, day)).select(
         "user_id", "gender", "age", "city_id")
     joined = actions.join(snapshot, "user_id", "inner")
     return joined.select(*[c for c in ENRICHED_COLUMNS if c != "age_band"],

@@ -1,10 +1,7 @@
 """Joins of labelled samples to dimension and fact tables.
 
-Joins are equi-joins.  Stored dimensions are broadcast only after a
-row-count check (``bounded``); derived lookups and anything larger go through
-a shuffle join, which adaptive execution turns into a broadcast when the
-measured size of the shuffled side is small, and whose skewed partitions (a
-hot user or article) it splits.
+Joins are equi-joins without hints: Spark broadcasts a side whose size is small
+enough, and splits the partitions of a hot user or article otherwise.
 """
 
 from __future__ import annotations
@@ -15,23 +12,9 @@ from pyspark.sql import functions as F
 from clickweave import days
 from clickweave.operators.rates import item_channels
 
-# Largest dimension, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
-
 SCORE_COLUMNS = ("doc_score", "user_model_score", "hot_score", "tag_score", "hq_tag_score")
 
 
-def bounded(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast when it has at most ``max_rows`` rows.
-
-    The check runs one bounded count (it stops scanning past the limit); a
-    larger side is returned as is and joined by shuffle.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
 def join_dimensions(samples: DataFrame, activity: DataFrame, item_tags: DataFrame,
                     cities: DataFrame, day: int) -> DataFrame:
     """Inner lookups of activity level (day D), item channel (tags up to D) and city level.
@@ -40,7 +23,7 @@ def join_dimensions(samples: DataFrame, activity: DataFrame, item_tags: DataFram
     """
     act = activity.where(F.col("day") == int(day)).distinct().select("user_id", "active_level")
     chans = item_channels(item_tags, day).select("item_id", "channel_id").distinct()
-    levels = bounded(cities.select("city_id", "city_level").distinct())
+    levels = cities.select("city_id", "city_level").distinct()
     return (samples.join(act, "user_id", "inner")
             .join(chans, "item_id", "inner")
             .join(levels, "city_id", "inner")

@@ -46,14 +46,14 @@ def ranked_pairs(df: DataFrame, by: list[str], score: str = "score", label: str
     inner = Window.partitionBy(*by, "rng").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     cells = cells.withColumn("below", F.coalesce(F.sum("n").over(inner), F.lit(0)))
     per_range = (cells.groupBy(*by, "rng")
-                 .agg(F.sum(F.col("p") * F.col("below")).alias("wins_in"),
-                      F.sum(F.col("p") * F.col("n")).alias("ties"),
+                 .agg(F.sum(F.col("p").cast("double") * F.col("below")).alias("wins_in"),
+                      F.sum(F.col("p").cast("double") * F.col("n")).alias("ties"),
                       F.sum("p").alias("p"), F.sum("n").alias("n")))
     outer = Window.partitionBy(*by).orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     per_range = per_range.withColumn("n_below", F.coalesce(F.sum("n").over(outer), F.lit(0)))
     return (per_range.groupBy(*by)
             .agg(F.sum("p").alias("positives"), F.sum("n").alias("negatives"),
-                 F.sum(F.col("wins_in") + F.col("p") * F.col("n_below")).alias("wins"),
+                 F.sum(F.col("wins_in") + F.col("p").cast("double") * F.col("n_below")).alias("wins"),
                  F.sum("ties").alias("ties")))
 
 
@@ -67,7 +67,7 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label",
     return r.select(F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
                       F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),
                       F.try_divide((F.col("wins") + F.col("ties") / 2.0).cast("double"),
-                                   (F.col("positives") * F.col("negatives")).cast("double")).alias("auc"))
+                                   F.col("positives").cast("double") * F.col("negatives")).alias("auc"))
 
 
 def within_user_auc(df: DataFrame, user: str = "user_id", score: str = "score", label: str = "label",
@@ -77,7 +77,7 @@ def within_user_auc(df: DataFrame, user: str = "user_id", score: str = "score",
     Pairs are pooled over users.  One row: pairs, auc (null with no pairs).
     """
     r = ranked_pairs(df, [user], score, label, ranges)
-    total = r.agg(F.sum(F.col("positives") * F.col("negatives")).alias("pairs"),
+    total = r.agg(F.sum(F.col("positives").cast("double") * F.col("negatives")).alias("pairs"),
                   F.sum("wins").alias("wins"))
     return total.select(F.coalesce("pairs", F.lit(0)).cast("long").alias("pairs"),
                         F.try_divide(F.col("wins").cast("double"), F.col("pairs").cast("double")).alias("auc"))

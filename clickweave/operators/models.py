@@ -73,7 +73,8 @@ def score(model: PipelineModel, df: DataFrame, kind: str,
     """Batch prediction: click probability for logistic models, the raw prediction otherwise."""
     out = model.transform(df)
     s = vector_to_array("probability")[1] if kind == "logistic" else F.col("prediction")
-    return out.select(*keep, s.cast("double").alias("score"))
+    kept = [F.col(c).cast("int").alias(c) if c == "label" else F.col(c) for c in keep]
+    return out.select(*kept, s.cast("double").alias("score"))
 
 
 def model_name(kind: str, when: _dt.datetime | None = None) -> str:
@@ -98,24 +99,20 @@ def split_gain_shares(model: PipelineModel, features: Sequence[str] = MODEL_FEAT
     """Each feature's share of a tree ensemble's total split gain.
 
     A split's gain is its impurity decrease times the training rows reaching
-    the node, scaled by its tree's weight in the ensemble: a boosted model
-    adds later trees with the step size, so their splits move predictions
-    by that much.  (Spark's ``featureImportances`` sums trees without their
-    weights.)  The model is small, so its nodes are walked on the driver.
+    the node.  The model is small, so its nodes are walked on the driver.
     """
     last = model.stages[-1]
     trees = list(last._java_obj.trees())
-    weights = list(last.treeWeights) if hasattr(last, "treeWeights") else [1.0] * len(trees)
     acc = [0.0] * len(features)
 
-    def walk(node, w: float) -> None:
+    def walk(node) -> None:
         if node.getClass().getSimpleName() == "InternalNode":
-            acc[node.split().featureIndex()] += w * node.gain() * node.impurityStats().count()
-            walk(node.leftChild(), w)
-            walk(node.rightChild(), w)
+            acc[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
+            walk(node.leftChild())
+            walk(node.rightChild())
 
-    for tree, w in zip(trees, weights):
-        walk(tree.rootNode(), float(w))
+    for tree in trees:
+        walk(tree.rootNode())
     total = sum(acc)
     return [(f, (v / total) if total else 0.0) for f, v in zip(features, acc)]
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clickweave import codes
 from clickweave.functions.columns import hour_of_key, is_weekend, json_field, valid_exposure, weekday
-from clickweave.operators.joins import bounded
 
 
 def with_valid_exposure(df: DataFrame) -> DataFrame:
@@ -64,7 +63,7 @@ def one_hot_slots(samples: DataFrame, cities: DataFrame, day: int) -> DataFrame:
 
     levels = cities.select("city_id", "city_level").distinct()
     hour = hour_of_key("hour_key")
-    return (samples.join(bounded(levels), "city_id", "left")
+    return (samples.join(levels, "city_id", "left")
             .select("user_id", "item_id", "hour_key", "label",
                     slot(hour, 24).alias("hour_slot"),
                     slot(F.col("age"), 60).alias("age_slot"),

@@ -273,7 +273,7 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
     prof = pf.with_entries(latest, {"ce": "channel_model", "se": "channel_model_beta"})
     prof = prof.select(*uk, profiles.multi_hot(F.col("ce"), chan).alias("user_channels"),
                        profiles.multi_hot(F.col("se"), sub).alias("user_subchannels"))
-    levels = joins.bounded(tables.load(spark, root, "cities").select("city_id", "city_level").dropDuplicates(["city_id"]))
+    levels = tables.load(spark, root, "cities").select("city_id", "city_level").dropDuplicates(["city_id"])
     rows = (rows.join(act, uk, "left").join(habits, uk, "left").join(prof, uk, "left")
             .join(levels, "city_id", "left"))
     return rows.select(

@@ -172,7 +172,7 @@ def audience_demographics(spark: SparkSession, root: str, day: int = codes.DEFAU
                           channel: int | None = None) -> DataFrame:
     """Distinct audience users who acted that day, in total and by gender, age band and city level."""
     acts = audience_actions(spark, root, day, channel)
-    levels = joins.bounded(tables.load(spark, root, "cities").select("city_id", "city_level").distinct())
+    levels = tables.load(spark, root, "cities").select("city_id", "city_level").distinct()
     rows = acts.join(levels, "city_id", "left").select("user_id", "gender", "age_band", "city_level")
     return reports.audience_breakdown(rows, distinct_users=True).withColumnRenamed("n", "users")
 
@@ -183,7 +183,7 @@ def audience_activity(spark: SparkSession, root: str, day: int = codes.DEFAULT_D
     channel = channel if channel is not None else default_channel(spark, root)
     s = labelled(spark, root, day).where(F.col("label") == label)
     s = joins.restrict_to_audience(s, audience(spark, root, day, [channel]))
-    levels = joins.bounded(tables.load(spark, root, "cities").select("city_id", "city_level").distinct())
+    levels = tables.load(spark, root, "cities").select("city_id", "city_level").distinct()
     rows = s.join(levels, "city_id", "left").select("user_id", "gender", "age_band", "city_level")
     return reports.audience_breakdown(rows, distinct_users=False).withColumnRenamed("n", "rows")
 

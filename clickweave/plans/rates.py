@@ -41,7 +41,7 @@ def publish_segment_rates(spark: SparkSession, root: str, day: int = codes.DEFAU
         storage.replace_partition(stage.where(F.col("kind") == kind).drop("day"), table, {"day": day})
         part = storage.read_table(spark, table).where(F.col("day") == int(day))
         out = part if out is None else out.unionByName(part)
-    return out.select(*rates.RATE_COLUMNS)
+    return out.withColumn("day", F.col("day").cast("long")).select(*rates.RATE_COLUMNS)
 
 
 def click_rate_by_algorithm(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:

@@ -199,7 +199,7 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
                         F.coalesce("read_time", F.lit(0.0)).alias("read_time")))
     act = (tables.load(spark, root, "user_activity").where(F.col("day") == int(day))
            .select("user_id", "active_level").distinct())
-    levels = joins.bounded(tables.load(spark, root, "cities").select("city_id", "city_level").distinct())
+    levels = tables.load(spark, root, "cities").select("city_id", "city_level").distinct()
     rate_rows = rates.segment_rates(e, tables.scan_day_hours(tables.load(spark, root, "interactions"), day),
                                     tables.scan_month_snapshot(tables.load(spark, root, "users"), day),
                                     rates.item_channels(tables.load(spark, root, "item_tags"), day), day)

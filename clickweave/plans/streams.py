@@ -11,5 +11,6 @@ from clickweave.streaming import action_counts
 def stream_action_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """30-second message counts of the listed sub-streams, the action log read as a file stream."""
     folder = folder or run_dir(spark, "stream_counts")
-    action_counts.run_to_end(spark, root, f"{folder}/counts", f"{folder}/checkpoint", glob="raw_actions.parquet")
+    # written as a pattern, the path may name a single file as well as a folder of part files
+    action_counts.run_to_end(spark, f"{root}/raw_actions.{{parquet}}", f"{folder}/counts", f"{folder}/checkpoint")
     return action_counts.read_counts(spark, f"{folder}/counts")

@@ -62,7 +62,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor shares")
     found = tempfile.mkdtemp(prefix="clickweave-")
     sc.setCheckpointDir(found)
-    spark.conf.set("spark.checkpoint.dir", found)
     return found
 
 
