@@ -151,7 +151,8 @@ def follow_edits(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch(digested(_compare(row.column("doc_id"), strings(row.column("text")), strings(row.column("following")))), names)
 
     order = [F.col("doc_id").desc_nulls_last(), F.col("text").desc_nulls_last()]
-    rows = stored(docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    # ranges are cut by id alone: Spark samples the sort keys on the driver, which texts would fill
+    rows = stored(docs.select("doc_id", "text").repartitionByRange(order[0]).sortWithinPartitions(*order)
                   .mapInArrow(run, f"{result}, part int, edge string, text string"), "fingerprints")
     firsts = rows.where("edge = 'first'").select("part", F.col("text").alias("following"))
     turn = Window.orderBy("part")  # one row per range
