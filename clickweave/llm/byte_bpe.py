@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from clickweave.llm.storage import stored
 from clickweave.llm.texts import pieces, strings
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000
+REMEMBERED = 50_000
 
 
 def byte_characters() -> list[str]:
@@ -44,8 +45,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class Codec:
-    """Encoder and decoder of one vocabulary, with a bounded memory of encoded pieces."""
+class Encoder:
+    """Encoder of one vocabulary, with a bounded memory of encoded pieces."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         character = byte_characters()
@@ -56,41 +57,47 @@ class Codec:
             merges += [(spell[a], spell[b]) for a, b in sorted(cuts, key=lambda cut: (ranks[cut[0]], ranks[cut[1]]))]
         self.model = Tokenizer(models.BPE(vocab={spell[t]: r for t, r in ranks.items()}, merges=merges, ignore_merges=True))
         self.model.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        values = {c: b for b, c in enumerate(character)}
-        self.tokens = {r: bytes(values[c] for c in spell[t]) for t, r in ranks.items()}
         self.split = regex.compile(SPLIT)
         self.ids: dict[str, bytes] = {}
-        self.starts: dict[str, np.ndarray] = {}
-
-    def _learn(self, texts: list[list[str]]) -> None:
-        """Encode the pieces not seen before."""
-        if len(self.ids) > REMEMBERED:
-            self.ids, self.starts = {}, {}
-        new = [x for x in {x for text in texts for x in text} if x not in self.ids]
-        for piece, found in zip(new, self.model.encode_batch(new, add_special_tokens=False), strict=True):
-            self.ids[piece] = np.array(found.ids, "<u4").tobytes()
-            self.starts[piece] = np.array([start for start, _ in found.offsets], "<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.split.findall(x) for x in texts]
-        self._learn(cut)
+        if len(self.ids) > REMEMBERED:
+            self.ids = {}
+        new = [x for x in {x for text in cut for x in text} if x not in self.ids]
+        for at in range(0, len(new), 1000):
+            some = new[at:at + 1000]
+            for piece, found in zip(some, self.model.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.ids[piece] = np.array(found.ids, "<u4").tobytes()
         return [b"".join(map(self.ids.__getitem__, x)) for x in cut]
 
     def offsets(self, texts: list[str]) -> list[bytes]:
         """Per token of each text, the position of the character in which it begins."""
-        cut = [[(m.group(), m.start()) for m in self.split.finditer(x)] for x in texts]
-        self._learn([[piece for piece, _ in x] for x in cut])
-        return [b"".join((self.starts[piece] + np.uint32(at)).astype("<u4").tobytes() for piece, at in x) for x in cut]
+        out = []
+        for text in texts:
+            cut = [(m.group(), m.start()) for m in self.split.finditer(text)]
+            found = self.model.encode_batch([piece for piece, _ in cut], add_special_tokens=False)
+            starts = [at + start for (_, at), x in zip(cut, found, strict=True) for start, _ in x.offsets]
+            out.append(np.array(starts, "<u4").tobytes())
+        return out
+
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes that the ids stand for; an id outside the vocabulary is an error."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+def byte_tokens(ranks: dict[bytes, int]) -> dict[int, bytes]:
+    """The bytes of each id, read back from the characters that spell its token."""
+    character = byte_characters()
+    values = {c: b for b, c in enumerate(character)}
+    return {rank: bytes(values[character[b]] for b in token) for token, rank in ranks.items()}
 
 
-@lru_cache(maxsize=2)
-def _codec(path: str) -> Codec:
-    return Codec(read_ranks(path))
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    return Encoder(read_ranks(path))
+
+
+@lru_cache(maxsize=1)
+def _tokens(path: str) -> dict[int, bytes]:
+    return byte_tokens(read_ranks(path))
 
 
 def _id_type(frame: DataFrame) -> str:
@@ -107,23 +114,26 @@ def encode(docs: DataFrame, path: str, offsets: bool = False) -> DataFrame:
     names = ["doc_id", "ids", "offsets"][:2 + offsets]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path)
+        encoder = _encoder(path)
         for batch in batches:
             for piece in pieces(batch):
                 texts = strings(piece.column("text"))
-                found = [codec.encode(texts), *([codec.offsets(texts)] if offsets else [])]
+                found = [encoder.encode(texts), *([encoder.offsets(texts)] if offsets else [])]
                 yield pa.record_batch([piece.column("doc_id"), *(pa.array(x, pa.binary()) for x in found)], names)
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {_id_type(docs)}, " + ", ".join(f"{x} binary" for x in names[1:]))
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``decoded`` bytes; ``cast('string')`` gives the text."""
+    """``doc_id``, ``ids`` and the ``decoded`` bytes; ``cast('string')`` gives the text.
+
+    An id outside the vocabulary is an error.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(path)
+        tokens = _tokens(path)
         for batch in batches:
             for piece in pieces(batch, "ids"):
-                data = [codec.decode(x or b"") for x in piece.column("ids").to_pylist()]
+                data = [b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())) for x in piece.column("ids").to_pylist()]
                 yield pa.record_batch([piece.column("doc_id"), piece.column("ids"), pa.array(data, pa.binary())],
                                       ["doc_id", "ids", "decoded"])
 
@@ -142,6 +152,6 @@ def token_digests(spark: SparkSession, root: str, folder: str | None = None) ->
 
 def digests(docs: DataFrame, path: str) -> DataFrame:
     """Token count and SHA-256 of ids and decoded bytes per document, to verify a copy of the token files."""
-    return decode(encode(docs, path), path).select(
+    return decode(stored(encode(docs, path), "tokens"), path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

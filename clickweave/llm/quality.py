@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm.texts import strings
+from clickweave.llm.texts import pieces, strings
 
 FEATURES = ("length", "variety", "top_word", "repeats", "repeated_pairs", "word_length", "letters", "capitals",
             "capital_words", "symbols", "commas_stops", "sentence", "lines")
@@ -99,9 +99,9 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def document_statistics(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id`` and its ``statistics``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [statistics(x) for x in strings(batch.column("text"))]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found, pa.list_(pa.float64()))],
+        for piece in (x for batch in batches for x in pieces(batch)):
+            found = [statistics(x) for x in strings(piece.column("text"))]
+            yield pa.record_batch([piece.column("doc_id"), pa.array(found, pa.list_(pa.float64()))],
                                   ["doc_id", "statistics"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, statistics array<double>")
@@ -139,9 +139,9 @@ def fit(docs: DataFrame, labels: DataFrame, pooled: float = 0.3, diagonal: float
 def score(docs: DataFrame, model: Discriminant) -> DataFrame:
     """Every document with its probability of being good: ``doc_id, score``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.array([statistics(x) for x in strings(batch.column("text"))], dtype=float)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(model.probability(rows.reshape(-1, len(FEATURES))))],
+        for piece in (x for batch in batches for x in pieces(batch)):
+            rows = np.array([statistics(x) for x in strings(piece.column("text"))], dtype=float)
+            yield pa.record_batch([piece.column("doc_id"), pa.array(model.probability(rows.reshape(-1, len(FEATURES))))],
                                   ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
@@ -150,9 +150,9 @@ def score(docs: DataFrame, model: Discriminant) -> DataFrame:
 def keep_good(docs: DataFrame, model: Discriminant, threshold: float) -> DataFrame:
     """The documents whose score reaches the threshold, with all their columns, filtered where they are read."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = np.array([statistics(x) for x in strings(batch.column("text"))], dtype=float)
-            yield batch.filter(pa.array(model.probability(rows.reshape(-1, len(FEATURES))) >= threshold))
+        for piece in (x for batch in batches for x in pieces(batch)):
+            rows = np.array([statistics(x) for x in strings(piece.column("text"))], dtype=float)
+            yield piece.filter(pa.array(model.probability(rows.reshape(-1, len(FEATURES))) >= threshold))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -47,7 +47,7 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: st
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document as packed 32-bit integers, with their number and a digest of the text they decode to."""
     path = byte_bpe.vocabulary_path()
-    return byte_bpe.decode(byte_bpe.encode(docs, path), path).select(
+    return byte_bpe.decode(stored(byte_bpe.encode(docs, path), "tokens"), path).select(
         "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
