@@ -9,15 +9,13 @@ samples shuffle by item once; per-user lookups follow on the user key.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler, VectorSizeHint
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave import codes
 from clickweave import days as _days
 from clickweave.functions import profiles as pf
-from clickweave.functions.columns import hour_of_key, is_weekend, literal_map, weekday
+from clickweave.functions.columns import hour_of_key, is_weekend, json_integer, literal_map, weekday
 from clickweave.operators import daily, encoding, joins, profiles, rates, vocabulary
 from clickweave.operators.actions import ENRICHED_COLUMNS
 from clickweave.operators.encoding import Layout, dense, lookup_one_hot, one_hot, scalar, sparse
@@ -53,6 +51,18 @@ def vocab_maps(spark: SparkSession, root: str, day: int = VOCAB_DAY) -> tuple[di
             vocabulary.vocabulary_map(vocab(spark, root, day, codes.CATALOG_SUBCHANNEL)))
 
 
+def algorithm_map(spark: SparkSession, root: str) -> dict[int, int]:
+    """Positions of all recommending algorithms in the action log, as an id → position map."""
+    ids = vocabulary.algorithm_ids(tables.load(spark, root, "raw_actions"))
+    return vocabulary.vocabulary_map(vocabulary.algorithm_positions(ids), "algorithm_id")
+
+
+def algorithm_block(algorithms: dict[int, int]) -> encoding.Block:
+    """One position per known algorithm."""
+    names = [f"algorithm_{i}" for i in sorted(algorithms, key=algorithms.get)]
+    return lookup_one_hot("algorithm", "algorithm_num", algorithms, names)
+
+
 def profile_multi_hot(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, vocab_day: int = VOCAB_DAY,
                       on_unknown: str = "skip") -> DataFrame:
     """Each user's channel weights at their vocabulary positions, as a sparse (index, value) block."""
@@ -98,8 +108,8 @@ ONE_HOT_SCALARS = ("active_level", "quality_score", "account_score", "read_time"
                    *tables.ACCOUNT_SCORES)
 
 
-def one_hot_layout(chan: dict[int, int], sub: dict[int, int]) -> Layout:
-    """Hour 24, age 60, title 65, cover 3, channel, algorithm 200, weekday 7, ellipsis 2,
+def one_hot_layout(chan: dict[int, int], sub: dict[int, int], algorithms: dict[int, int]) -> Layout:
+    """Hour 24, age 60, title 65, cover 3, channel, algorithm, weekday 7, ellipsis 2,
     15 scalars, user channels, user sub-channels, 334 item topics."""
     n1 = [k for k, _ in sorted(chan.items(), key=lambda kv: kv[1])]
     n2 = [k for k, _ in sorted(sub.items(), key=lambda kv: kv[1])]
@@ -107,7 +117,7 @@ def one_hot_layout(chan: dict[int, int], sub: dict[int, int]) -> Layout:
         one_hot("hour", "hour", 24), one_hot("age", "age", 60), one_hot("title_length", "title_length", 65),
         lookup_one_hot("cover_pics", F.col("cover_pics").cast("int"), {0: 0, 1: 1, 3: 2}),
         sparse("item_channel", "item_channel_hot", len(n1), [f"item_channel_{i}" for i in n1]),
-        one_hot("algorithm", "algorithm_num", 200), one_hot("weekday", "weekday", 7, WEEKDAY_NAMES),
+        algorithm_block(algorithms), one_hot("weekday", "weekday", 7, WEEKDAY_NAMES),
         one_hot("title_ellipsis", "title_ellipsis", 2),
         *[scalar(c) for c in ONE_HOT_SCALARS],
         sparse("user_channel", "user_channels", len(n1), [f"user_channel_{i}" for i in n1]),
@@ -136,13 +146,17 @@ SCALED_LAST = ("account_score", "attract_point", "read_time", "read_complete", "
                "channel_click_rate", "channel_like_rate", "channel_comment_rate", "algorithm_rate", "is_weekend")
 
 
-def scaled_layout(chan: dict[int, int]) -> Layout:
-    """Hour 24, gender 3, scaled age, city 6, algorithm 200, channel, 4 scalars, scaled title,
+SCALED_CHANNELS = 60  # positions kept for channels, so that new ones don't move what follows
+
+
+def scaled_layout(chan: dict[int, int], algorithms: dict[int, int]) -> Layout:
+    """Hour 24, gender 3, scaled age, city 6, algorithm, channel (60 or more), 4 scalars, scaled title,
     cover 3, scaled quality, 11 scalars."""
-    n1 = [k for k, _ in sorted(chan.items(), key=lambda kv: kv[1])]
+    n1 = [str(k) for k, _ in sorted(chan.items(), key=lambda kv: kv[1])]
+    n1 += [f"spare_{i}" for i in range(len(n1), SCALED_CHANNELS)]
     return Layout([
         one_hot("hour", "hour", 24), one_hot("gender", "gender", 3), scalar("age_scaled"),
-        one_hot("city_level", "city_level", 6), one_hot("algorithm", "algorithm_num", 200),
+        one_hot("city_level", "city_level", 6), algorithm_block(algorithms),
         sparse("item_channel", "item_channel_hot", len(n1), [f"item_channel_{i}" for i in n1]),
         *[scalar(c) for c in SCALED_FIRST], scalar("title_scaled"),
         lookup_one_hot("cover_pics", F.col("cover_pics").cast("int"), {0: 0, 1: 1, 3: 2}),
@@ -187,8 +201,8 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
     base = label_samples(e, by=("day",)).select(
         "day", "user_id", "item_id", "hour_key", "label", "action", "gender", "age", "age_band", "city_id",
         hour_of_key("hour_key").alias("hour"), weekday(F.col("day")).alias("weekday"),
-        is_weekend(F.col("day")).alias("is_weekend"), rates.algorithm_id("ext_info").alias("algorithm_id"))
-    base = base.withColumn("algorithm_num", F.col("algorithm_id").try_cast("int"))
+        is_weekend(F.col("day")).alias("is_weekend"), rates.algorithm_id("ext_info").alias("algorithm_id"),
+        json_integer("ext_info", "algorithm_id").alias("algorithm_num"))
 
     # Item dimension keyed by (day, item): snapshot of the day or up to 3 days before, tags dated up to
     # the day, the day's item activity and the latest topics of the 8-day look-back.
@@ -230,7 +244,7 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
     dk = ["day", "item_id"]
     item_dim = (snap.join(tag_lists, "item_id", "left").join(item_rates, dk, "left").join(shares, dk, "left")
                 .join(likes, dk, "left").join(comments, dk, "left").join(topics, dk, "left")
-                .select("day", "item_id", "title_length", "cover_pics", "quality_score", "account_score",
+                .select("day", "item_id", "content_id", "title_length", "cover_pics", "quality_score", "account_score",
                         "title_ellipsis", F.col("completion").alias("item_read_complete"),
                         F.col("stay_time").cast("double").alias("item_read_time"), *tables.ACCOUNT_SCORES,
                         daily.tags_as_of(F.col("tag_list"), codes.TAG_LEVEL_CHANNEL, F.col("day")).alias("item_channels"),
@@ -271,7 +285,7 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
     latest = (daily.fan_out(prof_rows, "pday", run_days, 0, None).groupBy(*uk)
               .agg(F.max(F.struct("pday", "profile")).alias("b")).select(*uk, F.col("b.profile").alias("profile")))
     prof = pf.with_entries(latest, {"ce": "channel_model", "se": "channel_model_beta"})
-    prof = prof.select(*uk, profiles.multi_hot(F.col("ce"), chan).alias("user_channels"),
+    prof = prof.select(*uk, F.lit(True).alias("has_profile"), profiles.multi_hot(F.col("ce"), chan).alias("user_channels"),
                        profiles.multi_hot(F.col("se"), sub).alias("user_subchannels"))
     levels = tables.load(spark, root, "cities").select("city_id", "city_level").dropDuplicates(["city_id"])
     rows = (rows.join(act, uk, "left").join(habits, uk, "left").join(prof, uk, "left")
@@ -290,9 +304,12 @@ def days_in_hours(run_days) -> F.Column:
     return _days.in_hours_of_days("hour_key", run_days)
 
 
-# Columns a sample must have to be exported (nulls elsewhere store zeros).
+# Columns a sample must have to be encoded (nulls elsewhere store zeros).
 REQUIRED = ("hour", "gender", "age", "title_length", "cover_pics", "quality_score", "account_score",
             "title_ellipsis", "channel_id", *tables.ACCOUNT_SCORES)
+# A complete sample also has activity, city, rates, a profile of its reader and topics of its item.
+COMPLETE = (*REQUIRED, "active_level", "city_level", "channel_click_rate", "channel_like_rate", "channel_comment_rate",
+            "algorithm_num", "algorithm_rate", "has_profile", "topics")
 
 
 def assemble_features(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
@@ -311,25 +328,31 @@ LEARNED_SCALARS = ("active_level", "quality_score", "account_score", "read_time"
                    "doc_score", "user_model_score", "tag_score", "hq_tag_score", *tables.ACCOUNT_SCORES)
 
 
+def learned_layout(rows: DataFrame) -> Layout:
+    """One-hot blocks learned from the rows, most frequent category first and without the last, then the scalars.
+
+    Categories are bounded vocabularies (hours, ages, title lengths, channels,
+    algorithms), so their slots are read to the driver.
+    """
+    learned = {c: {} for c in (*LEARNED_CATEGORICAL, LEARNED_LAST)}
+    for r in encoding.fit_one_hot(rows, list(learned)).where("slot is not null").collect():
+        learned[r["column"]][int(r["value"])] = r["slot"]
+
+    def block(column: str) -> encoding.Block:
+        slots = learned[column]
+        return lookup_one_hot(column, column, slots, [f"{column}_{v}" for v in sorted(slots, key=slots.get)])
+
+    return Layout([*map(block, LEARNED_CATEGORICAL), one_hot("weekday", "weekday", 7, WEEKDAY_NAMES), block(LEARNED_LAST),
+                   *map(scalar, LEARNED_SCALARS)])
+
+
 def learned_features(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
     """Samples encoded with learned most-frequent-first one-hot blocks, keeping item, user and label.
 
-    The indexes are fitted on the day's labelled sample table (categories as
-    text); the weekday is a fixed 7-slot block placed before the ellipsis block.
+    The slots are fitted on the day's labelled sample table; the last category
+    of each block is all zeros.
     """
-    rows = sample_table(spark, root, day).select(
-        "user_id", "item_id", "label", *[F.col(c).cast("string").alias(c) for c in LEARNED_CATEGORICAL],
-        F.col(LEARNED_LAST).cast("string").alias(LEARNED_LAST), *LEARNED_SCALARS,
-        weekday(int(day)).alias("weekday"))
-    rows = materialize(rows)
-    weekday_vec = encoding.to_vector(encoding.assembled_entries(Layout([one_hot("weekday", "weekday", 7)])), 7)
-    rows = rows.withColumn("weekday_vec", weekday_vec)
-    pipeline = encoding.learned_one_hot_pipeline(
-        [*LEARNED_CATEGORICAL, LEARNED_LAST], [], output="blocks")
-    stages = pipeline.getStages()
-    hot = stages[1].getOutputCols()
-    hint = VectorSizeHint(inputCol="weekday_vec", size=7, handleInvalid="error")
-    assembler = VectorAssembler(inputCols=[*hot[:-1], "weekday_vec", hot[-1], *LEARNED_SCALARS],
-                                outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[stages[0], stages[1], hint, assembler]).fit(rows)
-    return model.transform(rows).select("item_id", "user_id", "label", "features")
+    rows = materialize(sample_table(spark, root, day).select(
+        "user_id", "item_id", "label", *LEARNED_CATEGORICAL, LEARNED_LAST, *LEARNED_SCALARS,
+        weekday(int(day)).alias("weekday")))
+    return encoding.assemble_features(rows, learned_layout(rows))
