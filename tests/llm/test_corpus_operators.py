@@ -176,6 +176,15 @@ def test_repeated_passages_keep_their_first_occurrence(spark, docs, empty):
     assert repeated_text.remove_repeats(empty).count() == 0
 
 
+def test_repeats_without_long_clauses_are_cut(spark):
+    rng = random.Random(12)
+    menu = " | ".join(words_of(rng, "aa", 60))
+    made = spark.createDataFrame([(1, menu), (2, f"own {menu}!! words"), (2, "same id | other text"), (3, "BUY!! now!! " * 100)], "doc_id long, text string")
+    got = {(r.doc_id, r.text) for r in repeated_text.remove_repeats(made).select("doc_id", "text").collect()}
+    assert {x for x in got if x[0] < 3} == {(1, menu), (2, "own !! words"), (2, "same id | other text")}
+    assert 25 <= len(next(t for i, t in got if i == 3).split()) < 50  # one whole occurrence stays
+
+
 def test_shards_match_the_mixture(docs, rows, empty):
     got = sharding.interleave(docs, 5, range_rows=7).collect()
     shards = [[r for r in got if r.shard == i] for i in range(5)]
