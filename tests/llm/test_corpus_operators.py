@@ -185,6 +185,30 @@ def test_repeats_without_long_clauses_are_cut(spark):
     assert 25 <= len(next(t for i, t in got if i == 3).split()) < 50  # one whole occurrence stays
 
 
+def test_repeats_inside_clauses_match_a_direct_search(spark):
+    rng = random.Random(13)
+    pool = words_of(rng, "aa", 400)
+    texts = []
+    for i in range(60):
+        parts = [words_of(rng, "bb", rng.randint(0, 9))]
+        for _ in range(rng.randint(1, 4)):
+            a = rng.randrange(380)
+            parts += [pool[a:a + rng.randint(10, 90)], words_of(rng, "bb", rng.randint(0, 9)), pool[:rng.randint(1, 9)] * rng.choice([0, 0, 12])]
+        texts.append(" ".join(w + rng.choice(["", "", "", "", ","]) for part in parts for w in part))
+    first, want = {}, {}
+    for i, text in enumerate(texts):
+        spans = [m.span() for m in re.finditer(r"[a-z]+", text)]
+        words, cut = [text[a:b] for a, b in spans], set()
+        for k in range(len(words) - 24):
+            doc, at = first.setdefault(tuple(words[k:k + 25]), (i, k))
+            if doc != i or k - at >= 25:
+                cut.update(range(k, k + 25))
+        want[i] = [(spans[k][0], spans[next(e for e in range(k, len(words)) if e + 1 not in cut)][1]) for k in sorted(cut) if k - 1 not in cut]
+    made = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert {r.doc_id: [(x.start, x.end) for x in r.removed] for r in repeated_text.remove_repeats(made).collect()} == want
+    assert sum(map(len, want.values())) > 50
+
+
 def test_shards_match_the_mixture(docs, rows, empty):
     got = sharding.interleave(docs, 5, range_rows=7).collect()
     shards = [[r for r in got if r.shard == i] for i in range(5)]
