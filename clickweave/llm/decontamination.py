@@ -78,7 +78,9 @@ def windows(benchmark: DataFrame, docs: DataFrame) -> DataFrame:
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Per document its word count, the count of words inside benchmark windows, and the items found.
 
-    Returns ``doc_id, n_words, n_hit, items`` with the item ids as sorted strings.
+    Returns ``doc_id, text_hash, n_words, n_hit, items`` with the item ids as
+    sorted strings.  ``text_hash`` is ``xxhash64`` of the text: rows that share an
+    id, or have none, are told apart by it.
     """
     wanted = stored(windows(benchmark, docs), "benchmark-windows")
     table = bit_table(wanted.select("rare").distinct(), "rare")
@@ -101,7 +103,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     covered = F.aggregate("spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), lambda seen, x: F.struct(
         (seen.n + F.greatest(x["end"] - F.greatest(x.start, seen["end"]), F.lit(0))).alias("n"),
         F.greatest(x["end"], seen["end"]).alias("end")))
-    return found.select("doc_id", F.col("n_words").cast("long").alias("n_words"), covered.n.cast("long").alias("n_hit"), "items")
+    return found.select("doc_id", F.col("_text").alias("text_hash"), F.col("n_words").cast("long").alias("n_words"), covered.n.cast("long").alias("n_hit"), "items")
 
 
 def is_contaminated(n_hit: Column, n_words: Column) -> Column:
@@ -112,8 +114,8 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with all their columns; rows without an id are judged too."""
     hits = benchmark_hits(docs, benchmark).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
-    found = hits.select(F.col("doc_id").alias("_hit")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_hit"]), "left_anti")
+    found = hits.select(F.col("doc_id").alias("_hit"), F.col("text_hash").alias("_text"))
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["_hit"]) & (F.xxhash64(docs["text"]) == found["_text"]), "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -161,6 +161,14 @@ def test_benchmark_hits_match_a_direct_search(spark, docs, rows, empty):
     assert decontamination.benchmark_hits(empty, benchmark).count() == 0
 
 
+def test_contaminated_rows_go_alone(spark):
+    rng = random.Random(11)
+    item, clean, other = (" ".join(words_of(rng, "aa", 20)) for _ in range(3))
+    made = spark.createDataFrame([(None, item), (None, clean), (1, item), (1, other), (2, clean), (None, None)], "doc_id long, text string")
+    left = decontamination.remove_contaminated(made, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(None, clean), (1, other), (2, clean), (None, None)])
+
+
 def test_repeated_passages_keep_their_first_occurrence(spark, docs, empty):
     rng = random.Random(9)
     passage = ". ".join(" ".join(words_of(rng, "aa", 9)) for _ in range(7))
