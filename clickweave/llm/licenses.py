@@ -8,6 +8,13 @@ between t / (2 - t) and (2 - t) / t times the template's size can match).  A
 line that can match must also take most of its words from the templates'
 vocabulary, which drops ordinary prose before any bigram is formed.
 
+Licence text is often wrapped, or part of a longer line.  So runs of words as
+long as a template are compared as well, wherever they lie.  Each template has
+anchors, its longest words, that touch so many of its bigrams that no match can
+do without all of those; a run is compared where an anchor and a word beside it
+occur as in the template.  Of runs that share lines the best is kept, and lines
+that match alone go first.
+
 The templates are part of the library, so their table has a fixed size and is
 sent to every executor.  Only DataFrame functions run here.  Null and empty
 texts hold no licence; of equally good templates the first by name is reported.
@@ -39,6 +46,44 @@ def template_bigrams(spark: SparkSession) -> DataFrame:
             .select("license", "template", F.size("pairs").alias("size"), F.explode("pairs").alias("bigram")))
 
 
+def anchors(threshold: float) -> list[tuple[str, str, int, int, str | None, str | None, list[str]]]:
+    """Where each template has its anchors: word, license, words before it, length, the words beside it, and all words."""
+    found = []
+    for name, texts in sorted(TEMPLATES.items()):
+        for text in texts:
+            own = "".join(c.lower() if c.isalnum() else " " for c in text).split()
+            pairs, chosen = set(zip(own, own[1:], strict=False)), set()
+            for word in sorted(set(own), key=lambda w: (-len(w), w)):
+                if sum(bool(chosen & {*p}) for p in pairs) > (1 - threshold / (2 - threshold)) * len(pairs):
+                    break
+                chosen.add(word)
+            found += [(w, name, i, len(own), own[i - 1] if i else None, own[i + 1] if i + 1 < len(own) else None, own)
+                      for i, w in enumerate(own) if w in chosen]
+    return found
+
+
+def license_runs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Runs of words that match a template: ``doc_id, _text, line, last, license, score`` with their first and last line."""
+    rows = anchors(threshold)
+    reach = max(row[3] for row in rows)
+    table = docs.sparkSession.createDataFrame(rows, "word string, license string, before int, length int, left_word string, right_word string, words array<string>")
+    table = table.select("*", bigrams(F.col("words")).alias("pairs")).drop("words")
+    cells = F.flatten(F.transform(F.split("text", "\n"), lambda x, i: F.transform(words(x), lambda w: F.struct(w.alias("word"), i.alias("line")))))
+    split = docs.select("doc_id", F.xxhash64("text").alias("_text"), cells.alias("_cells"))
+    near = F.array_compact(F.transform("_cells", lambda c, i: F.when(c.word.isin(sorted({row[0] for row in rows})), i)))
+    around = F.transform(near, lambda i: F.struct(F.least(i, F.lit(reach)).alias("at"), F.slice(
+        "_cells", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach).alias("context")))
+    places = split.select("doc_id", "_text", F.explode(around).alias("_place")).select("doc_id", "_text", "_place.at", "_place.context")
+    places = places.withColumn("word", F.get("context", F.col("at")).word)
+    beside = (F.get("context", F.col("at") - 1).word == F.col("left_word")) | (F.get("context", F.col("at") + 1).word == F.col("right_word"))
+    run = F.slice("context", F.greatest(F.col("at") - F.col("before"), F.lit(0)) + 1, F.col("length"))
+    runs = places.join(F.broadcast(table), "word").where(beside).select("doc_id", "_text", "license", "pairs", run.alias("run"))
+    runs = runs.select("doc_id", "_text", "license", "pairs", F.get("run", F.lit(0)).line.alias("line"), F.element_at("run", -1).line.alias("last"),
+                       bigrams(F.col("run.word")).alias("own"))
+    score = 2 * F.size(F.array_intersect("own", "pairs")) / (F.size("own") + F.size("pairs"))
+    return runs.select("doc_id", "_text", "line", "last", "license", score.alias("score")).where(F.col("score") >= threshold).distinct()
+
+
 def license_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Every line that matches a template: ``doc_id, line, license, score``, best template only; lines count from 0."""
     spark = docs.sparkSession
@@ -60,9 +105,16 @@ def license_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def scan_licenses(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Every document with its licence lines in order: ``doc_id, licenses`` (line, license, score)."""
-    found = license_lines(docs, threshold).groupBy("doc_id", "_text").agg(
-        F.array_sort(F.collect_list(F.struct("line", "license", "score"))).alias("licenses"))
+    """Every document with its licences in order: ``doc_id, licenses`` (first line, license, score)."""
+    alone = license_lines(docs, threshold).withColumn("last", F.col("line")).withColumn("rank", F.lit(0))
+    runs = license_runs(docs, threshold).withColumn("rank", F.lit(1))
+    match = F.struct("rank", (-F.col("score")).alias("worse"), "line", "last", "license", "score")
+    matches = alone.unionByName(runs).groupBy("doc_id", "_text").agg(F.array_sort(F.collect_list(match)).alias("all"))
+    first = F.filter("all", lambda x: x["rank"] == 0)
+    apart = F.aggregate(F.filter("all", lambda x: x["rank"] == 1), first, lambda kept, x: F.when(
+        F.exists(kept, lambda y: (y.line <= x["last"]) & (x.line <= y["last"])), kept).otherwise(F.concat(kept, F.array(x))))
+    found = matches.select("doc_id", "_text", F.array_sort(F.transform(apart, lambda x: F.struct(
+        x.line.alias("line"), x.license.alias("license"), x.score.alias("score")))).alias("licenses"))
     ids = docs.select("doc_id", F.xxhash64("text").alias("_text"))
     same = ids["doc_id"].eqNullSafe(found["doc_id"]) & (ids["_text"] == found["_text"])
     nothing = F.array().cast(found.schema["licenses"].dataType)

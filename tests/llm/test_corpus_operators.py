@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from clickweave.llm import (backoff_lm, byte_bpe, decontamination, fingerprints, language, licenses, near_duplicates,
                             quality, repeated_text, sharding)
 from clickweave.llm.components import components
+from clickweave.llm.license_templates import TEMPLATES
 
 DOCS = "doc_id long, text string, lang string, source string, score double, id string, words string"
 SYLLABLES = {"aa": "ka lo mi tu re sa".split(), "bb": "zhe gru vok ilt und esk".split()}
@@ -280,6 +282,15 @@ def test_licence_lines(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_wrapped_licence_paragraphs(spark):
+    long = [(name, text) for name, texts in sorted(TEMPLATES.items()) for text in texts if len(text) > 120]
+    made = [(i, "Some text here.\n" + "\n".join(f"# {x}" for x in textwrap.wrap(text, 76)) + "\n\nint x = 1;") for i, (_, text) in enumerate(long)]
+    made.append((100, "\n\n".join(textwrap.fill(text, 60) for name, text in long if name == "MIT")))
+    got = {r.doc_id: [(x.line, x.license) for x in r.licenses] for r in licenses.scan_licenses(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert all(got[i][0] == (1, name) for i, (name, _) in enumerate(long))
+    assert [x[1] for x in got[100]] == ["MIT"] * sum(name == "MIT" for name, _ in long)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer folder")
 def test_tokens_equal_the_reference_encoder_and_decode_back(spark, docs, rows, empty):
     import numpy as np
