@@ -8,11 +8,12 @@ counted, never scored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickweave.operators import metrics
+from clickweave.sources import files
 
 PREDICTION_SCHEMA = T.StructType([
     T.StructField("label", T.DoubleType()),
@@ -47,3 +48,45 @@ def prediction_auc(lines: DataFrame, column: str = "line") -> DataFrame:
 def prediction_rmse(lines: DataFrame, column: str = "line") -> DataFrame:
     """Good lines and the root mean squared error of their scores against labels."""
     return metrics.rmse(parse_predictions(lines, column))
+
+
+GOOD_SCHEMA = T.StructType([T.StructField("label", T.DoubleType()), T.StructField("score", T.DoubleType()),
+                            T.StructField("kind", T.StringType())])
+
+
+def sort_lines(lines: DataFrame, folder: str, column: str = "line") -> None:
+    """Write good lines as JSON records of label and score under ``kind=good``, bad ones unchanged under ``kind=bad``.
+
+    Each line is parsed once, and one pass writes both.
+    """
+    record = F.to_json(F.struct("label", "score"))
+    parsed = with_parsed(lines, column).select(F.when(F.col("good"), record).otherwise(F.col(column)).alias("value"),
+                                               F.when(F.col("good"), "good").otherwise("bad").alias("kind"))
+    files.write_text(parsed, folder, by="kind")
+
+
+def good_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The (label, score) records that ``sort_lines`` wrote."""
+    return files.read_json(spark, folder, GOOD_SCHEMA).where("kind = 'good'").select("label", "score")
+
+
+def bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The bad lines that ``sort_lines`` set aside, column ``value``."""
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("kind", T.StringType())])
+    return files.read_text(spark, folder, schema).where("kind = 'bad'").select("value")
+
+
+def calibration(records: DataFrame) -> DataFrame:
+    """Predicted against observed click rates in ten equal score bins, empty ones included.
+
+    Bins are closed on the left, the last on both sides; scores outside 0 to 1 fall in none.
+    """
+    score = F.col("score")
+    number = sum(((score >= i / 10).cast("int") for i in range(1, 10)), F.lit(0))
+    found = records.where(score.between(0, 1)).groupBy(number.alias("bin")).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("clicks"), F.avg("score").alias("mean_score"))
+    bins = records.sparkSession.range(10).select(F.col("id").cast("int").alias("bin"))
+    none = F.lit(0).cast("long")
+    return bins.join(found, "bin", "left").select(
+        "bin", F.coalesce("rows", none).alias("rows"), F.coalesce("clicks", none).alias("clicks"), "mean_score",
+        (F.col("clicks") / F.col("rows")).alias("click_rate"))

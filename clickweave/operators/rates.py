@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickweave import codes
 from clickweave import days as _days
 from clickweave.functions.columns import age_band, json_field
+from clickweave.functions.profiles import last_weight
 
 RATE_COLUMNS = ("day", "kind", "age_band", "gender", "channel_id", "numerator", "denominator", "rate")
 
@@ -210,3 +211,30 @@ def segment_rates_days(enriched_days: DataFrame, interactions: DataFrame, users:
                         "denominator", (F.col("numerator") / F.col("denominator")).alias("rate")))
         out = out.unionByName(part)
     return out
+
+
+WEIGHT_EDGES = (0.1, 0.2, 0.3, 0.4, 0.5)
+
+
+def click_rate_by_interest(enriched: DataFrame, channels: DataFrame, profiles: DataFrame,
+                           click: str = codes.CLICK, exposure: str = codes.RATE_EXPOSURE) -> DataFrame:
+    """Click rate by the weight that a reader's profile gives the article's channel.
+
+    ``profiles`` has one row per user with ``entries`` (id, weight).  Band -1 holds
+    readers without a profile, 0 a weight of zero or less, 1 to 6 the weights
+    between WEIGHT_EDGES, closed on the left.  Actions are counted per reader and
+    channel before profiles join, so that a very active reader brings at most one row per channel.
+    """
+    items = channel_pairs(channels, "item_id")
+    pairs = (enriched.where(F.col("action").isin(click, exposure)).join(items, "item_id").groupBy("user_id", "channel_id")
+             .agg(F.count_if(F.col("action") == click).alias("clicks"), F.count_if(F.col("action") == exposure).alias("exposures")))
+    weight = F.coalesce(last_weight(F.col("entries"), F.col("channel_id")), F.lit(0.0))
+    known = pairs.join(profiles.select("user_id", "entries"), "user_id", "left").select(
+        "clicks", "exposures", F.when(F.col("entries").isNotNull(), weight).alias("weight"))
+    band = F.when(F.col("weight").isNull(), -1).when(F.col("weight") <= 0, 0).otherwise(
+        sum(((F.col("weight") >= edge).cast("int") for edge in WEIGHT_EDGES), F.lit(1)))
+    counts = known.groupBy(band.alias("band")).agg(F.sum("clicks").alias("clicks"), F.sum("exposures").alias("exposures"))
+    bands = enriched.sparkSession.range(-1, len(WEIGHT_EDGES) + 2).select(F.col("id").cast("int").alias("band"))
+    none = F.lit(0).cast("long")
+    out = bands.join(counts, "band", "left").select("band", F.coalesce("clicks", none).alias("clicks"), F.coalesce("exposures", none).alias("exposures"))
+    return out.withColumn("rate", F.try_divide("clicks", "exposures"))

@@ -29,3 +29,10 @@ def score_pairs_roundtrip(spark: SparkSession, root: str, folder: str | None = N
     folder = folder or run_dir(spark, "score_pairs")
     files.write_score_pairs(parse_predictions(spark, root), folder)
     return files.read_score_pairs(spark, folder)
+
+
+def prediction_calibration(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Predicted against observed click rates per score bin; bad prediction lines are set aside in a folder of their own."""
+    folder = folder or run_dir(spark, "prediction_lines")
+    predictions.sort_lines(tables.load(spark, root, "prediction_lines"), folder)
+    return predictions.calibration(predictions.good_records(spark, folder))

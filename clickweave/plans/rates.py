@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave import codes, days
-from clickweave.operators import actions, daily, rates
+from clickweave.functions import profiles as pf
+from clickweave.operators import actions, attribution, daily, experiments, profiles, rates
 from clickweave.operators.reports import ACTIVITY_EDGES, bin_of
 from clickweave.plans.ingest import enriched
 from clickweave.session import run_dir
@@ -187,3 +188,25 @@ def channel_rate_anomalies(spark: SparkSession, root: str, first_day: int = 2024
               .withColumn("z", F.try_divide(F.col("rate") - F.col("mean_rate"), F.col("sd_rate"))))
     return scored.where(F.abs("z") > threshold).select(
         "channel_id", "hour_key", "clicks", "exposures", "rate", "mean_rate", "sd_rate", "z")
+
+
+def click_rate_by_interest(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
+    """The day's click rate by readers' interest in the article's channel, from profiles as of the day before.
+
+    Profiles of the day itself would already know its clicks.
+    """
+    latest = profiles.latest_profile(tables.load(spark, root, "profiles"), days.shift(day, -1))
+    entries = pf.with_entries(latest.select("user_id", "profile"), {"entries": "channel_model"})
+    return rates.click_rate_by_interest(enriched(spark, root, day), rates.item_channels(tables.load(spark, root, "item_tags"), day), entries)
+
+
+def strategy_experiment(spark: SparkSession, root: str, first_day: int = 20240311, last_day: int = 20240317) -> DataFrame:
+    """Click rate of each recommender strategy over a week, with its standard error over readers."""
+    e = daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"), _week(first_day, last_day),
+                          (codes.CLICK, codes.RATE_EXPOSURE), ("user_id", "action", "strategy_id", "age_band"))
+    return experiments.strategy_rates(e)
+
+
+def attribute_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Every click with the reader's latest earlier exposure of the article and the time between them."""
+    return attribution.attribute_clicks(tables.load(spark, root, "raw_actions"))

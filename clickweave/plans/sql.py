@@ -571,3 +571,53 @@ s AS (SELECT *, avg(rate) OVER (PARTITION BY channel_id) AS mean_rate,
   stddev_samp(rate) OVER (PARTITION BY channel_id) AS sd_rate FROM r)
 SELECT channel_id, hour_key, clicks, exposures, rate, mean_rate, sd_rate,
   (rate - mean_rate) / sd_rate AS z FROM s WHERE sd_rate > 0 AND abs((rate - mean_rate) / sd_rate) > 3.0"""
+
+ATTRIBUTE_CLICKS_SQL = """WITH c AS (SELECT user_id, item_id, ts FROM raw_actions WHERE action = '0X8A02'),
+x AS (SELECT DISTINCT user_id, item_id, ts FROM raw_actions WHERE action IN ('0X8A01', '0X8A05') AND user_id <> 0)
+SELECT c.user_id, c.item_id, c.ts AS clicked_at, x.ts AS exposed_at, (epoch_us(c.ts) - epoch_us(x.ts)) / 1e6 AS wait_seconds
+FROM c ASOF LEFT JOIN x ON c.user_id = x.user_id AND c.item_id = x.item_id AND c.ts >= x.ts"""
+
+STRATEGY_EXPERIMENT_SQL = """WITH e AS (SELECT a.user_id, a.action, a.strategy_id FROM raw_actions a
+  JOIN (SELECT DISTINCT * FROM users WHERE month_key = 202402 AND gender > 0 AND age > 0 AND age < 51
+    AND login_count > 0) u ON a.user_id = u.user_id
+  WHERE a.hour_key BETWEEN 2024031100 AND 2024031723 AND a.action IN ('0X8A01', '0X8A02')),
+t AS (SELECT user_id, action, unnest(list_distinct(regexp_split_to_array(strategy_id, '\\s+'))) AS token FROM e
+  WHERE strategy_id IS NOT NULL),
+r AS (SELECT token, user_id, count(*) FILTER (WHERE action = '0X8A02') AS c, count(*) FILTER (WHERE action = '0X8A01') AS e
+  FROM t WHERE token <> '' GROUP BY ALL),
+s AS (SELECT token, count(*) AS n, sum(c) AS clicks, sum(e) AS exposures FROM r GROUP BY token)
+SELECT token, CAST(n AS BIGINT) AS readers, CAST(clicks AS BIGINT) AS clicks, CAST(exposures AS BIGINT) AS exposures,
+  clicks / exposures AS rate,
+  CASE WHEN n > 1 THEN sqrt(n / (n - 1) * (SELECT sum(pow(r.c - clicks / exposures * r.e, 2)) FROM r WHERE r.token = s.token))
+    / exposures END AS std_error
+FROM s WHERE clicks > 0 AND exposures > 0"""
+
+LOAD_USER_DIRECTORY_SQL = """SELECT DISTINCT u.* FROM users u
+WHERE month_key = (SELECT max(month_key) FROM users n WHERE n.user_id = u.user_id)"""
+
+PREDICTION_CALIBRATION_SQL = f"""WITH p AS ({PARSED}), b AS (SELECT CAST(range AS INTEGER) AS bin FROM range(10))
+SELECT bin, CAST(count(score) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS clicks,
+  avg(score) AS mean_score,
+  CASE WHEN count(score) > 0 THEN count(*) FILTER (WHERE label = 1) / count(score) END AS click_rate
+FROM b LEFT JOIN p ON score >= CAST('0.' || bin AS DOUBLE)
+  AND CASE WHEN bin = 9 THEN score <= 1 ELSE score < CAST('0.' || (bin + 1) AS DOUBLE) END
+GROUP BY bin"""
+
+CLICK_RATE_BY_INTEREST_SQL = f"""WITH e AS ({ENRICHED}),
+ch AS (SELECT DISTINCT item_id, channel_id FROM ({ITEM_CHANNELS})),
+pr AS (SELECT user_id, {ENTRIES.format(p='profile', m='channel_model')} AS entries
+  FROM ({LATEST_PROFILE_SQL.replace('20240315', '20240314')})),
+w AS (SELECT e.action, CASE WHEN pr.user_id IS NULL THEN NULL
+    ELSE COALESCE({_last_weight('pr.entries', 'ch.channel_id')}, 0) END AS weight
+  FROM e JOIN ch ON e.item_id = ch.item_id LEFT JOIN pr ON e.user_id = pr.user_id),
+b AS (SELECT action, CASE WHEN weight IS NULL THEN -1 WHEN weight <= 0 THEN 0 WHEN weight < 0.1::DOUBLE THEN 1
+  WHEN weight < 0.2::DOUBLE THEN 2 WHEN weight < 0.3::DOUBLE THEN 3 WHEN weight < 0.4::DOUBLE THEN 4
+  WHEN weight < 0.5::DOUBLE THEN 5 ELSE 6 END AS band FROM w),
+c AS (SELECT CAST(k.range AS INTEGER) AS band, CAST(count(*) FILTER (WHERE action = '0X8A02') AS BIGINT) AS clicks,
+  CAST(count(*) FILTER (WHERE action = '0X8A01') AS BIGINT) AS exposures
+  FROM range(-1, 7) k LEFT JOIN b ON b.band = k.range GROUP BY ALL)
+SELECT band, clicks, exposures, CASE WHEN exposures > 0 THEN clicks / exposures END AS rate FROM c"""
+
+STREAM_INGEST_ACTIONS_SQL = """SELECT CAST(strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS BIGINT) AS day, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE CAST(strftime(ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS BIGINT) < hour_key) AS BIGINT) AS late
+FROM (SELECT DISTINCT * FROM raw_actions) GROUP BY ALL"""

@@ -1,16 +1,34 @@
-"""Streaming jobs run to completion over the stored action log."""
+"""Streaming jobs over the stored action log: live counts and ingestion."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.session import run_dir
-from clickweave.streaming import action_counts
+from clickweave.streaming import action_counts, ingest
+
+
+def _log(root: str) -> str:
+    """The action log as a pattern, which may name a single file as well as a folder of part files."""
+    return f"{root}/raw_actions.{{parquet}}"
 
 
-def stream_action_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """30-second message counts of the listed sub-streams, the action log read as a file stream."""
+def stream_action_counts(spark: SparkSession, root: str, codes: Iterable[str] = action_counts.STREAM_CODES,
+                         interval: str = "30 seconds", folder: str | None = None) -> DataFrame:
+    """30-second message counts of the sub-streams in ``codes``, updated every ``interval`` while the log is read."""
     folder = folder or run_dir(spark, "stream_counts")
-    # written as a pattern, the path may name a single file as well as a folder of part files
-    action_counts.run_to_end(spark, f"{root}/raw_actions.{{parquet}}", f"{folder}/counts", f"{folder}/checkpoint")
+    counts = action_counts.window_counts(action_counts.read_action_stream(spark, _log(root), stream_codes=codes))
+    action_counts.finish_present(action_counts.start_counts(counts, f"{folder}/counts", f"{folder}/checkpoint", interval))
     return action_counts.read_counts(spark, f"{folder}/counts")
+
+
+def stream_ingest_actions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the action log by event day, client retries once; returns rows and late rows per day.
+
+    Given the ``folder`` of an earlier run, only files that are new since then are stored.
+    """
+    folder = folder or run_dir(spark, "stream_ingest")
+    ingest.start_ingest(ingest.read_log(spark, _log(root)), f"{folder}/actions", f"{folder}/checkpoint").awaitTermination()
+    return ingest.stored_days(spark, f"{folder}/actions")

@@ -14,6 +14,7 @@ to the latest count of every window.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,20 @@ def read_counts(spark: SparkSession, output: str) -> DataFrame:
             .select("window_start", F.col("r.window_end").alias("window_end"), F.col("r.messages").alias("messages")))
 
 
+def finish_present(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+    """Let a timed query work through the files present at its start, then stop it.
+
+    Its first batch begins at once and takes all of them, unless a limit of
+    files per batch is set.
+    """
+    while query.isActive and not query.lastProgress:
+        time.sleep(poll_seconds)
+    query.stop()
+    failure = query.exception()
+    if failure:
+        raise failure
+
+
 def run_to_end(spark: SparkSession, source: str, output: str, checkpoint: str, glob: str | None = None,
                stream_codes: Iterable[str] = STREAM_CODES, max_files_per_trigger: int | None = None) -> None:
     """Process every file present under ``source`` (resuming from the checkpoint), then stop."""
