@@ -1,7 +1,9 @@
 """Joins of labelled samples to dimension and fact tables.
 
 Joins are equi-joins without hints: Spark broadcasts a side whose size is small
-enough, and splits the partitions of a hot user or article otherwise.
+enough, and splits the partitions of a hot user or article otherwise.  It can
+do so only if neither side was aggregated on the join key just before, so
+such a side is stored first; it has one row per key.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickweave import days
 from clickweave.operators.rates import item_channels
+from clickweave.session import materialize
 
 SCORE_COLUMNS = ("doc_score", "user_model_score", "hot_score", "tag_score", "hq_tag_score")
 
@@ -101,7 +104,7 @@ def item_day_metrics(item_features: DataFrame, day: int) -> DataFrame:
 
 def fill_item_defaults(samples: DataFrame, item_features: DataFrame, day: int) -> DataFrame:
     """Left-join completion and stay time by item, 0.0 where missing."""
-    metrics = item_day_metrics(item_features, day)
+    metrics = materialize(item_day_metrics(item_features, day), "item-metrics")
     return (samples.join(metrics, "item_id", "left")
             .withColumn("read_complete", F.coalesce("read_complete", F.lit(0.0)))
             .withColumn("read_time", F.coalesce("read_time", F.lit(0.0))))
@@ -125,5 +128,3 @@ def self_join(df: DataFrame, key: str, left_cols: dict[str, str], right_cols: di
         return rows.select(key, *[F.col(src).alias(out) for out, src in cols.items()])
 
     return side(left_cols, left_where).join(side(right_cols, right_where), key, how)
-
-

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.sampling import SAMPLE_KEY, split_column
+from clickweave.session import materialize
 
 MODEL_FEATURES = ("quality_score", "title_length", "cover_pics", "account_score", "hour", "age")
 KIND_NUMBER = {"gbt": 1, "linear": 2, "logistic": 3}
@@ -36,8 +37,8 @@ def best_item_rows(item_features: DataFrame, day: int) -> DataFrame:
 
 def training_frame(samples: DataFrame, item_features: DataFrame, day: int) -> DataFrame:
     """Samples with the six model features (nulls as 0) from the item's snapshot of the day."""
-    items = best_item_rows(item_features, day).select("item_id", "quality_score", "title_length", "cover_pics",
-                                                      "account_score")
+    items = materialize(best_item_rows(item_features, day).select(
+        "item_id", "quality_score", "title_length", "cover_pics", "account_score"), "item-scores")
     joined = samples.join(items, "item_id", "inner").withColumn("hour", (F.col("hour_key") % 100).cast("double"))
     return joined.select("user_id", "item_id", "hour_key", "action", F.col("label").cast("double").alias("label"),
                          *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES])
@@ -62,10 +63,10 @@ def estimator(kind: str, **params):
     raise ValueError(f"unknown model kind {kind!r}")
 
 
-def fit(train: DataFrame, kind: str, features: Sequence[str] = MODEL_FEATURES, **params) -> PipelineModel:
-    """Assemble the features and fit one model kind."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    return Pipeline(stages=[assembler, estimator(kind, **params)]).fit(train)
+def fit(train: DataFrame, kind: str, features: Sequence[str] | None = MODEL_FEATURES, **params) -> PipelineModel:
+    """Assemble the features and fit one model kind; without ``features`` the frame holds ready vectors."""
+    assembler = [VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")] if features else []
+    return Pipeline(stages=[*assembler, estimator(kind, **params)]).fit(train)
 
 
 def score(model: PipelineModel, df: DataFrame, kind: str,
@@ -95,41 +96,18 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def split_gain_shares(model: PipelineModel, features: Sequence[str] = MODEL_FEATURES) -> list[tuple[str, float]]:
-    """Each feature's share of a tree ensemble's total split gain.
-
-    A split's gain is its impurity decrease times the training rows reaching
-    the node.  The model is small, so its nodes are walked on the driver.
-    """
-    last = model.stages[-1]
-    trees = list(last._java_obj.trees())
-    acc = [0.0] * len(features)
-
-    def walk(node) -> None:
-        if node.getClass().getSimpleName() == "InternalNode":
-            acc[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
-            walk(node.leftChild())
-            walk(node.rightChild())
-
-    for tree in trees:
-        walk(tree.rootNode())
-    total = sum(acc)
-    return [(f, (v / total) if total else 0.0) for f, v in zip(features, acc)]
-
-
 def importances(model: PipelineModel, features: Sequence[str] = MODEL_FEATURES) -> list[tuple[str, float]]:
-    """Split-gain shares (tree models) or coefficients (linear models) by feature name."""
+    """Shares of the split gain (tree models) or coefficients (linear models) by feature name."""
     last = model.stages[-1]
-    if hasattr(last, "featureImportances"):
-        return split_gain_shares(model, features)
-    return list(zip(features, [float(v) for v in last.coefficients.toArray()]))
+    values = last.featureImportances if hasattr(last, "featureImportances") else last.coefficients
+    return list(zip(features, values.toArray().tolist(), strict=True))
 
 
 def run_row(kind: str, day: int, name: str, rmse: float | None, auc: float | None, params: dict,
             imps: list[tuple[str, float]]) -> tuple:
-    """One run-log row: kind number, day, model name, RMSE, AUC, parameters, importances."""
+    """One run-log row: kind number, day, model name, RMSE, AUC, parameters, and the importances that are not 0."""
     return (KIND_NUMBER[kind], str(day), name, rmse, auc, json.dumps(params, sort_keys=True),
-            json.dumps(dict(imps), sort_keys=True))
+            json.dumps({k: v for k, v in imps if v}, sort_keys=True))
 
 
 RUN_LOG_SCHEMA = "kind int, day string, model_name string, rmse double, auc double, params string, importances string"

@@ -51,16 +51,31 @@ def vocab_maps(spark: SparkSession, root: str, day: int = VOCAB_DAY) -> tuple[di
             vocabulary.vocabulary_map(vocab(spark, root, day, codes.CATALOG_SUBCHANNEL)))
 
 
-def algorithm_map(spark: SparkSession, root: str) -> dict[int, int]:
-    """Positions of all recommending algorithms in the action log, as an id → position map."""
-    ids = vocabulary.algorithm_ids(tables.load(spark, root, "raw_actions"))
+def algorithm_map(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, stored: str | None = None) -> dict[int, int]:
+    """Positions of the recommending algorithms as an id → position map.
+
+    They come from the vocabulary ``stored`` by ``publish_algorithms``, which
+    vectors of several days need in order to agree, or else from the day's own log.
+    """
+    if stored:
+        return vocabulary.vocabulary_map(spark.read.parquet(stored), "algorithm_id")
+    ids = vocabulary.algorithm_ids(tables.scan_day_hours(tables.load(spark, root, "raw_actions"), day))
     return vocabulary.vocabulary_map(vocabulary.algorithm_positions(ids), "algorithm_id")
 
 
-def algorithm_block(algorithms: dict[int, int]) -> encoding.Block:
-    """One position per known algorithm."""
+def publish_algorithms(spark: SparkSession, root: str, folder: str, day: int = codes.DEFAULT_DAY, previous: str | None = None) -> DataFrame:
+    """Store the algorithm vocabulary of a day; those in the ``previous`` one keep their positions, new ones follow."""
+    ids = vocabulary.algorithm_ids(tables.scan_day_hours(tables.load(spark, root, "raw_actions"), day))
+    known = spark.read.parquet(previous) if previous else None
+    vocabulary.algorithm_positions(ids, known).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def algorithm_block(algorithms: dict[int, int], size: int = 0) -> encoding.Block:
+    """One position per known algorithm, and spare ones up to ``size``."""
     names = [f"algorithm_{i}" for i in sorted(algorithms, key=algorithms.get)]
-    return lookup_one_hot("algorithm", "algorithm_num", algorithms, names)
+    names += [f"algorithm_spare_{i}" for i in range(len(names), size)]
+    return one_hot("algorithm", F.try_element_at(literal_map(algorithms), F.col("algorithm_num")), len(names), names)
 
 
 def profile_multi_hot(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, vocab_day: int = VOCAB_DAY,
@@ -146,17 +161,17 @@ SCALED_LAST = ("account_score", "attract_point", "read_time", "read_complete", "
                "channel_click_rate", "channel_like_rate", "channel_comment_rate", "algorithm_rate", "is_weekend")
 
 
-SCALED_CHANNELS = 60  # positions kept for channels, so that new ones don't move what follows
+SCALED_CHANNELS, SCALED_ALGORITHMS = 60, 200  # positions kept for these, so that new ones don't move what follows
 
 
 def scaled_layout(chan: dict[int, int], algorithms: dict[int, int]) -> Layout:
-    """Hour 24, gender 3, scaled age, city 6, algorithm, channel (60 or more), 4 scalars, scaled title,
+    """Hour 24, gender 3, scaled age, city 6, algorithm (200 or more), channel (60 or more), 4 scalars, scaled title,
     cover 3, scaled quality, 11 scalars."""
     n1 = [str(k) for k, _ in sorted(chan.items(), key=lambda kv: kv[1])]
     n1 += [f"spare_{i}" for i in range(len(n1), SCALED_CHANNELS)]
     return Layout([
         one_hot("hour", "hour", 24), one_hot("gender", "gender", 3), scalar("age_scaled"),
-        one_hot("city_level", "city_level", 6), algorithm_block(algorithms),
+        one_hot("city_level", "city_level", 6), algorithm_block(algorithms, SCALED_ALGORITHMS),
         sparse("item_channel", "item_channel_hot", len(n1), [f"item_channel_{i}" for i in n1]),
         *[scalar(c) for c in SCALED_FIRST], scalar("title_scaled"),
         lookup_one_hot("cover_pics", F.col("cover_pics").cast("int"), {0: 0, 1: 1, 3: 2}),
@@ -177,35 +192,15 @@ def _hot(ids_col: str, vocab: dict[int, int]) -> F.Column:
                                     lambda p: F.struct(p.cast("int").alias("index"), F.lit(1.0).alias("value"))))
 
 
-def feature_rows(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
-                 vocab_day: int = VOCAB_DAY, maps: tuple[dict, dict] | None = None) -> DataFrame:
-    """Every column the feature layouts read, one row per labelled sample of one day."""
-    return feature_rows_days(spark, root, [day], vocab_day, maps)
-
+def item_dimension(spark: SparkSession, root: str, e: DataFrame, run_days: list[int]) -> DataFrame:
+    """What samples look up by (day, item), one stored row each.
 
-def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int = VOCAB_DAY,
-                      maps: tuple[dict, dict] | None = None) -> DataFrame:
-    """Every column the feature layouts read, one row per labelled sample, for several days in one plan.
-
-    Every lookup is keyed by (day, key): the log is scanned once for all
-    days and each join shuffles once.  The enriched log feeds six branches
-    (labels, cell rates, algorithm rates, item rates, shares, reading
-    habits), so it is materialised once.
+    The snapshot of the day or up to 3 days before, tags dated up to the day, the
+    day's activity around the item in ``e`` and the latest topics of the 8-day look-back.
     """
-
-    run_days = sorted({int(d) for d in run_days})
-    last = run_days[-1]
-    chan, sub = maps or vocab_maps(spark, root, vocab_day)
-    e = materialize(daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"),
-                                      run_days, codes.INGEST_CODES, ENRICHED_COLUMNS))
-    base = label_samples(e, by=("day",)).select(
-        "day", "user_id", "item_id", "hour_key", "label", "action", "gender", "age", "age_band", "city_id",
-        hour_of_key("hour_key").alias("hour"), weekday(F.col("day")).alias("weekday"),
-        is_weekend(F.col("day")).alias("is_weekend"), rates.algorithm_id("ext_info").alias("algorithm_id"),
-        json_integer("ext_info", "algorithm_id").alias("algorithm_num"))
-
-    # Item dimension keyed by (day, item): snapshot of the day or up to 3 days before, tags dated up to
-    # the day, the day's item activity and the latest topics of the 8-day look-back.
+    last = max(run_days)
+    is_click = F.col("action") == codes.CLICK
+    is_exp = F.col("action") == codes.RATE_EXPOSURE
     item_features = tables.load(spark, root, "item_features")
     feat_rows = item_features.where(F.col("day") <= last).withColumnRenamed("day", "fday")
     fanned = daily.fan_out(feat_rows, "fday", run_days, 0, 3)
@@ -214,8 +209,6 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
     snap = fanned.groupBy("day", "item_id").agg(best.alias("r")).select("day", "item_id", "r.*")
     tag_lists = daily.tag_first_days(tables.load(spark, root, "item_tags").where(F.col("day") <= last),
                                      (codes.TAG_LEVEL_CHANNEL, codes.TAG_LEVEL_SUBCHANNEL))
-    is_click = F.col("action") == codes.CLICK
-    is_exp = F.col("action") == codes.RATE_EXPOSURE
 
     def rate(cond):
         return F.try_divide(F.count_if(is_click & cond).cast("double"), F.count_if(is_exp & cond).cast("double"))
@@ -254,6 +247,52 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
                         *[f"click_rate_{b}" for b in codes.AGE_BAND_LABELS],
                         F.coalesce("shares", F.lit(0)).alias("shares"), F.coalesce("likes", F.lit(0)).alias("likes"),
                         F.coalesce("comments", F.lit(0)).alias("comments"), "topics"))
+    return materialize(item_dim, "item-dimension")
+
+
+def profile_blocks(spark: SparkSession, root: str, run_days: list[int], maps: tuple[dict, dict]) -> DataFrame:
+    """Channel and sub-channel blocks of each reader's latest profile, by (day, user)."""
+    uk = ["day", "user_id"]
+    prof_rows = (tables.load(spark, root, "profiles").where((F.col("day") <= max(run_days)) & F.col("profile").isNotNull())
+                 .withColumnRenamed("day", "pday"))
+    latest = (daily.fan_out(prof_rows, "pday", run_days, 0, None).groupBy(*uk)
+              .agg(F.max(F.struct("pday", "profile")).alias("b")).select(*uk, F.col("b.profile").alias("profile")))
+    prof = pf.with_entries(latest, {"ce": "channel_model", "se": "channel_model_beta"})
+    return prof.select(*uk, F.lit(True).alias("has_profile"), profiles.multi_hot(F.col("ce"), maps[0]).alias("user_channels"),
+                       profiles.multi_hot(F.col("se"), maps[1]).alias("user_subchannels"))
+
+
+def feature_rows(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
+                 vocab_day: int = VOCAB_DAY, maps: tuple[dict, dict] | None = None) -> DataFrame:
+    """Every column the feature layouts read, one row per labelled sample of one day."""
+    return feature_rows_days(spark, root, [day], vocab_day, maps)
+
+
+def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int = VOCAB_DAY,
+                      maps: tuple[dict, dict] | None = None) -> DataFrame:
+    """Every column the feature layouts read, one row per labelled sample, for several days in one plan.
+
+    Every lookup is keyed by (day, key): the log is scanned once for all
+    days and each join shuffles once.  The enriched log feeds six branches
+    (labels, cell rates, algorithm rates, item rates, shares, reading
+    habits), so it is materialised once.
+    """
+
+    run_days = sorted({int(d) for d in run_days})
+    last = run_days[-1]
+    is_click = F.col("action") == codes.CLICK
+    is_exp = F.col("action") == codes.RATE_EXPOSURE
+    chan, sub = maps or vocab_maps(spark, root, vocab_day)
+    e = materialize(daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"),
+                                      run_days, codes.INGEST_CODES, ENRICHED_COLUMNS))
+    base = label_samples(e, by=("day",)).select(
+        "day", "user_id", "item_id", "hour_key", "label", "action", "gender", "age", "age_band", "city_id",
+        hour_of_key("hour_key").alias("hour"), weekday(F.col("day")).alias("weekday"),
+        is_weekend(F.col("day")).alias("is_weekend"), rates.algorithm_id("ext_info").alias("algorithm_id"),
+        json_integer("ext_info", "algorithm_id").alias("algorithm_num"))
+
+    dk = ["day", "item_id"]
+    item_dim = item_dimension(spark, root, e, run_days)
     rows = base.join(item_dim, dk, "inner")
     rows = rows.withColumn("channel_id", F.try_element_at(F.col("item_channels"), F.lit(1))) \
         .withColumn("read_complete", F.coalesce("item_read_complete", F.lit(0.0))) \
@@ -280,13 +319,7 @@ def feature_rows_days(spark: SparkSession, root: str, run_days, vocab_day: int =
            .groupBy(*uk).agg(F.max("active_level").alias("active_level")))
     habits = (rows.where(F.col("label") == 1).groupBy(*uk)
               .agg(F.avg("read_time").alias("user_read_time"), F.avg("read_complete").alias("user_read_complete")))
-    prof_rows = (tables.load(spark, root, "profiles").where((F.col("day") <= last) & F.col("profile").isNotNull())
-                 .withColumnRenamed("day", "pday"))
-    latest = (daily.fan_out(prof_rows, "pday", run_days, 0, None).groupBy(*uk)
-              .agg(F.max(F.struct("pday", "profile")).alias("b")).select(*uk, F.col("b.profile").alias("profile")))
-    prof = pf.with_entries(latest, {"ce": "channel_model", "se": "channel_model_beta"})
-    prof = prof.select(*uk, F.lit(True).alias("has_profile"), profiles.multi_hot(F.col("ce"), chan).alias("user_channels"),
-                       profiles.multi_hot(F.col("se"), sub).alias("user_subchannels"))
+    prof = profile_blocks(spark, root, run_days, (chan, sub))
     levels = tables.load(spark, root, "cities").select("city_id", "city_level").dropDuplicates(["city_id"])
     rows = (rows.join(act, uk, "left").join(habits, uk, "left").join(prof, uk, "left")
             .join(levels, "city_id", "left"))
@@ -356,3 +389,28 @@ def learned_features(spark: SparkSession, root: str, day: int = codes.DEFAULT_DA
         "user_id", "item_id", "label", *LEARNED_CATEGORICAL, LEARNED_LAST, *LEARNED_SCALARS,
         weekday(int(day)).alias("weekday")))
     return encoding.assemble_features(rows, learned_layout(rows))
+
+
+def layout_samples(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, vocab_day: int = VOCAB_DAY) -> tuple[DataFrame, dict[str, Layout]]:
+    """The day's sample table encoded in two layouts at once, for readers with a profile.
+
+    Returns ``user_id, item_id, hour, label`` with one vector column per layout,
+    and the layouts: ``scaled`` and ``vocabulary``.
+    """
+    maps = vocab_maps(spark, root, vocab_day)
+    layouts = {"scaled": scaled_layout(maps[0], algorithm_map(spark, root, day)), "vocabulary": dynamic_layout(*maps)}
+    e = materialize(daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"),
+                                      [day], codes.INGEST_CODES, ENRICHED_COLUMNS), "enriched")
+    samples = materialize(sample_table(spark, root, day, e.drop("day")), "samples")
+    items = item_dimension(spark, root, e, [day]).select(
+        "item_id", "item_read_complete", "item_read_time", "comments", "likes", "shares", "click_rate", "click_rate_g1", "click_rate_g2",
+        *[f"click_rate_{b}" for b in codes.AGE_BAND_LABELS], _hot("item_channels", maps[0]).alias("item_channel_hot"),
+        _hot("item_subchannels", maps[1]).alias("item_subchannel_hot"))
+    habits = samples.where("label = 1").groupBy("user_id").agg(F.avg("read_time").alias("user_read_time"), F.avg("read_complete").alias("user_read_complete"))
+    readers = materialize(profile_blocks(spark, root, [day], maps).drop("day").join(habits, "user_id", "left"), "readers")
+    rows = samples.join(items, "item_id", "left").join(readers, "user_id").select(
+        "*", weekday(F.col("day")).alias("weekday"), F.col("algorithm_id").alias("algorithm_num"),
+        (F.col("age") / 50.0).alias("age_scaled"), (F.col("title_length") / 20.0).alias("title_scaled"), (F.col("quality_score") / 17.0).alias("quality_scaled"))
+    keep = ["user_id", "item_id", "hour", "label"]
+    entries = rows.select(*keep, *[encoding.assembled_entries(x).alias(name) for name, x in layouts.items()])
+    return entries.select(*keep, *[encoding.to_vector(F.col(name), x.width).alias(name) for name, x in layouts.items()]), layouts

@@ -7,22 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave import codes
-from clickweave.operators import metrics, models
+from clickweave.operators import encoding, metrics, models, sampling
+from clickweave.plans import features as feat
 from clickweave.plans.samples import labelled
-from clickweave.session import ensure_checkpoint_dir, run_dir
+from clickweave.session import job_dir, materialize, run_dir
 from clickweave.sources import storage, tables
 
 
 def model_frame(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, seed: int = 11) -> DataFrame:
     """The day's labelled samples with model features and a train/test split, cut from its lineage.
 
-    The frame is checkpointed to the shared folder: it feeds several passes
-    of the estimator, and a lost executor then recomputes from the stored
-    copy instead of re-running the joins.
+    The frame is stored in the shared folder: it feeds several passes of the
+    estimator, and a lost executor then recomputes from the stored copy
+    instead of re-running the joins.
     """
-    ensure_checkpoint_dir(spark)
     frame = models.training_frame(labelled(spark, root, day), tables.load(spark, root, "item_features"), day)
-    return models.split_frame(frame, seed).checkpoint(eager=True)
+    return materialize(models.split_frame(frame, seed), "model-frame")
+
+
+def log_runs(spark: SparkSession, kind: str, rows: list[tuple], log: str | None = None) -> DataFrame:
+    """Append rows to the run log, which all runs share unless ``log`` names another folder; returns them."""
+    new = spark.createDataFrame(rows, models.RUN_LOG_SCHEMA)
+    storage.append_partition(new.coalesce(1), log or job_dir(spark, "run_log"), {"kind": models.KIND_NUMBER[kind]})
+    return new
 
 
 def _train_and_score(spark: SparkSession, root: str, kind: str, day: int, folder: str | None,
@@ -41,15 +48,14 @@ def _train_and_score(spark: SparkSession, root: str, kind: str, day: int, folder
     loaded = models.load_model(path)
     scored = models.score(loaded, test, kind)
     if log:
-        written = scored.checkpoint(eager=True)
+        written = materialize(scored, "scores")
         err = metrics.rmse(written).first()["rmse"]
         auc = metrics.roc_auc(written).first()["auc"]
         params = {p.name: v for p, v in model.stages[-1].extractParamMap().items()
                   if p.name in ("maxIter", "maxDepth", "stepSize", "minInfoGain", "subsamplingRate", "regParam",
                                 "elasticNetParam")}
         row = models.run_row(kind, day, path.rsplit("/", 1)[-1], err, auc, params, models.importances(model))
-        storage.append_partition(spark.createDataFrame([row], models.RUN_LOG_SCHEMA).drop("kind"),
-                                 f"{folder}/run_log", {"kind": models.KIND_NUMBER[kind]})
+        log_runs(spark, kind, [row])
         return written
     return scored
 
@@ -70,7 +76,7 @@ def train_gbt(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, fold
 
 
 def explain_model(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
-    """Each feature's share of the boosted-tree click model's split gain (tree-weighted)."""
+    """Each feature's share of the boosted-tree click model's split gain."""
     frame = model_frame(spark, root, day)
     model = models.fit(frame.where(F.col("split") == "train"), "gbt")
     return spark.createDataFrame(models.importances(model), "feature string, importance double")
@@ -79,31 +85,64 @@ def explain_model(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY)
 DEFAULT_GRID = {"maxDepth": [3, 4], "stepSize": [0.05, 0.1]}
 
 
-def run_experiment(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, kind: str = "gbt",
-                   grid: dict | None = None, folder: str | None = None) -> DataFrame:
-    """For each parameter set: fit on 70%, score 30%, RMSE and within-user AUC, save, log a run row.
+def layout_frame(spark: SparkSession, root: str, day: int) -> tuple[DataFrame, dict[str, encoding.Layout]]:
+    """Samples encoded in every full layout, with one train/test split for all, stored."""
+    rows, layouts = feat.layout_samples(spark, root, day)
+    split = sampling.split_column(("user_id", "item_id", "hour"), (0.7, 0.3), ("train", "test"), 11, salt="layout-split")
+    return materialize(rows.withColumn("split", split), "layout-frame"), layouts
+
 
-    The parameter sets come from Spark ML's ``ParamGridBuilder`` over the
-    estimator's parameters.  Returns the run log written by this experiment.
+def _fit_layout(frame: DataFrame, layout: encoding.Layout, name: str, day: int, kind: str, params: dict, folder: str,
+                suffix: str) -> tuple[tuple, float | None]:
+    """Fit one model on a layout's vectors, save it with its feature names, and measure it on the held-out rows.
+
+    Returns its run-log row and the error of predicting the training mean.
+    """
+    rows = frame.select("user_id", "item_id", F.col("label").cast("double").alias("label"), F.col(name).alias("features"), "split")
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    mean = train.agg(F.avg("label")).first()[0]
+    if mean is None or test.isEmpty():
+        return models.run_row(kind, day, "", None, None, params | {"layout": name}, []), None
+    model = models.fit(train, kind, None, **params)
+    path = models.save_model(model, folder, kind, suffix)
+    encoding.feature_names(frame.sparkSession, layout).write.parquet(f"{path}_features")
+    scored = materialize(models.score(model, test, kind), "scores")
+    error, base = metrics.rmse(scored).first()["rmse"], metrics.rmse(scored.withColumn("score", F.lit(mean))).first()["rmse"]
+    auc = metrics.within_user_auc(scored).first()["auc"]
+    found = models.importances(model, layout.names())
+    return models.run_row(kind, day, path.rsplit("/", 1)[-1], error, auc, params | {"layout": name}, found), base
+
+
+def run_experiment(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, kind: str = "gbt", grid: dict | None = None,
+                   layout: str = "scaled", folder: str | None = None, log: str | None = None) -> DataFrame:
+    """For each parameter set: fit on 70% of the samples, score 30%, and log error and within-user AUC.
+
+    Samples are encoded in a full ``layout`` (scaled or vocabulary).  Models are
+    saved with their feature names.  Returns the rows this experiment adds to the run log.
     """
     grid = grid or DEFAULT_GRID
     folder = folder or run_dir(spark, f"{kind}_experiment")
-    frame = model_frame(spark, root, day)
-    train = frame.where(F.col("split") == "train")
-    test = frame.where(F.col("split") == "test")
+    frame, layouts = layout_frame(spark, root, day)
     est = models.estimator(kind)
     builder = ParamGridBuilder()
     for name in sorted(grid):
         builder = builder.addGrid(est.getParam(name), list(grid[name]))
-    for run, param_map in enumerate(builder.build()):
-        params = {p.name: v for p, v in param_map.items()}
-        model = models.fit(train, kind, **params)
-        path = models.save_model(model, folder, kind, suffix=f"_{run}")
-        scored = models.score(model, test, kind).checkpoint(eager=True)
-        err = metrics.rmse(scored).first()["rmse"]
-        wauc = metrics.within_user_auc(scored).first()["auc"]
-        row = models.run_row(kind, day, path.rsplit("/", 1)[-1], err, wauc, params, models.importances(model))
-        storage.append_partition(spark.createDataFrame([row], models.RUN_LOG_SCHEMA).drop("kind"),
-                                 f"{folder}/run_log", {"kind": models.KIND_NUMBER[kind]})
-    log = storage.read_table(spark, f"{folder}/run_log")
-    return log.select(F.col("kind").cast("int"), "day", "model_name", "rmse", "auc", "params", "importances")
+    sets = [{p.name: v for p, v in param_map.items()} for param_map in builder.build()]
+    return log_runs(spark, kind, [_fit_layout(frame, layouts[layout], layout, day, kind, params, folder, f"_{run}")[0]
+                                  for run, params in enumerate(sets)], log)
+
+
+def compare_feature_layouts(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, kind: str = "gbt",
+                            folder: str | None = None, log: str | None = None) -> DataFrame:
+    """Fit the same model on two full feature layouts of the same samples and compare them on the same held-out rows.
+
+    Errors stand beside that of predicting the training mean.  Each model is saved with its feature names and logged.
+    """
+    folder = folder or run_dir(spark, "layout_comparison")
+    frame, layouts = layout_frame(spark, root, day)
+    sizes = frame.agg(F.count_if(F.col("split") == "train"), F.count_if(F.col("split") == "test")).first()
+    runs = {name: _fit_layout(frame, x, name, day, kind, {}, folder, f"_{name}") for name, x in layouts.items()}
+    log_runs(spark, kind, [row for row, _ in runs.values()], log)
+    return spark.createDataFrame(
+        [(name, layouts[name].width, *sizes, row[3], base, row[4]) for name, (row, base) in runs.items()],
+        "layout string, width int, train_rows long, test_rows long, rmse double, base_rmse double, auc double")

@@ -170,7 +170,7 @@ def latest_item_rows(item_features: DataFrame, day: int, offsets=(1, 2, 3)) -> D
     return rows.groupBy("item_id").agg(best.alias("r")).select("item_id", "r.*")
 
 
-def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
+def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, e: DataFrame | None = None) -> DataFrame:
     """The 41-column labelled sample table of one day, as a lazy plan.
 
     Item-keyed lookups (snapshot, channel, completion) are combined into one
@@ -178,9 +178,10 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
     rate and algorithm tables hold one row per cell and adaptive execution
     broadcasts them from their measured size; cities are broadcast after a
     row-count check.  Missing account and ranker scores become 0.0, and a
-    row with any negative or missing numeric column is dropped.
+    row with any negative or missing numeric column is dropped.  ``e`` may give
+    the enriched day if it is stored already.
     """
-    e = materialize(enriched(spark, root, day))
+    e = materialize(enriched(spark, root, day)) if e is None else e
     base = samples.label_samples(e)
     ctx = base.select("user_id", "item_id", "hour_key", "label", "gender", "age", "age_band", "city_id",
                       rates.algorithm_id("ext_info").alias("algorithm_id"), hour_of_key("hour_key").alias("hour"),
@@ -192,11 +193,10 @@ def sample_table(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -
     items = latest_item_rows(item_features, day)
     chans = rates.item_channels(tables.load(spark, root, "item_tags"), day).select("item_id", "channel_id").distinct()
     metrics_d = joins.item_day_metrics(item_features, day)
-    item_dim = (items.join(chans, "item_id", "inner").join(metrics_d, "item_id", "left")
-                .select("item_id", "content_id", "title_length", "cover_pics", "quality_score",
-                        "account_score", "title_ellipsis", *tables.ACCOUNT_SCORES, "channel_id",
-                        F.coalesce("read_complete", F.lit(0.0)).alias("read_complete"),
-                        F.coalesce("read_time", F.lit(0.0)).alias("read_time")))
+    item_dim = materialize(items.join(chans, "item_id", "inner").join(metrics_d, "item_id", "left").select(
+        "item_id", "content_id", "title_length", "cover_pics", "quality_score", "account_score", "title_ellipsis",
+        *tables.ACCOUNT_SCORES, "channel_id", F.coalesce("read_complete", F.lit(0.0)).alias("read_complete"),
+        F.coalesce("read_time", F.lit(0.0)).alias("read_time")), "item-dimension")
     act = (tables.load(spark, root, "user_activity").where(F.col("day") == int(day))
            .select("user_id", "active_level").distinct())
     levels = tables.load(spark, root, "cities").select("city_id", "city_level").distinct()

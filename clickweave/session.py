@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for every job: adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions (one user or
@@ -70,23 +70,19 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/clickweave/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared folder; returns the folder."""
-    sc = spark.sparkContext
-    found = sc.getCheckpointDir()
-    if found:
-        return found
-    folder = shared_dir(spark)
-    sc.setCheckpointDir(folder)
-    return folder
+def job_dir(spark: SparkSession, name: str) -> str:
+    """The folder in which all runs of a job keep something together, such as a log."""
+    return f"{shared_dir(spark)}/clickweave/{name}"
 
 
-def materialize(df):
-    """Write a frame that several branches of a job read to the shared checkpoint folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write a frame that several branches of a job read to the shared folder, and read it back.
 
-    The stored copy cuts the lineage: later branches read it instead of
-    re-scanning and re-joining the inputs, and a lost executor recomputes
-    from the stored files.
+    Later branches read only the columns they need of it instead of joining the
+    inputs again, and a lost executor recomputes from the stored files.  A join
+    whose small side was aggregated on the join key also needs this: Spark can
+    split the partition of a hot key only where both sides are read for the join.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,8 +1,11 @@
+import json
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from clickweave.operators import metrics, models
+from clickweave.operators import encoding, metrics, models
+from clickweave.plans import models as jobs
 
 
 def _planted(spark, n=4000):
@@ -36,3 +39,30 @@ def test_gbt_importances_sum_to_one(spark):
     imps = dict(models.importances(model))
     assert abs(sum(imps.values()) - 1) < 1e-6
     assert max(imps, key=imps.get) == "quality_score"
+
+
+def test_layouts_share_a_split_and_the_log_grows(spark, monkeypatch, tmp_path):
+    layouts = {"scaled": encoding.Layout([encoding.scalar("quality_score"), encoding.scalar("hour")]), "vocabulary": encoding.Layout([encoding.scalar("hour")])}
+    rows = _planted(spark, 3000).select("*", *[encoding.to_vector(encoding.assembled_entries(x), x.width).alias(name) for name, x in layouts.items()])
+    monkeypatch.setattr(jobs.feat, "layout_samples", lambda *_: (rows, layouts))
+    log, folder = str(tmp_path / "log"), str(tmp_path / "models")
+    for runs in (1, 2):
+        got = {r.layout: r for r in jobs.compare_feature_layouts(spark, "", folder=folder, log=log).collect()}
+        assert spark.read.parquet(log).count() == 2 * runs
+    a, b = got["scaled"], got["vocabulary"]
+    assert (a.width, b.width) == (2, 1) and (a.train_rows, a.test_rows, a.base_rmse) == (b.train_rows, b.test_rows, b.base_rmse)
+    assert a.train_rows + a.test_rows == 3000 and 0.25 < a.test_rows / 3000 < 0.35
+    assert a.rmse < a.base_rmse and a.rmse < b.rmse and a.auc is None  # no reader has two samples here
+    names = [x for x in os.listdir(folder) if x.endswith("_scaled_features")]
+    assert [r.name for r in spark.read.parquet(f"{folder}/{names[0]}").orderBy("position").collect()] == ["quality_score", "hour"]
+    run = jobs.run_experiment(spark, "", grid={"maxDepth": [1, 2]}, folder=folder, log=log)
+    assert sorted(json.loads(r.params)["maxDepth"] for r in run.collect()) == [1, 2]
+    assert spark.read.parquet(log).count() == 6
+
+
+def test_layouts_without_held_out_rows(spark, monkeypatch, tmp_path):
+    layouts = {"scaled": encoding.Layout([encoding.scalar("hour")])}
+    rows = _planted(spark, 0).select("*", encoding.to_vector(encoding.assembled_entries(layouts["scaled"]), 1).alias("scaled"))
+    monkeypatch.setattr(jobs.feat, "layout_samples", lambda *_: (rows, layouts))
+    got = jobs.compare_feature_layouts(spark, "", folder=str(tmp_path / "models"), log=str(tmp_path / "log")).collect()
+    assert [tuple(r) for r in got] == [("scaled", 1, 0, 0, None, None, None)]

@@ -53,3 +53,11 @@ def test_complete_samples_lack_nothing(spark, sf001):
 def test_cohort_layout_is_314_wide(spark, sf001):
     chan, _ = features.vocab_maps(spark, sf001)
     assert features.scaled_layout(chan, features.algorithm_map(spark, sf001)).width == 314
+
+
+def test_stored_algorithms_keep_their_positions(spark):
+    ids = lambda *x: spark.createDataFrame([(i,) for i in x], "algorithm_id long")
+    first = vocabulary.algorithm_positions(ids(9, 10, 9, 30))
+    later = vocabulary.algorithm_positions(ids(30, 2, 11), first)
+    assert vocabulary.vocabulary_map(first, "algorithm_id") == {9: 0, 10: 1, 30: 2}
+    assert vocabulary.vocabulary_map(later, "algorithm_id") == {9: 0, 10: 1, 30: 2, 2: 3, 11: 4}
