@@ -169,11 +169,11 @@ def _links_between_components(members: DataFrame, links: DataFrame, reached: Dat
     cells = apart.select("reference", "id", F.explode("difference").alias("shingle"))
     uses = cells.groupBy("reference", "shingle").agg(F.count("*").alias("uses")).where("uses > 1")
     shared = stored(cells.join(uses, ["reference", "shingle"]), "shared-differences")
-    most = (100 - SIMILARITY) / (100 + SIMILARITY) * (1 + 100 / SIMILARITY)  # how far two similar sets differ, against the size of one
+    most = F.floor(F.col("n") * (100 - SIMILARITY) / SIMILARITY)  # how far a set can differ from one that is similar to it
     rarest_first = Window.partitionBy("reference", "id").orderBy(F.col("uses").desc(), "shingle")
     sizes = apart.select("reference", "id", F.size("difference").alias("d"))
     prefix = (shared.withColumn("after", F.row_number().over(rarest_first)).join(sizes, ["reference", "id"]).join(spokes, ["reference", "id"])
-              .where(F.col("after") >= F.col("d") - F.floor(F.col("n") * most)).select("reference", "shingle", "id", "n", "d", "after", "component", "outside"))
+              .where(F.col("after") >= F.col("d") - most).select("reference", "shingle", "id", "n", "d", "after", "component", "outside"))
     prefix = stored(prefix, "difference-prefixes")
     other = prefix.select("reference", "shingle", F.col("id").alias("id_b"), F.col("n").alias("n_b"), F.col("d").alias("d_b"), F.col("after").alias("after_b"), F.col("component").alias("component_b"))
     reach = (F.col("n") + F.col("n_b")) * (100 - SIMILARITY) / (100 + SIMILARITY)

@@ -12,6 +12,7 @@ import textwrap
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,17 @@ def test_near_duplicates_of_a_large_family_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group))
 
 
+def test_links_at_exactly_the_limit_between_components(spark):
+    reference = [*range(1, 10)]
+    small = [*range(20, 29)]
+    sets = {1: reference, 2: [*reference, 99], 3: small, 4: [*small, 1, 2, 3]}  # 3 and 4 share 9 of 12; what only 4 has comes first by rarity
+    made = spark.createDataFrame([(i, bytearray(np.array(x, np.uint64).tobytes())) for i, x in sets.items()], "doc_id long, shingles binary")
+    members = spark.createDataFrame([(7, i, len(x)) for i, x in sets.items()], "key long, id long, n long")
+    links = near_duplicates._links_between_components(
+        members, spark.createDataFrame([(1, 2)], "a long, b long"), spark.createDataFrame([(1, 1), (2, 1)], "node long, component long"), made)
+    assert [tuple(r) for r in links.collect()] == [(3, 4)]
+
+
 def test_components_of_a_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
@@ -293,7 +305,6 @@ def test_wrapped_licence_paragraphs(spark):
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer folder")
 def test_tokens_equal_the_reference_encoder_and_decode_back(spark, docs, rows, empty):
-    import numpy as np
     import tiktoken
     path = byte_bpe.vocabulary_path()
     direct = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
