@@ -22,6 +22,8 @@ texts hold no licence; of equally good templates the first by name is reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from clickweave.llm.decontamination import words
 from clickweave.llm.license_templates import TEMPLATES
 
 THRESHOLD = 0.8
+BLOCK = 1000  # words of a text whose runs are compared at a time
 
 
 def bigrams(tokens: Column) -> Column:
@@ -37,6 +40,11 @@ def bigrams(tokens: Column) -> Column:
     return F.array_distinct(F.when(F.size(tokens) > 0, pairs).otherwise(F.array().cast("array<string>")))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An expression of a value that is computed once; Spark may copy a plain column into every place that uses it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def template_bigrams(spark: SparkSession) -> DataFrame:
     """The templates' bigrams: ``license, template, size, bigram``."""
     rows = [(name, i, text) for name, texts in sorted(TEMPLATES.items()) for i, text in enumerate(texts)]
@@ -62,26 +70,41 @@ def anchors(threshold: float) -> list[tuple[str, str, int, int, str | None, str
     return found
 
 
+def _blocks(docs: DataFrame, reach: int) -> DataFrame:
+    """Texts as blocks of words with their lines, each with ``reach`` words around it: ``cells``, the block's own from ``lead`` on.
+
+    However long a text and however many anchors it holds, only one block's runs are in memory at a time.
+    """
+    cells = F.flatten(F.transform(F.split("text", "\n"), lambda x, i: F.transform(words(x), lambda w: F.struct(w.alias("word"), i.alias("line")))))
+    blocks = lambda every: F.transform(F.sequence(F.lit(0), F.greatest(F.size(every) - 1, F.lit(0)), F.lit(BLOCK)), lambda b: F.struct(
+        F.least(b, F.lit(reach)).alias("lead"),
+        F.slice(every, F.greatest(b - reach, F.lit(0)) + 1, F.least(b, F.lit(reach)) + BLOCK + reach).alias("cells")))
+    return docs.select("doc_id", F.xxhash64("text").alias("_text"), F.explode(_once(cells, blocks)).alias("_block")).select(
+        "doc_id", "_text", "_block.*").where(F.size("cells") > 0)
+
+
 def license_runs(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Runs of words that match a template: ``doc_id, _text, line, last, license, score`` with their first and last line."""
     rows = anchors(threshold)
     reach = max(row[3] for row in rows)
     table = docs.sparkSession.createDataFrame(rows, "word string, license string, before int, length int, left_word string, right_word string, words array<string>")
     table = table.select("*", bigrams(F.col("words")).alias("pairs")).drop("words")
-    cells = F.flatten(F.transform(F.split("text", "\n"), lambda x, i: F.transform(words(x), lambda w: F.struct(w.alias("word"), i.alias("line")))))
-    split = docs.select("doc_id", F.xxhash64("text").alias("_text"), cells.alias("_cells"))
-    near = F.array_compact(F.transform("_cells", lambda c, i: F.when(c.word.isin(sorted({row[0] for row in rows})), i)))
-    around = F.transform(near, lambda i: F.struct(F.least(i, F.lit(reach)).alias("at"), F.slice(
-        "_cells", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach).alias("context")))
-    places = split.select("doc_id", "_text", F.explode(around).alias("_place")).select("doc_id", "_text", "_place.at", "_place.context")
+    # an anchor counts only beside a word that a template has beside it
+    beside = sorted({f"{row[4]} {row[0]}" for row in rows if row[4]} | {f"{row[0]} {row[5]}" for row in rows if row[5]})
+    pair = lambda i: F.concat_ws(" ", F.get("cells", i).word, F.get("cells", i + 1).word).isin(beside)
+    own = F.sequence(F.col("lead"), F.least(F.size("cells"), F.col("lead") + BLOCK) - 1)
+    at_anchor = lambda i: F.get("cells", i).word.isin(sorted({row[0] for row in rows})) & (pair(i) | pair(i - 1))
+    around = F.transform(F.filter(own, at_anchor), lambda i: F.struct(F.least(i, F.lit(reach)).alias("at"), F.slice(
+        "cells", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach).alias("context")))
+    places = _blocks(docs, reach).select("doc_id", "_text", F.explode(around).alias("_place")).select("doc_id", "_text", "_place.at", "_place.context")
     places = places.withColumn("word", F.get("context", F.col("at")).word)
-    beside = (F.get("context", F.col("at") - 1).word == F.col("left_word")) | (F.get("context", F.col("at") + 1).word == F.col("right_word"))
+    fits = (F.get("context", F.col("at") - 1).word == F.col("left_word")) | (F.get("context", F.col("at") + 1).word == F.col("right_word"))
     run = F.slice("context", F.greatest(F.col("at") - F.col("before"), F.lit(0)) + 1, F.col("length"))
-    runs = places.join(F.broadcast(table), "word").where(beside).select("doc_id", "_text", "license", "pairs", run.alias("run"))
-    runs = runs.select("doc_id", "_text", "license", "pairs", F.get("run", F.lit(0)).line.alias("line"), F.element_at("run", -1).line.alias("last"),
-                       bigrams(F.col("run.word")).alias("own"))
-    score = 2 * F.size(F.array_intersect("own", "pairs")) / (F.size("own") + F.size("pairs"))
-    return runs.select("doc_id", "_text", "line", "last", "license", score.alias("score")).where(F.col("score") >= threshold).distinct()
+    dice = lambda own: 2 * F.size(F.array_intersect(own, "pairs")) / (F.size(own) + F.size("pairs"))
+    runs = places.join(F.broadcast(table), "word").where(fits).select(
+        "doc_id", "_text", "license", _once(run, lambda r: F.struct(
+            F.get(r, F.lit(0)).line.alias("line"), F.element_at(r, -1).line.alias("last"), _once(_once(r.word, bigrams), dice).alias("score"))).alias("match"))
+    return runs.select("doc_id", "_text", "match.line", "match.last", "license", "match.score").where(F.col("score") >= threshold).distinct()
 
 
 def license_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -91,11 +114,11 @@ def license_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
                          .select(F.explode(words(F.col("text"))).alias("word")).distinct().collect()})
     least = threshold / (2 - threshold)
     lines = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.split("text", "\n")).alias("line", "_line"))
-    lines = lines.withColumn("_words", words(F.col("_line"))).where(F.size("_words") > 0)
     # each word outside the vocabulary spoils a bigram at least every other word
-    known = F.size(F.filter("_words", lambda w: w.isin(vocabulary)))
-    lines = lines.where(known >= F.size("_words") * least).select("doc_id", "_text", "line", bigrams(F.col("_words")).alias("_pairs"))
-    cells = lines.select("doc_id", "_text", "line", F.size("_pairs").alias("_size"), F.explode("_pairs").alias("bigram"))
+    likely = lambda own: F.when(F.size(F.filter(own, lambda w: w.isin(vocabulary))) >= F.size(own) * least, bigrams(own))
+    sized = lambda pairs: F.transform(pairs, lambda x: F.struct(F.size(pairs).alias("_size"), x.alias("bigram")))
+    cells = lines.select("doc_id", "_text", "line", F.explode(_once(_once(words(F.col("_line")), likely), sized)).alias("_cell")).select(
+        "doc_id", "_text", "line", "_cell.*")
     near = (F.col("_size") >= least * F.col("size")) & (F.col("size") >= least * F.col("_size"))
     shared = (cells.join(F.broadcast(template_bigrams(spark)), "bigram").where(near)
               .groupBy("doc_id", "_text", "line", "license", "template", "_size", "size").agg(F.count_distinct("bigram").alias("common")))

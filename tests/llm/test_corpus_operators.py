@@ -294,6 +294,35 @@ def test_licence_lines(spark, docs, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licence_lines_match_a_direct_search(spark):
+    rng = random.Random(14)
+    split = lambda text: "".join(c.lower() if c.isalnum() else " " for c in text).split()
+    pairs = lambda words: set(zip(words, [*words[1:], ""], strict=True)) if len(words) == 1 else set(zip(words, words[1:], strict=False))
+    templates = [(name, pairs(split(text))) for name, texts in sorted(TEMPLATES.items()) for text in texts]
+    lines = []
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            words = text.split()
+            for _ in range(4):  # drop, change and add words around the limit
+                own = [rng.choice([w, w, w, w, w, w, w, "", "licence", f"{w} the"]) for w in words] if rng.random() < 0.8 else words[:rng.randint(1, len(words))]
+                lines.append(" ".join(own))
+    want = {}
+    for i, line in enumerate(lines):
+        own = pairs(split(line))
+        score, name = max(((2 * len(own & t) / (len(own) + len(t)), name) for name, t in templates), key=lambda x: (x[0], [-ord(c) for c in x[1]]), default=(0, ""))
+        if own and score >= licenses.THRESHOLD:
+            want[i] = (name, round(score, 9))
+    made = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    assert {r.doc_id: (r.license, round(r.score, 9)) for r in licenses.license_lines(made).collect()} == want
+    assert len(lines) / 5 < len(want) < len(lines)
+
+
+def test_long_texts_full_of_licence_words(spark):
+    made = [(1, "license " * 130_000), (2, "software\nis provided " * 10_000 + TEMPLATES["ISC"][0]), (3, "mit license apache " * 20_000)]
+    got = {r.doc_id: [x.license for x in r.licenses] for r in licenses.scan_licenses(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert got[1] == [] and got[2] == ["ISC"]
+
+
 def test_wrapped_licence_paragraphs(spark):
     long = [(name, text) for name, texts in sorted(TEMPLATES.items()) for text in texts if len(text) > 120]
     made = [(i, "Some text here.\n" + "\n".join(f"# {x}" for x in textwrap.wrap(text, 76)) + "\n\nint x = 1;") for i, (_, text) in enumerate(long)]
