@@ -155,25 +155,27 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     place = F.struct(*PLACE)
     found = stored(_stretches(docs, min_words), "stretches")
-    anchors = (found.groupBy("anchor").agg(F.count("*").alias("uses"), F.min("digest").alias("low"), F.max("digest").alias("high"))
-               .where("uses > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")))
+    # stored before they are joined, as Spark splits the partition of a common anchor only then
+    anchors = stored(found.groupBy("anchor").agg(F.count("*").alias("uses"), F.min("digest").alias("low"), F.max("digest").alias("high"))
+                     .where("uses > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "shared-anchors")
     shared = stored(found.join(anchors, "anchor").drop("anchor"), "shared-stretches")
     first = stored(shared.groupBy("digest").agg(F.min(F.struct(*PLACE, "n", "differ")).alias("first")), "first-stretches")
     whole = shared.join(first, "digest").where(place != F.struct(*(F.col("first")[x].alias(x) for x in PLACE))).select(*PLACE, "n")
 
     edges = stored(_single_windows(docs, _ranges(first.select("first.*").where("differ")), min_words), "edge-windows")
-    earliest = edges.groupBy("digest").agg(F.count("*").alias("uses"), F.min(place).alias("first")).where("uses > 1").select("digest", "first")
+    earliest = stored(edges.groupBy("digest").agg(F.count("*").alias("uses"), F.min(place).alias("first"))
+                      .where("uses > 1").select("digest", "first"), "first-windows")
     single = edges.join(earliest, "digest").where(place != F.col("first")).select(*PLACE, F.lit(1).alias("n"))
     return _ranges(whole.union(single))
 
 
-def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, removed_column: str = "removed") -> DataFrame:
     """All documents and columns, with repeated passages cut from ``text``.
 
-    Adds ``removed``, the cut parts as character positions in the original text;
-    an input column of that name is replaced.
+    Adds ``removed_column``, the cut parts as character positions in the original
+    text; an input column of that name is replaced.
     """
-    docs = docs.drop("removed")
+    docs = docs.drop(removed_column)
     names = docs.columns
     repeats = find_repeats(docs, min_words).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_text"), F.col("ranges").alias("_repeats"))
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -193,9 +195,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                         at = cut["end"]
                     texts[i] = "".join([*kept, texts[i][at:]])
                 columns = [pa.array(texts, piece.column("text").type) if name == "text" else piece.column(name) for name in names]
-                yield pa.record_batch([*columns, pa.array(removed, spans)], [*names, "removed"])
+                yield pa.record_batch([*columns, pa.array(removed, spans)], [*names, removed_column])
 
-    schema = docs.withColumn("removed", F.lit(None).cast("array<struct<start:int,end:int>>")).schema
+    schema = docs.withColumn(removed_column, F.lit(None).cast("array<struct<start:int,end:int>>")).schema
     same = (docs["doc_id"] == repeats["_id"]) & (F.xxhash64(docs["text"]) == repeats["_text"])
     return docs.join(repeats, same, "left").select(*(docs[x] for x in names), "_repeats").mapInArrow(run, schema)
 
