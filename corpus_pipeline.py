@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
-    cut = repeated_text.remove_repeats(docs)
-    emptied = (F.size("removed") > 0) & ~F.col("text").rlike(r"[\p{L}\p{N}]")
+    cut = repeated_text.remove_repeats(docs, removed_column="_cut_parts")
+    emptied = (F.size("_cut_parts") > 0) & ~F.col("text").rlike(r"[\p{L}\p{N}]")
     cut = cut.where(~emptied)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
