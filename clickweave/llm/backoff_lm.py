@@ -1,177 +1,84 @@
-"""Score texts with a Katz backoff bigram model counted over the whole corpus.
+"""Score texts with a Katz backoff n-gram model counted over the whole corpus.
 
 Counts are discounted by Good-Turing estimates; what a history loses goes to the
-words never seen after it, in proportion to their unigram probability, with a
-backoff weight that makes the probabilities of each history sum to one exactly.
-A text's tokens are its words, A-Z in lower case, and one end.  All words that
-training lacks share one outcome of the vocabulary.
-
-Neither the counts nor the model fit one machine, and a row per token would be
-several times the corpus.  Texts are therefore packed into blocks, each with
-its distinct words and bigrams.  A block asks for the totals of its n-grams:
-the questions are partitioned by n-gram hash, each partition adds up the counts
-of all blocks and answers every block in the order of its questions.  A second
-round gathers, per history, the probability mass of the continuations seen,
-which gives the backoff weights.  A frequent word appears once per block, so no
-partition grows with it.
-
-Null and empty texts consist of the end alone.  Rows without a ``doc_id`` are
-scored like others.
+words never seen after it, in proportion to their probability after the history
+without its first word, with a backoff weight that makes the probabilities of
+each history sum to one exactly.  A text's tokens are its words, A-Z in lower
+case, and one end.  All words that training lacks share one outcome of the
+vocabulary.
+
+The n-grams of all sizes lie in one table, partitioned by size, with a plain row
+for each distinct n-gram of the corpus.  N-grams that only unseen texts hold are
+rows with a count of zero, so each size is evaluated in one join with the size
+below.  Tasks count their own n-grams before the shuffle; the rows grow with the
+distinct n-grams of the corpus, and no history, word or text has to fit one task.
+
+Null and empty texts consist of the end alone.  Rows without a ``doc_id`` and
+repeated rows are scored like others, each row by itself; other columns are
+ignored.  An empty table gives no rows; without training texts every word has
+probability one, as the only outcome known.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.llm.quality import in_fold
 from clickweave.llm.storage import stored
 from clickweave.llm.texts import hash_words, mix, pieces, strings
+from clickweave.session import run_dir
 
-BLOCK_TOKENS = 4_000_000
+ORDER = 3
 RELIABLE = 5  # counts above this are discounted by half a count only
-COUNT_UNIT, CHANCE_UNIT = 2.0 ** 20, 2.0 ** 50  # sums are kept as whole numbers: compact, and equal in any order
+COUNTED_BYTES = 4 << 20  # text whose n-grams a task counts together
 START, END = np.uint64(2), np.uint64(4)
+NGRAMS = "key long, history long, suffix long, count long, n int"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compressed bytes; equal positions of all values lie together, which compresses best."""
-    spread = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-    return np.int64(len(spread)).tobytes() + pa.compress(spread, codec="zstd", asbytes=True)
-
-
-def _unpack(data: bytes, kind: type) -> np.ndarray:
-    size = int(np.frombuffer(data[:8], np.int64)[0])
-    spread = np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b"", np.uint8)
-    return np.ascontiguousarray(spread.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
-
-
-@dataclass
-class Block:
-    """Some texts as numbers: distinct word hashes, tokens as positions among them, and where texts begin."""
-
-    words: np.ndarray
-    tokens: np.ndarray
-    first: np.ndarray
-    train: np.ndarray
-
-    def __post_init__(self) -> None:
-        before = np.concatenate([[0], self.tokens[:-1]]).astype(np.int64)
-        before[self.first[:-1]] = len(self.words)  # the start of a text
-        self.pairs, self.pair_of_token = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
-        self.history, self.word = self.pairs // len(self.words), self.pairs % len(self.words)
-        self.histories = np.concatenate([self.words, [START]])
-        bigrams = mix(self.histories[self.history] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.word]) | np.uint64(1)
-        self.keys = np.concatenate([self.words, bigrams])  # even keys are words, odd keys bigrams
-
-    def counts(self) -> np.ndarray:
-        """How often the training texts of this block hold each key."""
-        learnt = np.repeat(self.train, np.diff(self.first))
-        return np.concatenate([np.bincount(self.tokens[learnt], minlength=len(self.words)),
-                               np.bincount(self.pair_of_token[learnt], minlength=len(self.pairs))])
+def _ngrams(texts: list[str], order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Hashes of the n-grams that end at each position, one array per size; which positions are tokens; tokens per text.
 
+    Each text is preceded by as many starts as the longest history needs.  The
+    history of an n-gram is the shorter n-gram that ends one position earlier,
+    its suffix the shorter one that ends at the same position.
+    """
+    found = hash_words(texts)
+    begin, end = found.first[:-1], found.first[1:]
+    marks = np.tile(np.array([START] * (order - 1) + [END], np.uint64), len(texts))
+    tokens = np.insert(np.maximum(found.hashes, np.uint64(8)), np.column_stack([begin] * (order - 1) + [end]).ravel(), marks)
+    sizes = [tokens]
+    while len(sizes) < order:
+        sizes.append(mix(np.roll(sizes[-1], 1) * np.uint64(0x9E3779B97F4A7C15) + tokens))
+    return sizes, tokens != START, end - begin + 1
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """Pack the texts: one row per block."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, train, hashes, sizes, made = [], [], [], [], 0
 
-        def row() -> pa.RecordBatch:
-            words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-            block = (TaskContext.get().partitionId() << 32) + made
-            return pa.record_batch([
-                pa.array([block]), pa.ListArray.from_arrays(pa.array([0, sum(map(len, ids))], pa.int32()), pa.concat_arrays(ids)),
-                *(pa.array([_pack(x)], pa.binary()) for x in (words, tokens.astype(np.uint32), np.concatenate(sizes), np.concatenate(train)))],
-                ["block", "doc_ids", "words", "tokens", "sizes", "train"])
+def count_ngrams(texts: DataFrame, order: int = ORDER) -> DataFrame:
+    """Every distinct n-gram of up to ``order`` tokens with its count in the rows marked ``train``.
 
+    Written as a table partitioned by ``n``.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
-                found = hash_words(strings(piece.column("text")))
-                ids.append(piece.column("doc_id"))
-                train.append(piece.column("train").to_numpy(zero_copy_only=False).astype(bool))
-                sizes.append(np.diff(found.first) + 1)
-                hashes.append(np.insert(np.maximum(found.hashes & ~np.uint64(1), np.uint64(8)), found.first[1:], END))
-                if sum(map(len, hashes)) >= BLOCK_TOKENS:
-                    yield row()
-                    ids, train, hashes, sizes, made = [], [], [], [], made + 1
-        if ids:
-            yield row()
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text", "train").mapInArrow(
-        run, f"block long, doc_ids array<{kind}>, words binary, tokens binary, sizes binary, train binary")
-
-
-def _read_block(row: dict) -> Block:
-    first = np.concatenate([[0], np.cumsum(_unpack(row["sizes"], np.int64))])
-    return Block(_unpack(row["words"], np.uint64), _unpack(row["tokens"], np.uint32).astype(np.int64), first, _unpack(row["train"], np.bool_))
-
-
-def _questions(block: int, keys: np.ndarray, values: list[np.ndarray], parts: int) -> pa.RecordBatch:
-    """One row per part of the key space that the block asks about, keys in order."""
-    order, cuts = _order(keys, parts)
-    rows = [(part, order[a:b]) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-    return pa.record_batch([
-        pa.array([part for part, _ in rows], pa.int32()), pa.array([block] * len(rows), pa.int64()),
-        pa.array([_pack(keys[own]) for _, own in rows], pa.binary()),
-        pa.array([_pack(np.concatenate([x[own] for x in values])) for _, own in rows], pa.binary())], ["part", "block", "keys", "amounts"])
-
-
-def _order(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the keys by part and value, and where each part begins."""
-    part = ((keys >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
-    order = np.lexsort((keys, part))
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
-
-
-def _answers(keys: np.ndarray, parts: int, packed: dict[int, bytes], kind: type) -> np.ndarray:
-    """The answers to a block's questions, back in the order of its keys; several values per key lie in rows."""
-    order, cuts = _order(keys, parts)
-    found = [_unpack(packed[part], kind) for part in range(parts) if cuts[part + 1] > cuts[part]]
-    out = np.empty(len(keys), kind)
-    out[order] = np.concatenate(found)
-    return out
-
-
-MASSES = np.dtype([("seen", "i8"), ("lower", "i8")])
-_ASKED = "part int, block long, keys binary, amounts binary"
-_ANSWERED = "part int, block long, answers binary, stats array<double>"
-
-
-def _merge(table: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """All questions of a part: distinct keys, their totals, each question's key, which question came first, and sizes."""
-    keys = [_unpack(x, np.uint64) for x in table.column("keys").to_pylist()]
-    amounts = np.concatenate([_unpack(x, np.int64).reshape(columns, -1) for x in table.column("amounts").to_pylist()], axis=1)
-    known, where = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.stack([np.rint(np.bincount(where, weights=x, minlength=len(known))).astype(np.int64) for x in amounts])
-    return known, totals, where, amounts, [len(x) for x in keys]
-
-
-def _reply(table: pa.Table, answers: np.ndarray, sizes: list[int], stats: list[float]) -> pa.Table:
-    cut = np.split(answers, np.cumsum(sizes)[:-1])
-    return pa.table([table.column("part"), table.column("block"), pa.array([_pack(x) for x in cut], pa.binary()),
-                     pa.array([stats] + [None] * (len(cut) - 1), pa.list_(pa.float64()))], ["part", "block", "answers", "stats"])
-
-
-def _count(table: pa.Table) -> pa.Table:
-    """Total counts; the first block that trains on an n-gram is its owner (answers are 2 x total + owner)."""
-    table = table.sort_by("block")
-    known, totals, where, amounts, sizes = _merge(table, 1)
-    asked = np.flatnonzero(amounts[0] > 0)
-    owner = np.zeros(len(where), np.int64)
-    owner[asked[np.unique(where[asked], return_index=True)[1]]] = 1
-    stats = []
-    for order in (0, 1):
-        own = totals[0][(known & np.uint64(1)) == order]
-        stats += [*np.bincount(own[own <= RELIABLE + 1], minlength=RELIABLE + 2)[1:], own.sum(), np.count_nonzero(own)]
-    return _reply(table, totals[0][where] * 2 + owner, sizes, [float(x) for x in stats])
+            for piece in pieces(batch, limit=COUNTED_BYTES):
+                sizes, token, lengths = _ngrams(strings(piece.column("text")), order)
+                learnt = np.repeat(piece.column("train").to_numpy(zero_copy_only=False).astype(bool), lengths)
+                for n, keys in enumerate(sizes, 1):
+                    known, at, which = np.unique(keys[token], return_index=True, return_inverse=True)
+                    shorter = sizes[n - 2] if n > 1 else np.zeros_like(keys)
+                    columns = [known, np.roll(shorter, 1)[token][at], shorter[token][at], np.bincount(which[learnt], minlength=len(known))]
+                    yield pa.record_batch([*(pa.array(x.view(np.int64)) for x in columns), pa.array(np.full(len(known), n, np.int32))],
+                                          ["key", "history", "suffix", "count", "n"])
+
+    totals = texts.select("text", "train").mapInArrow(count, NGRAMS).groupBy("n", "key").agg(
+        F.any_value("history").alias("history"), F.any_value("suffix").alias("suffix"), F.sum("count").alias("count"))
+    path = run_dir(texts.sparkSession, "ngrams")
+    totals.write.partitionBy("n").option("compression", "zstd").parquet(path)
+    return texts.sparkSession.read.schema(NGRAMS).parquet(path)
 
 
 def discounts(counts_of_counts: list[float]) -> np.ndarray:
@@ -192,112 +99,75 @@ def discounts(counts_of_counts: list[float]) -> np.ndarray:
     return np.array(out)
 
 
-@dataclass(frozen=True)
-class Model:
-    """What all blocks need to know: discounts per order, token and vocabulary counts, and training texts."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-    tokens: float
-    vocabulary: float
-    unknown: float
-
-    @staticmethod
-    def discounted(counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
-        """Counts after the discount."""
-        small = np.clip(counts.astype(np.int64), 1, RELIABLE)
-        return np.where(counts > RELIABLE, counts - 0.5, counts * kept[small - 1])
-
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of words by their counts; all unknown words together are one outcome."""
-        return np.where(counts > 0, self.discounted(counts, self.words) / max(self.tokens, 1), self.unknown)
+def _lost(kept: np.ndarray) -> Column:
+    """What the discount takes off a count."""
+    count = F.col("count")
+    shares = F.array(*[F.lit(float(r * (1 - share))) for r, share in enumerate(kept, 1)])
+    return F.when(count == 0, 0.0).when(count > RELIABLE, 0.5).otherwise(F.get(shares, (F.least(count, F.lit(RELIABLE)) - 1).cast("int")))
 
 
-def _model(stats: np.ndarray, mass: float) -> Model:
-    half = len(stats) // 2
-    words, pairs = discounts(list(stats[:half - 2])), discounts(list(stats[half:-2]))
-    return Model(words, pairs, stats[half - 2], stats[half - 1], mass)
+def _chances(ngrams: DataFrame, n: int, lost: list[Column], words: DataFrame) -> DataFrame:
+    """Probability of the last word of each n-gram of size ``n`` after the others: ``key, chance, word_count``.
 
-
-def log_probabilities(docs: DataFrame) -> DataFrame:
-    """Score every text with the model learnt from the rows marked ``train``.
+    An n-gram seen in training has its discounted share of the history; any other
+    gets the probability of its suffix times the history's backoff weight.
+    """
+    if n == 1:
+        return words
+    shorter = _chances(ngrams, n - 1, lost, words).select(F.col("key").alias("suffix"), F.col("chance").alias("lower"), "word_count")
+    own = stored(ngrams.where(F.col("n") == n).select("key", "history", "suffix", "count").join(shorter, "suffix").drop("suffix"), f"ngrams-{n}")
+    # stored apart, so that Spark can split the join of a history with very many continuations
+    histories = stored(own.groupBy("history").agg(
+        F.sum("count").alias("total"), F.sum(lost[n - 1]).alias("freed"),
+        F.sum(F.when(F.col("count") > 0, F.col("lower")).otherwise(0.0)).alias("covered")).select(
+        "history", "total", F.when(F.col("total") > 0, F.col("freed") / F.col("total") / F.greatest(1 - F.col("covered"), F.lit(1e-12)))
+        .otherwise(1.0).alias("backoff")), f"histories-{n}")
+    seen = (F.col("count") - lost[n - 1]) / F.col("total")
+    return own.join(histories, "history").select(
+        "key", F.when(F.col("count") > 0, seen).otherwise(F.col("backoff") * F.col("lower")).alias("chance"), "word_count")
+
+
+def log_probabilities(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Score every text with the model of n-grams up to ``order`` learnt from the rows marked ``train``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``: the
     log10 probabilities of the text under add-one unigrams and under the model.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    blocks = stored(_blocks(docs), "lm-blocks")
-    parts = max(1, 2 * blocks.count())
+    # numbered once and stored: a task that runs again must find the same numbers
+    texts = stored(docs.select("doc_id", "text", "train", F.monotonically_increasing_id().alias("row")), "numbered-texts")
+    ngrams = count_ngrams(texts, order)
+    small = F.least("count", F.lit(RELIABLE + 2))
+    stats = {(r.n, r.c): (r.kinds, r.tokens) for r in ngrams.where("count > 0").groupBy("n", small.alias("c")).agg(
+        F.count("*").alias("kinds"), F.sum("count").alias("tokens")).collect()}
+    kept = [discounts([stats.get((n, c), (0, 0))[0] for c in range(1, RELIABLE + 2)]) for n in range(1, order + 1)]
+    lost = [_lost(x) for x in kept]
+    vocabulary, tokens = (sum(x[i] for (n, _), x in stats.items() if n == 1) for i in (0, 1))
+    freed = sum(x[0] * (c * (1 - kept[0][c - 1]) if c <= RELIABLE else 0.5) for (n, c), x in stats.items() if n == 1)
+    unknown = freed / tokens if tokens else 1.0
+    words = ngrams.where("n = 1").select(
+        "key", F.when(F.col("count") > 0, (F.col("count") - lost[0]) / F.lit(float(max(tokens, 1)))).otherwise(unknown).alias("chance"),
+        F.col("count").alias("word_count"))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The longest n-grams of each text, with how often it holds them."""
         for batch in batches:
-            for row in batch.to_pylist():
-                block = _read_block(row)
-                yield _questions(row["block"], block.keys, [block.counts()], parts)
-
-    counted = stored(blocks.drop("doc_ids").mapInArrow(ask, _ASKED).groupBy("part").applyInArrow(_count, _ANSWERED), "lm-counts")
-    sums = counted.where("stats is not null").select(F.posexplode("stats").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect()
-    stats = np.zeros(2 * (RELIABLE + 3))
-    for i, x in sums:
-        stats[i] = x
-    model = _model(stats, 0.0)
-    # the unigram mass that discounting frees: per small count its loss, per larger count a half
-    n = stats[:RELIABLE]
-    freed = (n * np.arange(1, RELIABLE + 1) * (1 - model.words)).sum() + 0.5 * (model.vocabulary - n.sum())
-    model = _model(stats, freed / model.tokens if model.tokens else 1.0)
-
-    def grouped(rows: pa.Table) -> dict[int, bytes]:
-        return dict(zip(rows.column("part").to_pylist(), rows.column("answers").to_pylist(), strict=True))
-
-    def masses(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        """Ask for the mass of all continuations of each history; owners put in theirs."""
-        row = left.to_pylist()[0]
-        block = _read_block(row)
-        answers = _answers(block.keys, parts, grouped(right), np.int64)
-        total, owner = answers >> 1, (answers & 1).astype(bool)
-        words, pairs = total[:len(block.words)], total[len(block.words):]
-        own = np.flatnonzero(owner[len(block.words):])
-        seen = np.bincount(block.history[own], weights=model.discounted(pairs[own], model.pairs), minlength=len(block.histories))
-        lower = np.bincount(block.history[own], weights=model.unigram(words[block.word[own]]), minlength=len(block.histories))
-        used = np.unique(block.history)
-        return pa.Table.from_batches([_questions(row["block"], block.histories[used], [
-            np.rint(seen[used] * COUNT_UNIT).astype(np.int64), np.rint(lower[used] * CHANCE_UNIT).astype(np.int64)], parts)])
-
-    def weigh(table: pa.Table) -> pa.Table:
-        """Answer with the discounted counts and lower-order mass of each history's continuations."""
-        _, totals, where, _, sizes = _merge(table, 2)
-        pair = np.empty(len(where), MASSES)
-        pair["seen"], pair["lower"] = totals[0][where], totals[1][where]
-        return _reply(table, pair, sizes, [])
-
-    by_block = blocks.groupBy("block")
-    asked = by_block.cogroup(counted.groupBy("block")).applyInArrow(masses, _ASKED)
-    weighed = stored(asked.groupBy("part").applyInArrow(weigh, _ANSWERED), "lm-weights")
-
-    def score(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        row = left.to_pylist()[0]
-        block = _read_block(row)
-        first = right.column("order").to_numpy() == 1
-        total = _answers(block.keys, parts, grouped(right.filter(pa.array(first))), np.int64) >> 1
-        words, pairs = total[:len(block.words)], total[len(block.words):]
-        used = np.unique(block.history)
-        mass = _answers(block.histories[used], parts, grouped(right.filter(pa.array(~first))), MASSES)
-        ends = words[np.searchsorted(block.words, END)]  # as many texts begin as end
-        uses = np.concatenate([words, [ends]])
-        backoff = np.ones(len(block.histories))
-        backoff[used] = np.where(uses[used] > 0, (1 - mass["seen"] / COUNT_UNIT / np.maximum(uses[used], 1)) / np.maximum(1 - mass["lower"] / CHANCE_UNIT, 1e-12), 1)
-        lower = model.unigram(words[block.word])
-        chance = np.where(pairs > 0, model.discounted(pairs, model.pairs) / np.maximum(uses[block.history], 1), backoff[block.history] * lower)
-        base = np.log10((words + 1) / (model.tokens + model.vocabulary + 1))
-        begin = block.first[:-1]
-        columns = [np.diff(block.first), np.add.reduceat((words > 0)[block.tokens].astype(np.int64), begin), np.full(len(begin), int(model.tokens)),
-                   np.add.reduceat(base[block.tokens], begin), np.add.reduceat(np.log10(chance)[block.pair_of_token], begin)]
-        return pa.table([left.column("doc_ids").combine_chunks().flatten(), *map(pa.array, columns)],
-                        ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    known = counted.select("block", "part", "answers", F.lit(1).alias("order")).union(weighed.select("block", "part", "answers", F.lit(2)))
-    return by_block.cogroup(known.groupBy("block")).applyInArrow(
-        score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+            for piece in pieces(batch):
+                sizes, token, lengths = _ngrams(strings(piece.column("text")), order)
+                text, keys = np.repeat(np.arange(len(lengths)), lengths), sizes[-1][token]
+                by_text = np.lexsort((keys, text))
+                text, keys = text[by_text], keys[by_text]
+                new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (keys[1:] != keys[:-1])]))
+                uses = np.diff(np.append(new, len(keys)))
+                yield pa.record_batch([piece.column("row").take(pa.array(text[new])), pa.array(keys[new].view(np.int64)), pa.array(uses)],
+                                      ["row", "key", "uses"])
+
+    asked = texts.select("row", "text").mapInArrow(ask, "row long, key long, uses long")
+    base = F.log10((F.col("word_count") + 1) / F.lit(float(tokens + vocabulary + 1)))
+    scores = asked.join(_chances(ngrams, order, lost, words), "key").groupBy("row").agg(
+        F.sum("uses").alias("n_tokens"), F.sum(F.when(F.col("word_count") > 0, F.col("uses")).otherwise(0)).alias("n_known"),
+        F.sum(F.col("uses") * base).alias("base_score"), F.sum(F.col("uses") * F.log10("chance")).alias("score"))
+    return texts.select("row", "doc_id").join(scores, "row").select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:

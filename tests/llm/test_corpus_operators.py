@@ -3,6 +3,7 @@
 All texts are made up for these tests.
 """
 
+import functools
 import hashlib
 import math
 import os
@@ -122,32 +123,52 @@ def test_components_of_a_path(spark):
     assert got == {**{i: 0 for i in range(21)}, 30: 30, 40: 30}
 
 
-def test_backoff_scores_match_a_direct_model(docs, rows, empty):
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_backoff_scores_match_a_direct_model(docs, rows, order):
     train = {r[0]: r[0] % 7 != 2 for r in rows}
-    texts = {r[0]: [*tokens(r[1]), "<end>"] for r in rows}
-    words = Counter(w for i, t in texts.items() if train[i] for w in t)
-    pairs = Counter(p for i, t in texts.items() if train[i] for p in zip(["<start>", *t], t, strict=False))
-    total, vocabulary = sum(words.values()), len(words)
-    counts = [[sum(c == r for c in x.values()) for r in range(1, 7)] for x in (words, pairs)]
-    kept_words, kept_pairs = map(backoff_lm.discounts, counts)
-    keep = lambda c, kept: c - 0.5 if c > 5 else c * kept[c - 1]
-    unknown = 1 - sum(keep(c, kept_words) for c in words.values()) / total
-    lower_order = lambda w: keep(words[w], kept_words) / total if w in words else unknown
-    uses = words | {"<start>": words["<end>"]}
+    texts = {r[0]: ["<start>"] * (order - 1) + [*tokens(r[1]), "<end>"] for r in rows}
+    ngrams = lambda t, n: [tuple(t[k - n + 1:k + 1]) for k in range(order - 1, len(t))]
+    counts = [Counter(g for i, t in texts.items() if train[i] for g in ngrams(t, n)) for n in range(1, order + 1)]
+    kept = [backoff_lm.discounts([sum(c == r for c in x.values()) for r in range(1, 7)]) for x in counts]
+    keep = lambda c, n: c - 0.5 if c > 5 else c * kept[n - 1][c - 1]
+    total, vocabulary = sum(counts[0].values()), len(counts[0])
+    unknown = 1 - sum(keep(c, 1) for c in counts[0].values()) / total
     after = {}
-    for h, w in pairs:
-        after.setdefault(h, []).append(w)
-    backoff = {h: (1 - sum(keep(pairs[h, w], kept_pairs) for w in ws) / uses[h]) / (1 - sum(map(lower_order, ws))) for h, ws in after.items()}
-    chance = lambda h, w: keep(pairs[h, w], kept_pairs) / uses[h] if (h, w) in pairs else backoff.get(h, 1) * lower_order(w)
-    for h in list(after)[:20]:  # each history's probabilities, unknown word included, sum to one
-        assert math.isclose(sum(chance(h, w) for w in words) + chance(h, "<unknown>"), 1, abs_tol=1e-9)
-    got = {r.doc_id: r for r in backoff_lm.log_probabilities(docs.withColumn("train", F.col("doc_id") % 7 != 2)).collect()}
+    for x in counts[1:]:
+        for g in x:
+            after.setdefault(g[:-1], []).append(g[-1])
+    uses = {h: sum(counts[len(h)][(*h, w)] for w in ws) for h, ws in after.items()}
+
+    @functools.cache
+    def backoff(h):
+        if h not in after:
+            return 1
+        return (1 - sum(keep(counts[len(h)][(*h, w)], len(h) + 1) for w in after[h]) / uses[h]) / (1 - sum(chance((*h[1:], w)) for w in after[h]))
+
+    @functools.cache
+    def chance(g):
+        count = counts[len(g) - 1][g]
+        if len(g) == 1:
+            return keep(count, 1) / total if count else unknown
+        return keep(count, len(g)) / uses[g[:-1]] if count else backoff(g[:-1]) * chance(g[1:])
+
+    longest = [h for h in after if len(h) == order - 1]
+    for h in longest[:20]:  # each history's probabilities, unknown word included, sum to one
+        assert math.isclose(sum(chance((*h, *w)) for w in [*counts[0], ("<unknown>",)]), 1, abs_tol=1e-9)
+    got = {r.doc_id: r for r in backoff_lm.log_probabilities(docs.withColumn("train", F.col("doc_id") % 7 != 2), order).collect()}
     assert len(got) == len(rows)
     for i, t in texts.items():
-        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(t), sum(w in words for w in t), total)
-        assert math.isclose(got[i].base_score, sum(math.log10((words[w] + 1) / (total + vocabulary + 1)) for w in t), rel_tol=1e-9)
-        assert math.isclose(got[i].score, sum(math.log10(chance(h, w)) for h, w in zip(["<start>", *t], t, strict=False)), rel_tol=1e-6)
+        own = ngrams(t, 1)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(w in counts[0] for w in own), total)
+        assert math.isclose(got[i].base_score, sum(math.log10((counts[0][w] + 1) / (total + vocabulary + 1)) for w in own), rel_tol=1e-9)
+        assert math.isclose(got[i].score, sum(math.log10(chance(g)) for g in ngrams(t, order)), rel_tol=1e-6)
+
+
+def test_backoff_scores_odd_tables(spark, empty):
     assert backoff_lm.log_probabilities(empty.withColumn("train", F.lit(True))).count() == 0
+    made = spark.createDataFrame([(None, "a b"), (None, "a b"), (1, None), (1, "")], "doc_id long, text string")
+    untrained = backoff_lm.log_probabilities(made.withColumn("train", F.lit(False))).collect()
+    assert Counter((r.doc_id, r.n_tokens, r.n_known, r.score) for r in untrained) == Counter({(None, 3, 0, 0.0): 2, (1, 1, 0, 0.0): 2})
 
 
 def test_benchmark_hits_match_a_direct_search(spark, docs, rows, empty):
