@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions import profiles as pf
@@ -109,3 +109,27 @@ def multi_hot(entries: F.Column, vocab: dict[int, int], on_unknown: str = "skip"
         return block
 
     return F.aggregate(entries, init, merge, finish)
+
+
+def interests_from_clicks(clicks: DataFrame, item_tags: DataFrame, models: dict[str, tuple[int, ...]]) -> DataFrame:
+    """Each reader's share of clicks per tag: ``user_id, model, id, clicks, weight``.
+
+    ``models`` names the tag levels of each list of a profile.  A click counts once
+    for every distinct tag of its article; the weights of a reader and model sum to 1.
+    Clicks are counted per reader and article before the tags are joined.
+    """
+    model = F.coalesce(*[F.when(F.col("tag_level").isin(*levels), F.lit(name)) for name, levels in models.items()])
+    tags = item_tags.select(F.trim("item_id").try_cast("long").alias("item_id"), model.alias("model"), F.col("tag_id").alias("id"))
+    tags = tags.where("item_id is not null and model is not null").distinct()
+    read = clicks.groupBy("user_id", "item_id").agg(F.count("*").alias("clicks"))
+    counts = read.join(tags, "item_id").groupBy("user_id", "model", "id").agg(F.sum("clicks").alias("clicks"))
+    total = F.sum("clicks").over(Window.partitionBy("user_id", "model"))
+    return counts.withColumn("weight", F.col("clicks") / total)
+
+
+def profile_documents(interests: DataFrame, models: tuple[str, ...] = pf.MODELS) -> DataFrame:
+    """One JSON profile per reader from rows of ``user_id, model, id, weight``, entries in ascending order of id."""
+    entry = F.struct("id", "weight")
+    lists = interests.groupBy("user_id").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("model") == name, entry))).alias(name) for name in models])
+    return lists.select("user_id", F.to_json(F.struct(*models)).alias("profile"))

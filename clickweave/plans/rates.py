@@ -115,6 +115,28 @@ def item_freshness_ctr(spark: SparkSession, root: str, first_day: int = 20240311
             .withColumn("rate", F.col("clicks") / F.col("exposures")))
 
 
+def item_ctr_decay_by_channel(spark: SparkSession, root: str, first_day: int = 20240311,
+                              last_day: int = 20240317) -> DataFrame:
+    """Click rate by channel and item age in days, to compare how fast each channel's articles go stale.
+
+    An item's age counts from its first snapshot; actions before it, and items
+    without one, are left out.  Actions are counted per item and day before any join,
+    so a viral article is one row a day.
+    """
+    e = daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"),
+                          _week(first_day, last_day), (codes.CLICK, codes.RATE_EXPOSURE), ("item_id", "action"))
+    counts = e.groupBy("day", "item_id").agg(F.count_if(F.col("action") == codes.CLICK).alias("clicks"),
+                                             F.count_if(F.col("action") == codes.RATE_EXPOSURE).alias("exposures"))
+    first = tables.load(spark, root, "item_features").groupBy("item_id").agg(F.min("day").alias("born"))
+    tags = (tables.load(spark, root, "item_tags").where(F.col("tag_level") == codes.TAG_LEVEL_CHANNEL)
+            .groupBy(F.trim("item_id").try_cast("long").alias("item_id"), F.col("tag_id").alias("channel_id"))
+            .agg(F.min("day").alias("tagged")))
+    age = F.datediff(daily.key_to_date("day"), daily.key_to_date("born")).cast("int")
+    return (counts.join(first, "item_id").join(tags, "item_id").where("day >= born and day >= tagged")
+            .groupBy("channel_id", age.alias("age_days")).agg(F.sum("clicks").alias("clicks"), F.sum("exposures").alias("exposures"))
+            .where("clicks > 0 and exposures > 0").withColumn("rate", F.col("clicks") / F.col("exposures")))
+
+
 def user_engagement_cohorts(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY) -> DataFrame:
     """Users of the day grouped by activity-level bin: users, clicks, rate exposures, click rate and share of
     label exposures.

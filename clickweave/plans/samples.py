@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave import codes
+from clickweave import codes, days
 from clickweave.functions.columns import hour_of_key, is_weekend
-from clickweave.operators import filters, joins, metrics, rates, reports, samples, sampling
+from clickweave.operators import filters, history, joins, metrics, rates, reports, samples, sampling
 from clickweave.plans.ingest import enriched
 from clickweave.session import materialize, run_dir
 from clickweave.sources import storage, tables
@@ -238,3 +238,20 @@ def build_samples(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY,
     stored = storage.read_table(spark, table).where(F.col("day") == int(day))
     return stored.select(*SAMPLE_COLUMNS)
 
+
+def history_features(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, hours: int = 72) -> DataFrame:
+    """Labelled samples with the reader's and the article's clicks and exposures of the hours before, and how
+    often the reader was shown the article.
+
+    Models that train on these columns learn from the past only.
+    """
+    own = materialize(labelled(spark, root, day).select("user_id", "item_id", "hour_key", "label"), "samples")
+    raw = tables.load(spark, root, "raw_actions")
+    past = raw.where(days.in_hours_of_days("hour_key", days.days_back(day, range(-(-hours // 24) + 1))))
+    action = F.col("action")
+    click, shown = action == codes.CLICK, action == codes.RATE_EXPOSURE
+    rated = past.where(click | shown)
+    out = history.trailing_counts(own, rated, ["user_id"], {"user_clicks": click, "user_exposures": shown}, hours)
+    out = history.trailing_counts(out, rated, ["item_id"], {"item_clicks": click, "item_exposures": shown}, hours)
+    seen = action.isin(codes.RATE_EXPOSURE, codes.LABEL_EXPOSURE)
+    return history.trailing_counts(out, past.where(seen), ["user_id", "item_id"], {"seen": seen}, hours)

@@ -621,3 +621,43 @@ SELECT band, clicks, exposures, CASE WHEN exposures > 0 THEN clicks / exposures
 STREAM_INGEST_ACTIONS_SQL = """SELECT CAST(strftime(ts AT TIME ZONE 'UTC', '%Y%m%d') AS BIGINT) AS day, CAST(count(*) AS BIGINT) AS rows,
   CAST(count(*) FILTER (WHERE CAST(strftime(ts AT TIME ZONE 'UTC', '%Y%m%d%H') AS BIGINT) < hour_key) AS BIGINT) AS late
 FROM (SELECT DISTINCT * FROM raw_actions) GROUP BY ALL"""
+
+ITEM_CTR_DECAY_BY_CHANNEL_SQL = f"""WITH e AS ({WEEK_ENRICHED}),
+f AS (SELECT item_id, min(day) AS born FROM item_features GROUP BY item_id),
+c AS (SELECT e.day, f.born, e.action, t.channel_id FROM e JOIN f ON e.item_id = f.item_id AND f.born <= e.day
+  JOIN (SELECT TRY_CAST(trim(item_id) AS BIGINT) AS item_id, tag_id AS channel_id, min(day) AS tagged FROM item_tags
+    WHERE tag_level = 16 GROUP BY ALL) t ON t.item_id = e.item_id AND t.tagged <= e.day)
+SELECT *, clicks / exposures AS rate FROM (
+  SELECT channel_id, CAST(date_diff('day', strptime(CAST(born AS VARCHAR), '%Y%m%d'), strptime(CAST(day AS VARCHAR), '%Y%m%d'))
+      AS INTEGER) AS age_days,
+    CAST(count(*) FILTER (WHERE action = '0X8A02') AS BIGINT) AS clicks,
+    CAST(count(*) FILTER (WHERE action = '0X8A01') AS BIGINT) AS exposures FROM c GROUP BY ALL)
+WHERE clicks > 0 AND exposures > 0"""
+
+READER_SESSIONS_SQL = """WITH a AS (SELECT user_id, ts, action, item_id,
+  COALESCE(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE, TRUE) AS begins
+  FROM raw_actions WHERE user_id <> 0 AND action IN ('0X8A01', '0X8A02', '0X8A05', '0X8A07', '0X8A09')),
+s AS (SELECT *, max(CASE WHEN begins THEN ts END) OVER (PARTITION BY user_id ORDER BY ts) AS started_at FROM a)
+SELECT user_id, started_at, max(ts) AS ended_at, count(*) AS actions, count(*) FILTER (WHERE action = '0X8A02') AS clicks,
+  count(DISTINCT item_id) FILTER (WHERE action = '0X8A02') AS articles
+FROM s GROUP BY user_id, started_at"""
+
+HISTORY_FEATURES_SQL = f"""WITH s AS (SELECT row_number() OVER () AS n, user_id, item_id, hour_key, label FROM ({LABELLED})),
+h AS (SELECT user_id, item_id, action, strptime(CAST(hour_key AS VARCHAR), '%Y%m%d%H') AS at FROM raw_actions
+  WHERE action IN ('0X8A01', '0X8A02', '0X8A05')),
+t AS (SELECT *, strptime(CAST(hour_key AS VARCHAR), '%Y%m%d%H') AS at FROM s),
+u AS (SELECT t.n, count(*) FILTER (WHERE action = '0X8A02') AS clicks, count(*) FILTER (WHERE action = '0X8A01') AS exposures,
+    count(*) FILTER (WHERE action <> '0X8A02' AND h.item_id = t.item_id) AS seen
+  FROM t JOIN h ON h.user_id = t.user_id AND h.at < t.at AND h.at >= t.at - INTERVAL 72 HOUR GROUP BY t.n),
+i AS (SELECT t.n, count(*) FILTER (WHERE action = '0X8A02') AS clicks, count(*) FILTER (WHERE action = '0X8A01') AS exposures
+  FROM t JOIN h ON h.item_id = t.item_id AND h.at < t.at AND h.at >= t.at - INTERVAL 72 HOUR GROUP BY t.n)
+SELECT s.user_id, s.item_id, s.hour_key, s.label, COALESCE(u.clicks, 0) AS user_clicks, COALESCE(u.exposures, 0) AS user_exposures,
+  COALESCE(i.clicks, 0) AS item_clicks, COALESCE(i.exposures, 0) AS item_exposures, COALESCE(u.seen, 0) AS seen
+FROM s LEFT JOIN u ON u.n = s.n LEFT JOIN i ON i.n = s.n"""
+
+BUILD_INTEREST_PROFILES_SQL = """WITH t AS (SELECT DISTINCT TRY_CAST(trim(item_id) AS BIGINT) AS item_id, tag_id AS id,
+  CASE tag_level WHEN 16 THEN 'channel_model' WHEN 17 THEN 'channel_model_beta' ELSE 'tag_model' END AS model
+  FROM item_tags WHERE tag_level IN (1, 2, 3, 16, 17) AND day <= 20240317),
+p AS (SELECT user_id, model, id, count(*) AS clicks FROM raw_actions JOIN t USING (item_id)
+  WHERE action = '0X8A02' AND user_id <> 0 AND hour_key BETWEEN 2024031100 AND 2024031723 GROUP BY ALL)
+SELECT user_id, model, id, clicks, clicks / sum(clicks) OVER (PARTITION BY user_id, model) AS weight FROM p"""
