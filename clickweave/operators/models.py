@@ -16,7 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.sampling import SAMPLE_KEY, split_column
@@ -26,22 +26,42 @@ MODEL_FEATURES = ("quality_score", "title_length", "cover_pics", "account_score"
 KIND_NUMBER = {"gbt": 1, "linear": 2, "logistic": 3}
 
 
-def best_item_rows(item_features: DataFrame, day: int) -> DataFrame:
-    """One snapshot row per item of a day: largest quality score, then account score."""
-    rows = item_features.where(F.col("day") == int(day))
-    best = F.max_by(F.struct(*[c for c in rows.columns if c != "item_id"]),
+def best_item_rows(item_features: DataFrame, day: int | None, keys: Sequence[str] = ("item_id",)) -> DataFrame:
+    """One snapshot row per key of a day (or of all days): largest quality score, then account score."""
+    rows = item_features if day is None else item_features.where(F.col("day") == int(day))
+    best = F.max_by(F.struct(*[c for c in rows.columns if c not in keys]),
                     F.struct(F.coalesce("quality_score", F.lit(float("-inf"))),
                              F.coalesce("account_score", F.lit(float("-inf")))))
-    return rows.groupBy("item_id").agg(best.alias("r")).select("item_id", "r.*")
+    return rows.groupBy(*keys).agg(best.alias("r")).select(*keys, "r.*")
 
 
-def training_frame(samples: DataFrame, item_features: DataFrame, day: int) -> DataFrame:
-    """Samples with the six model features (nulls as 0) from the item's snapshot of the day."""
-    items = materialize(best_item_rows(item_features, day).select(
-        "item_id", "quality_score", "title_length", "cover_pics", "account_score"), "item-scores")
-    joined = samples.join(items, "item_id", "inner").withColumn("hour", (F.col("hour_key") % 100).cast("double"))
-    return joined.select("user_id", "item_id", "hour_key", "action", F.col("label").cast("double").alias("label"),
-                         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES])
+def _features() -> list[Column]:
+    return [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in MODEL_FEATURES]
+
+
+def training_frame(samples: DataFrame, item_features: DataFrame, day: int | None) -> DataFrame:
+    """Samples with the six model features (nulls as 0) from the item's snapshot of the day.
+
+    Without ``day``, samples of several days carry a ``day`` column and each takes the snapshot of its own day.
+    """
+    keys = ["item_id"] if day is not None else ["day", "item_id"]
+    items = materialize(best_item_rows(item_features, day, keys).select(
+        *keys, "quality_score", "title_length", "cover_pics", "account_score"), "item-scores")
+    joined = samples.join(items, keys, "inner").withColumn("hour", (F.col("hour_key") % 100).cast("double"))
+    return joined.select(*keys[:-1], "user_id", "item_id", "hour_key", "action", F.col("label").cast("double").alias("label"), *_features())
+
+
+def serving_frame(served: DataFrame, readers: DataFrame, item_features: DataFrame, day: int) -> DataFrame:
+    """The articles served to each reader on a day, with the six model features: one row per reader and content id.
+
+    ``hour`` is the first hour in which the article was served, ``age`` the smallest
+    among the reader's rows.  Unknown readers and articles without a snapshot of the day are left out.
+    """
+    items = materialize(best_item_rows(item_features, day, ("content_id",)).select(
+        "content_id", "quality_score", "title_length", "cover_pics", "account_score"), "content-scores")
+    ages = materialize(readers.groupBy("user_id").agg(F.min("age").alias("age")), "reader-ages")
+    pairs = served.groupBy("user_id", "content_id").agg((F.min("hour_key") % 100).alias("hour"))
+    return pairs.join(items, "content_id").join(ages, "user_id").select("user_id", "content_id", *_features())
 
 
 def split_frame(df: DataFrame, seed: int = 11, weights=(0.7, 0.3), keys: Sequence[str] = SAMPLE_KEY) -> DataFrame:

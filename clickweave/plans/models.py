@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweave import codes
-from clickweave.operators import encoding, metrics, models, sampling
+from clickweave import codes, days
+from clickweave.operators import actions, daily, encoding, metrics, models, samples, sampling
 from clickweave.plans import features as feat
 from clickweave.plans.samples import labelled
 from clickweave.session import job_dir, materialize, run_dir
@@ -146,3 +146,55 @@ def compare_feature_layouts(spark: SparkSession, root: str, day: int = codes.DEF
     return spark.createDataFrame(
         [(name, layouts[name].width, *sizes, row[3], base, row[4]) for name, (row, base) in runs.items()],
         "layout string, width int, train_rows long, test_rows long, rmse double, base_rmse double, auc double")
+
+
+def backtest_click_model(spark: SparkSession, root: str, first_day: int = 20240311, last_day: int = 20240317, kind: str = "gbt",
+                         folder: str | None = None, log: str | None = None) -> DataFrame:
+    """Refit the click model for each day on all days before it and score that day, as production would have done.
+
+    One row per day but the first, with the error of predicting the training mean
+    beside the model's own.  Measures are null where a day has nothing to train on
+    or to score.  Each model is saved and each day logged.
+    """
+    folder = folder or run_dir(spark, f"{kind}_backtest")
+    run_days = [first_day]
+    while run_days[-1] < last_day:
+        run_days.append(days.shift(run_days[-1], 1))
+    log_rows = daily.enrich_days(tables.load(spark, root, "raw_actions"), tables.load(spark, root, "users"), run_days,
+                                 (codes.CLICK, codes.LABEL_EXPOSURE), ("user_id", "item_id", "hour_key", "action", "platform", "ext_info", "age"))
+    labelled_days = samples.label_samples(materialize(log_rows, "enriched-days"), by=("day",))
+    frame = materialize(models.training_frame(labelled_days, tables.load(spark, root, "item_features"), None), "backtest-frame")
+    sizes = dict(frame.groupBy("day").count().collect())
+    out, runs = [], []
+    for day in run_days[1:]:
+        known, asked = sum(n for d, n in sizes.items() if d < day), sizes.get(day, 0)
+        if not known or not asked:
+            out.append((day, known, asked, None, None, None))
+            runs.append(models.run_row(kind, day, "", None, None, {}, []))
+            continue
+        train = frame.where(F.col("day") < day)
+        model = models.fit(train, kind)
+        path = models.save_model(model, folder, kind, f"_{day}")
+        scored = materialize(models.score(model, frame.where(F.col("day") == day), kind), "scores")
+        error, auc = metrics.rmse(scored).first()["rmse"], metrics.roc_auc(scored).first()["auc"]
+        mean = train.agg(F.avg("label")).first()[0]
+        out.append((day, known, asked, error, metrics.rmse(scored.withColumn("score", F.lit(mean))).first()["rmse"], auc))
+        runs.append(models.run_row(kind, day, path.rsplit("/", 1)[-1], error, auc, {}, models.importances(model)))
+    log_runs(spark, kind, runs, log)
+    return spark.createDataFrame(out, "day long, train_rows long, test_rows long, rmse double, base_rmse double, auc double")
+
+
+def rerank_served_articles(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, folder: str | None = None) -> DataFrame:
+    """Rank the articles served to each reader on the day after ``day`` by the click chance that ``day``'s model predicts.
+
+    The model is fitted on all samples of ``day``, saved, and loaded again for scoring.
+    """
+    items = tables.load(spark, root, "item_features")
+    train = materialize(models.training_frame(labelled(spark, root, day), items, day), "model-frame")
+    path = models.save_model(models.fit(train, "gbt"), folder or run_dir(spark, "serving_models"), "gbt")
+    served_on = days.shift(day, 1)
+    readers = actions.valid_users(tables.scan_month_snapshot(tables.load(spark, root, "users"), served_on))
+    served = tables.scan_day_hours(tables.load(spark, root, "ranker_scores"), served_on)
+    scored = models.score(models.load_model(path), models.serving_frame(served, readers, items, served_on), "gbt", ("user_id", "content_id", "hour"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "content_id")
+    return scored.select("user_id", "content_id", F.col("hour").cast("int").alias("hour"), "score", F.row_number().over(order).alias("rank"))

@@ -1,4 +1,4 @@
-"""Reader jobs: visits, and interest profiles built from clicks."""
+"""Reader jobs: visits, interest profiles built from clicks, and clusters of readers."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave import codes, days
-from clickweave.operators import profiles, sessions
+from clickweave.operators import clusters, profiles, sessions
+from clickweave.plans.profiles import interest_rows
 from clickweave.session import materialize, run_dir
 from clickweave.sources import storage, tables
 
@@ -34,3 +35,11 @@ def build_interest_profiles(spark: SparkSession, root: str, day: int = 20240317,
     interests = materialize(profiles.interests_from_clicks(clicks, tags, PROFILE_LEVELS), "interests")
     storage.replace_partition(profiles.profile_documents(interests), folder or run_dir(spark, "interest_profiles"), {"day": int(day)})
     return interests.select("user_id", "model", "id", "clicks", "weight")
+
+
+def cluster_readers(spark: SparkSession, root: str, day: int = codes.DEFAULT_DAY, k: int = 10, table: str | None = None) -> DataFrame:
+    """Group readers by their channel interests, to supply the labels of cluster reports; publishes the day's partition."""
+    table = table or run_dir(spark, "reader_clusters")
+    interests = materialize(interest_rows(spark, root, day), "interests")
+    storage.replace_partition(clusters.cluster_readers(interests, k), table, {"day": int(day)})
+    return storage.read_table(spark, table).where(F.col("day") == int(day)).select("user_id", "cluster")
