@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +24,7 @@ from clickweave.operators.sampling import SAMPLE_KEY, split_column
 from clickweave.session import materialize
 
 MODEL_FEATURES = ("quality_score", "title_length", "cover_pics", "account_score", "hour", "age")
+TREE_TASK_BYTES = 32 << 20  # of training rows that one task holds
 KIND_NUMBER = {"gbt": 1, "linear": 2, "logistic": 3}
 
 
@@ -83,8 +85,20 @@ def estimator(kind: str, **params):
     raise ValueError(f"unknown model kind {kind!r}")
 
 
+def spread_for_trees(train: DataFrame, width: int) -> DataFrame:
+    """Training rows in enough partitions for boosted trees, whose tasks hold every feature of their rows as an integer.
+
+    Files of sparse vectors are small against that, so the parts in which Spark reads them may be far too large.
+    """
+    parts = math.ceil(train.count() * width * 4 / TREE_TASK_BYTES)
+    return train.repartition(parts) if parts > train.rdd.getNumPartitions() else train
+
+
 def fit(train: DataFrame, kind: str, features: Sequence[str] | None = MODEL_FEATURES, **params) -> PipelineModel:
     """Assemble the features and fit one model kind; without ``features`` the frame holds ready vectors."""
+    if kind == "gbt":
+        first = None if features else train.select("features").first()
+        train = spread_for_trees(train, len(features) if features else first[0].size if first else 0)
     assembler = [VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")] if features else []
     return Pipeline(stages=[*assembler, estimator(kind, **params)]).fit(train)
 

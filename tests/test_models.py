@@ -41,6 +41,15 @@ def test_gbt_importances_sum_to_one(spark):
     assert max(imps, key=imps.get) == "quality_score"
 
 
+def test_tree_rows_are_spread_by_their_size(spark, monkeypatch):
+    rows = _planted(spark, 3000).coalesce(1)
+    monkeypatch.setattr(models, "TREE_TASK_BYTES", 4 * 6 * 500)  # 500 rows of six features
+    spread = models.spread_for_trees(rows, 6)
+    assert spread.rdd.getNumPartitions() == 6 and max(spread.rdd.mapPartitions(lambda x: [sum(1 for _ in x)]).collect()) <= 600
+    assert models.spread_for_trees(rows.limit(400), 6).rdd.getNumPartitions() == 1
+    assert models.fit(rows, "gbt", maxIter=2).stages[-1].numFeatures == 6
+
+
 def test_layouts_share_a_split_and_the_log_grows(spark, monkeypatch, tmp_path):
     layouts = {"scaled": encoding.Layout([encoding.scalar("quality_score"), encoding.scalar("hour")]), "vocabulary": encoding.Layout([encoding.scalar("hour")])}
     rows = _planted(spark, 3000).select("*", *[encoding.to_vector(encoding.assembled_entries(x), x.width).alias(name) for name, x in layouts.items()])
