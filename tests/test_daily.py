@@ -14,6 +14,16 @@ def test_fan_out_by_calendar_lag(spark):
     assert got == [(20240229, 20240301), (20240229, 20240303), (20240301, 20240301), (20240301, 20240303)]
 
 
+def test_a_profile_is_one_row_for_all_days_it_serves(spark):
+    # made-up profiles: two of one day, one too new, one without a text and one with an impossible date
+    rows = [(20240228, 1, "old"), (20240301, 1, "b"), (20240301, 1, "a"), (20240304, 1, "new"), (20240309, 1, "late"), (20240302, 2, None),
+            (20240301, 2, "only"), (20240231, 3, "x"), (20240301, None, "y")]
+    df = spark.createDataFrame(rows, "day long, user_id long, profile string")
+    got = sorted(tuple(r) for r in daily.profiles_in_force(df, [20240229, 20240302, 20240303, 20240304, 20240305]).collect())
+    assert got == [(1, "b", [20240302, 20240303]), (1, "new", [20240304, 20240305]), (1, "old", [20240229]),
+                   (2, "only", [20240302, 20240303, 20240304, 20240305])]
+
+
 def test_tags_as_of(spark):
     df = spark.createDataFrame([([(16, 5, 20240310), (16, 7, 20240316), (17, 9, 20240301)],)],
                                "t array<struct<level:int,tag:bigint,first_day:bigint>>")
