@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from clickweave.operators import reports
+from clickweave.operators import quality, reports
 
 
 def test_segment_codes_boundaries(spark):
@@ -39,3 +39,13 @@ def test_breakdown_counts_distinct_users_and_zeros(spark):
     assert got[("all", "all")] == 2 and got[("city_level", "2")] == 1 and got[("city_level", "5")] == 0
     rows = {(r.dimension, r.value): r.n for r in reports.audience_breakdown(df, distinct_users=False).collect()}
     assert rows[("all", "all")] == 3 and rows[("gender", "1")] == 2
+
+
+def test_log_quality_tells_rows_apart_without_shuffling_texts(spark):
+    # made-up log rows that differ only in which column is null
+    rows = [(2024031508, 1, "a", None), (2024031508, 1, None, "a"), (2024031508, 1, None, "a"), (2024031508, None, "a", "{}"), (2024031509, 0, "0X8A05", "{}")]
+    log = spark.createDataFrame(rows, "hour_key long, user_id long, action string, ext_info string").withColumn("ts", F.timestamp_seconds(F.lit(0)))
+    got = quality.action_log_quality(log)
+    assert sorted(map(tuple, got.collect())) == [(2024031508, 4, 1, 1, 0, 3, 4, 4), (2024031509, 1, 0, 0, 1, 0, 0, 1)]
+    keys = [x for x in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in x]
+    assert len(keys) == 2 and not any("ext_info" in x for x in keys)
