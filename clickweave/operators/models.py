@@ -24,7 +24,8 @@ from clickweave.operators.sampling import SAMPLE_KEY, split_column
 from clickweave.session import materialize
 
 MODEL_FEATURES = ("quality_score", "title_length", "cover_pics", "account_score", "hour", "age")
-TREE_TASK_BYTES = 32 << 20  # of training rows that one task holds
+TREE_TASK_BYTES = 32 << 20  # of training rows that one task reads while trees grow
+TREE_FEATURE_BYTES = 16  # measured for each feature of a row, also where it is zero
 KIND_NUMBER = {"gbt": 1, "linear": 2, "logistic": 3}
 
 
@@ -86,11 +87,11 @@ def estimator(kind: str, **params):
 
 
 def spread_for_trees(train: DataFrame, width: int) -> DataFrame:
-    """Training rows in enough partitions for boosted trees, whose tasks hold every feature of their rows as an integer.
+    """Training rows in enough partitions for boosted trees, whose tasks hold every feature of their rows, zeros too.
 
     Files of sparse vectors are small against that, so the parts in which Spark reads them may be far too large.
     """
-    parts = math.ceil(train.count() * width * 4 / TREE_TASK_BYTES)
+    parts = math.ceil(train.count() * width * TREE_FEATURE_BYTES / TREE_TASK_BYTES)
     return train.repartition(parts) if parts > train.rdd.getNumPartitions() else train
 
 

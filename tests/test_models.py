@@ -43,7 +43,7 @@ def test_gbt_importances_sum_to_one(spark):
 
 def test_tree_rows_are_spread_by_their_size(spark, monkeypatch):
     rows = _planted(spark, 3000).coalesce(1)
-    monkeypatch.setattr(models, "TREE_TASK_BYTES", 4 * 6 * 500)  # 500 rows of six features
+    monkeypatch.setattr(models, "TREE_TASK_BYTES", models.TREE_FEATURE_BYTES * 6 * 500)  # 500 rows of six features
     spread = models.spread_for_trees(rows, 6)
     assert spread.rdd.getNumPartitions() == 6 and max(spread.rdd.mapPartitions(lambda x: [sum(1 for _ in x)]).collect()) <= 600
     assert models.spread_for_trees(rows.limit(400), 6).rdd.getNumPartitions() == 1
