@@ -12,6 +12,7 @@ import re
 import textwrap
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from clickweave.llm import (backoff_lm, byte_bpe, decontamination, fingerprints,
                             quality, repeated_text, sharding)
 from clickweave.llm.components import components
 from clickweave.llm.license_templates import TEMPLATES
+from clickweave.session import shared_dir
 
 DOCS = "doc_id long, text string, lang string, source string, score double, id string, words string"
 SYLLABLES = {"aa": "ka lo mi tu re sa".split(), "bb": "zhe gru vok ilt und esk".split()}
@@ -171,6 +173,25 @@ def test_backoff_scores_odd_tables(spark, empty):
     assert Counter((r.doc_id, r.n_tokens, r.n_known, r.score) for r in untrained) == Counter({(None, 3, 0, 0.0): 2, (1, 1, 0, 0.0): 2})
 
 
+def test_backoff_scores_do_not_depend_on_blocks_and_parts(docs, monkeypatch):
+    marked = docs.withColumn("train", F.col("doc_id") % 7 != 2)
+    whole = {r.doc_id: r for r in backoff_lm.log_probabilities(marked.coalesce(1)).collect()}
+    monkeypatch.setattr(backoff_lm, "PART_TOKENS", 1000)
+    for r in backoff_lm.log_probabilities(marked.repartition(5)).collect():
+        assert r[:4] == whole[r.doc_id][:4] and math.isclose(r.score, whole[r.doc_id].score, rel_tol=1e-9)
+
+
+def test_backoff_tables_stay_small(spark):
+    draw = np.random.default_rng(1)
+    texts = [" ".join(f"word{x}" for x in draw.integers(0, 3000, 300)) for _ in range(400)]  # made up for the test
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    size = lambda: sum(x.stat().st_size for x in folder.rglob("*.parquet"))
+    before = size()
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("train", F.col("doc_id") % 7 != 2)
+    assert backoff_lm.log_probabilities(made).count() == 400
+    assert size() - before < 2 * sum(map(len, texts))
+
+
 def test_benchmark_hits_match_a_direct_search(spark, docs, rows, empty):
     item = lambda i, a, b: re.findall(r"[a-z0-9]+", rows[i][1])[a:b]
     items = [(1, " ".join(item(0, 0, 6)).upper()), (2, " ".join(item(6, 0, 30))), (2, " ".join(item(6, 0, 30))), (3, None), (4, "..."), (None, "word word")]
