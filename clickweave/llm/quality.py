op1_quality_classifier: describe each text once for training and scoring

Symptom: Scoring a corpus took about twice the Python time that describing its texts needs.
Evidence: Two stages of similar length each read all texts and computed the same statistics, one to train and one to score; on 0.51 GB they took 87 and 74 task seconds.
Fix: The statistics (13 numbers a document) are stored once, and both training and scoring read them instead of the texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 426 -> 317 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.65 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 40 -> 40 MB; at 6 GB of input CPU 2766 -> 1465 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 6.50 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 99 -> 99 MB; with hot keys, at 0.6 GB of input CPU 188 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.llm.storage import stored
 from clickweave.llm.texts import pieces, strings
 
 FEATURES = ("length", "variety", "top_word", "repeats", "repeated_pairs", "word_length", "letters", "capitals",
@@ -82,15 +83,19 @@ class Discriminant:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
-def document_statistics(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id`` and its ``statistics``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (x for batch in batches for x in pieces(batch)):
-            found = [statistics(x) for x in strings(piece.column("text"))]
-            yield pa.record_batch([piece.column("doc_id"), pa.array(found, pa.list_(pa.float64()))],
-                                  ["doc_id", "statistics"])
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn ``doc_id`` and ``text`` into ``doc_id`` and ``statistics``."""
+    for piece in (x for batch in batches for x in pieces(batch)):
+        found = [statistics(x) for x in strings(piece.column("text"))]
+        yield pa.record_batch([piece.column("doc_id"), pa.array(found, pa.list_(pa.float64()))], ["doc_id", "statistics"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, statistics array<double>")
+
+def document_statistics(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id`` and its ``statistics``; a frame without texts holds them already."""
+    if "text" not in docs.columns:
+        return docs.select("doc_id", "statistics")
+    return docs.select("doc_id", "text").mapInArrow(
+        _described, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, statistics array<double>")
 
 
 def moments(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -135,14 +140,18 @@ def fit(docs: DataFrame, labels: DataFrame, pooled: float = 0.3, diagonal: float
 
 
 def score(docs: DataFrame, model: Discriminant) -> DataFrame:
-    """Every document with its probability of being good: ``doc_id, score``."""
+    """Every document with its probability of being good: ``doc_id, score``.
+
+    ``docs`` has the texts or, where they were described before, the rows of ``document_statistics``.
+    """
+    source = "text" if "text" in docs.columns else "statistics"
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (x for batch in batches for x in pieces(batch)):
-            rows = np.array([statistics(x) for x in strings(piece.column("text"))], dtype=float)
-            yield pa.record_batch([piece.column("doc_id"), pa.array(model.probability(rows.reshape(-1, len(FEATURES))))],
-                                  ["doc_id", "score"])
+        for piece in _described(batches) if source == "text" else batches:
+            rows = piece.column("statistics").flatten().to_numpy().reshape(-1, len(FEATURES))
+            yield pa.record_batch([piece.column("doc_id"), pa.array(model.probability(rows))], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
+    return docs.select("doc_id", source).mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
 def keep_good(docs: DataFrame, model: Discriminant, threshold: float) -> DataFrame:
@@ -167,8 +176,12 @@ def fit_from_tables(spark: SparkSession, docs: DataFrame, root: str) -> Discrimi
 
 
 def quality_scores(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
-    """Score all documents; ``held_out`` marks the quarter whose labels were not used."""
+    """Score all documents; ``held_out`` marks the quarter whose labels were not used.
+
+    Describing the texts is nearly all of the work, so training and scoring share one stored table of statistics.
+    """
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    scored = score(docs, fit_from_tables(spark, docs, root))
+    described = stored(document_statistics(docs), "document-statistics")
+    scored = score(described, fit_from_tables(spark, described, root))
     return scored.select("doc_id", in_fold(F.col("doc_id"), 4, 2).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))

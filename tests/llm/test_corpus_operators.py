@@ -326,6 +326,23 @@ def test_quality_moments_take_one_python_step(spark, docs, rows, capsys):
         assert np.allclose([got[label][f"{i}_{j}"] for i, j in zip(*np.triu_indices(len(want)), strict=True)], want[np.triu_indices(len(want))])
 
 
+def test_quality_scores_read_the_texts_once(spark, docs, tmp_path, capsys):
+    """Repeated ids, rows without an id and rows without words are scored from the stored statistics as from their texts."""
+    odd = spark.createDataFrame([(None, "A made-up text."), (1, "Another one."), (1, None)], "doc_id long, text string")
+    docs.select("doc_id", "text").union(odd).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(100)] + [(3, None), (5, 1)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    found = quality.quality_scores(spark, str(tmp_path))
+    capsys.readouterr()
+    found.explain()
+    assert "text:string" not in capsys.readouterr().out
+    texts = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    want = quality.score(texts, quality.fit_from_tables(spark, texts, str(tmp_path)))
+    got, want = (sorted((r.doc_id or -1, r.score) for r in x.collect()) for x in (found, want))
+    assert [i for i, _ in got] == [i for i, _ in want] and len(got) == docs.count() + 3
+    assert np.allclose([x for _, x in got], [x for _, x in want], rtol=1e-9)
+
+
 def test_hashing_a_batch_takes_little_memory(monkeypatch):
     monkeypatch.setattr(texts, "_powers", [])
     batch = pa.record_batch([pa.array(["some made-up words " * 50] * 4000)], ["text"])
