op1_quality_classifier: count doubled words and letters with cheaper built-ins

Symptom: Describing the texts in Python is nearly all of the classifier's CPU time.
Evidence: On the 10,000 documents at sf0.1, comparing neighbouring words through str.__eq__ took 0.49 s of 2.4 s; operator.eq does the same comparison in 0.21 s. Joining the words to count their letters takes 0.08 s instead of 0.13 s.
Fix: Use operator.eq and one join; the statistics are equal to the last bit on all texts compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 426 -> 317 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.65 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 40 -> 40 MB; at 6 GB of input CPU 2766 -> 1465 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 6.50 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 99 -> 99 MB; with hot keys, at 0.6 GB of input CPU 188 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.20 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 39 -> 39 MB.

@@ -16,6 +16,7 @@ id never train.
 from __future__ import annotations
 
 import math
+import operator
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -48,14 +49,14 @@ def statistics(text: str) -> list[float]:
     marks = len(data) - len(data.translate(None, _PUNCTUATION))
     counts = Counter(words)
     pairs = len(set(zip(words, words[1:], strict=False)))
-    letters = sum(map(len, words)) - symbols - marks
+    letters = len("".join(words)) - symbols - marks
     stops = text.count(".")
     capitals = sum(map(str.isupper, words))
     return [
         math.log1p(n),
         math.log((len(counts) + 1) / (n + 1)) / math.log(n + 2),
         _logit(max(counts.values(), default=0) / max(n, 1), n),
-        _logit(sum(map(str.__eq__, words, words[1:])) / max(n - 1, 1), max(n - 1, 0)),
+        _logit(sum(map(operator.eq, words, words[1:])) / max(n - 1, 1), max(n - 1, 0)),
         _logit(1 - pairs / max(n - 1, 1) if n > 1 else 0, max(n - 1, 0)),
         math.log((chars + 1) / (n + 1)),
         _logit(max(letters, 0) / max(chars, 1), chars),

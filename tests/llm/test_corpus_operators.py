@@ -326,6 +326,18 @@ def test_quality_moments_take_one_python_step(spark, docs, rows, capsys):
         assert np.allclose([got[label][f"{i}_{j}"] for i, j in zip(*np.triu_indices(len(want)), strict=True)], want[np.triu_indices(len(want))])
 
 
+def test_quality_statistics_of_odd_texts():
+    """Doubled words and letters are counted as a plain loop counts them; the texts are made up."""
+    for text in ("", " \n\u3000", "one", "so so so it it is", "Ça ça\u00a0ça ÉTÉ ÉTÉ", "$$ $$ 12 12, 12, \x00 \x00", "a.b a.b\ta.b " * 40):
+        words, n = text.split(), len(text.split())
+        doubled = sum(1 for i in range(1, n) if words[i] == words[i - 1])
+        marks = sum(c in (quality._SYMBOLS + quality._PUNCTUATION).decode() for c in text)
+        letters = max(0, sum(1 for word in words for _ in word) - marks)
+        got = dict(zip(quality.FEATURES, quality.statistics(text), strict=True))
+        assert np.isclose(got["repeats"], np.log((doubled + 0.5) / (max(n - 1, 0) - doubled + 0.5)))
+        assert np.isclose(got["letters"], np.log((letters + 0.5) / (len(text) - letters + 0.5)))
+
+
 def test_quality_scores_read_the_texts_once(spark, docs, tmp_path, capsys):
     """Repeated ids, rows without an id and rows without words are scored from the stored statistics as from their texts."""
     odd = spark.createDataFrame([(None, "A made-up text."), (1, "Another one."), (1, None)], "doc_id long, text string")
